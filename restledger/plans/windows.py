@@ -278,3 +278,169 @@ def date_labels(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int
         mo.alias("month"),
         F.concat_ws(" ", wd, F.dayofmonth(n).cast("string"), mo).alias("day_label"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return with their
+# defaults, over views named like the tables. Written in a different form
+# from the Spark plans: correlated EXISTS probes and explicit bounds.
+
+RESOLVED_SETTINGS_CTE = r"""
+kv AS (
+  SELECT subject_id, key, value AS raw,
+         regexp_replace(value, '^\s+|\s+$', '', 'g') AS v, updated_at
+  FROM settings_kv
+  WHERE key IN ('target_sleep_hours', 'stats_window_days', 'use_dummy_data')
+),
+parsed AS (
+  SELECT s.subject_id,
+    max(CASE WHEN key = 'target_sleep_hours'
+             AND regexp_full_match(v, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
+             THEN CAST(v AS DOUBLE) END) AS t,
+    max(CASE WHEN key = 'stats_window_days' AND regexp_full_match(v, '[+-]?[0-9]+')
+             THEN TRY_CAST(v AS INTEGER) END) AS w,
+    coalesce(bool_or(key = 'use_dummy_data' AND lower(raw) = 'true'), false) AS f,
+    max(CASE WHEN key = 'target_sleep_hours' THEN updated_at END) AS ts
+  FROM subjects s LEFT JOIN kv ON kv.subject_id = s.subject_id
+  GROUP BY s.subject_id
+),
+rs AS (
+  SELECT subject_id,
+    CASE WHEN t IS NOT NULL AND w IS NOT NULL THEN t ELSE 8.0 END AS target_hours,
+    CAST(round(CASE WHEN t IS NOT NULL AND w IS NOT NULL THEN t ELSE 8.0 END * 3600000) AS BIGINT) AS target_ms,
+    CAST(CASE WHEN t IS NOT NULL AND w IS NOT NULL THEN w ELSE 10 END AS INTEGER) AS window_days,
+    CASE WHEN t IS NOT NULL AND w IS NOT NULL THEN f ELSE false END AS use_example,
+    CASE WHEN t IS NOT NULL AND w IS NOT NULL THEN ts END AS updated_at,
+    CASE WHEN t IS NOT NULL AND w IS NOT NULL AND f THEN 'example' ELSE 'real' END AS ds
+  FROM parsed
+)"""
+
+RESOLVE_SETTINGS_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + "\nSELECT subject_id, target_hours, target_ms, window_days, use_example, updated_at FROM rs"
+)
+
+
+def frame_cte(as_of: str = "2024-03-31", days: str = "window_days") -> str:
+    """SQL CTEs ``rs`` and ``fr``: settings and window bounds per subject."""
+    return (
+        RESOLVED_SETTINGS_CTE
+        + f""",
+fr0 AS (
+  SELECT rs.*, CAST({days} AS INTEGER) AS n,
+    EXISTS (SELECT 1 FROM nights x WHERE x.subject_id = rs.subject_id
+            AND x.night = DATE '{as_of}' AND x.dataset = rs.ds) AS has_today
+  FROM rs
+),
+fr AS (
+  SELECT *,
+    CAST(CASE WHEN has_today THEN DATE '{as_of}' - (n - 1) ELSE DATE '{as_of}' - n END AS DATE) AS window_start,
+    CAST(CASE WHEN has_today THEN DATE '{as_of}' ELSE DATE '{as_of}' - 1 END AS DATE) AS window_end
+  FROM fr0
+),
+wn AS (
+  SELECT fr.subject_id, x.night, x.sleep_ms, x.target_ms, x.debt_ms, fr.target_ms AS cur_target_ms
+  FROM fr JOIN nights x ON x.subject_id = fr.subject_id AND x.dataset = fr.ds
+   AND x.night BETWEEN fr.window_start AND fr.window_end
+)"""
+    )
+
+
+WINDOW_BOUNDS_SQL = (
+    "WITH " + frame_cte() + "\nSELECT subject_id, n AS window_days, has_today, window_start, window_end FROM fr"
+)
+
+WINDOW_NIGHTS_SQL = "WITH " + frame_cte() + "\nSELECT subject_id, night, sleep_ms, target_ms, debt_ms FROM wn"
+
+WINDOW_STATS_SQL = (
+    "WITH "
+    + frame_cte()
+    + """
+SELECT fr.subject_id, fr.window_start, fr.window_end, fr.has_today AS has_today_data,
+  CAST((SELECT count(*) FROM wn WHERE wn.subject_id = fr.subject_id) AS INTEGER) AS days_tracked,
+  CAST(coalesce((SELECT sum(coalesce(sleep_ms, 0)) FROM wn WHERE wn.subject_id = fr.subject_id), 0) AS BIGINT) AS total_sleep_ms,
+  CAST(coalesce((SELECT sum(coalesce(debt_ms, 0)) FROM wn WHERE wn.subject_id = fr.subject_id), 0) AS BIGINT) AS total_debt_ms,
+  CAST(CASE WHEN EXISTS (SELECT 1 FROM wn WHERE wn.subject_id = fr.subject_id) THEN fr.target_ms ELSE 0 END AS BIGINT) AS target_ms
+FROM fr"""
+)
+
+REAL_DAYS_SQL = """
+SELECT s.subject_id,
+  CAST((SELECT count(DISTINCT night) FROM nights x WHERE x.subject_id = s.subject_id AND x.dataset = 'real'
+        AND x.night BETWEEN DATE '2024-03-31' - 34 AND DATE '2024-03-31') AS INTEGER) AS total_real_data_days
+FROM subjects s"""
+
+TOTAL_DEBT_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + """
+SELECT rs.subject_id,
+  CAST((SELECT count(*) FROM nights x WHERE x.subject_id = rs.subject_id AND x.dataset = rs.ds) AS BIGINT) AS nights,
+  CAST(coalesce((SELECT sum(coalesce(debt_ms, 0)) FROM nights x WHERE x.subject_id = rs.subject_id AND x.dataset = rs.ds), 0) AS BIGINT) AS total_debt_ms
+FROM rs"""
+)
+
+DEBT_TREND_SQL = (
+    "WITH "
+    + frame_cte()
+    + """
+SELECT a.subject_id, a.night,
+  CAST((SELECT sum(coalesce(b.debt_ms, 0)) FROM wn b WHERE b.subject_id = a.subject_id AND b.night <= a.night) AS BIGINT) AS running_debt_ms,
+  CAST(greatest(0, (SELECT sum(coalesce(b.debt_ms, 0)) FROM wn b WHERE b.subject_id = a.subject_id AND b.night <= a.night)) AS BIGINT) AS trend_ms
+FROM wn a"""
+)
+
+DEBT_LEDGER_SQL = (
+    "WITH RECURSIVE "
+    + frame_cte(days="30")
+    + """,
+seqd AS (
+  SELECT subject_id, night, coalesce(debt_ms, 0) AS d,
+         row_number() OVER (PARTITION BY subject_id ORDER BY night) AS i
+  FROM wn
+),
+led(subject_id, night, i, b) AS (
+  SELECT subject_id, night, i, greatest(0, d) FROM seqd WHERE i = 1
+  UNION ALL
+  SELECT s.subject_id, s.night, s.i, greatest(0, led.b + s.d)
+  FROM led JOIN seqd s ON s.subject_id = led.subject_id AND s.i = led.i + 1
+)
+SELECT subject_id, night, CAST(b AS BIGINT) AS balance_ms FROM led"""
+)
+
+DEBT_ZONE_SQL = (
+    "WITH "
+    + frame_cte()
+    + """,
+tot AS (
+  SELECT fr.subject_id, coalesce(sum(coalesce(wn.debt_ms, 0)), 0) AS x
+  FROM fr LEFT JOIN wn ON wn.subject_id = fr.subject_id GROUP BY fr.subject_id
+)
+SELECT subject_id, x / 3600000.0 AS debt_hours,
+  CASE WHEN x / 3600000.0 < 6 THEN 'optimal' WHEN x / 3600000.0 < 13 THEN 'slight'
+       WHEN x / 3600000.0 < 24 THEN 'large' ELSE 'critical' END AS zone
+FROM tot"""
+)
+
+TARGET_PARTS_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + """,
+hm AS (
+  SELECT subject_id, abs(target_ms) // 3600000 AS h0,
+         CAST(floor((abs(target_ms) % 3600000) / 60000.0 + 0.5) AS BIGINT) AS m0
+  FROM rs
+),
+hm2 AS (
+  SELECT subject_id, CASE WHEN m0 = 60 THEN h0 + 1 ELSE h0 END AS h, CASE WHEN m0 = 60 THEN 0 ELSE m0 END AS m FROM hm
+),
+sn AS (
+  SELECT *, CAST(floor(m / 15.0 + 0.5) AS BIGINT) * 15 AS sm0 FROM hm2
+)
+SELECT subject_id, CAST(h AS INTEGER) AS hours, CAST(m AS INTEGER) AS minutes,
+  CAST(CASE WHEN sm0 = 60 THEN h + 1 ELSE h END AS INTEGER) AS snapped_hours,
+  CAST(CASE WHEN sm0 = 60 THEN 0 ELSE sm0 END AS INTEGER) AS snapped_minutes,
+  CASE WHEN sm0 = 60 THEN h + 1 ELSE h END + CASE WHEN sm0 = 60 THEN 0 ELSE sm0 END / 60.0 AS snapped_target_hours
+FROM sn"""
+)
