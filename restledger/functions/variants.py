@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
@@ -31,7 +31,7 @@ def is_json_null(v: Column) -> Column:
 
 def is_number(v: Column) -> Column:
     """True for a JSON number (booleans and numeric strings are not numbers)."""
-    return F.coalesce(F.schema_of_variant(v).rlike(_NUMBER_TYPES), F.lit(False))
+    return F.coalesce(F.schema_of_variant(v).rlike(NUMBER_TYPES), F.lit(False))
 
 
 def is_string(v: Column) -> Column:

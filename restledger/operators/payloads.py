@@ -76,23 +76,31 @@ def _seconds(v: Column) -> Column:
 
 def _instant_seconds(v: Column) -> Column:
     """Epoch seconds of a number or of ISO 8601 text; null when unreadable."""
+    kind = F.schema_of_variant(v)
+    x = V.as_double(v)
     text = V.as_string(v)
-    iso = F.when(V.is_string(v) & text.rlike(_ISO_DATE_START), text.try_cast("timestamp"))
-    return F.coalesce(_seconds(v), F.unix_micros(iso) / 1e6)
+    number = F.when(kind.rlike(V.NUMBER_TYPES), F.when(x > MILLIS_ABOVE, x / 1000.0).otherwise(x))
+    iso = F.when((kind == "STRING") & text.rlike(_ISO_DATE_START), text.try_cast("timestamp"))
+    return F.coalesce(number, F.unix_micros(iso) / 1e6)
+
+
+def _col_name(prefix: str, key: str) -> str:
+    return f"_{prefix}_{key}"
 
 
-def _instant(doc: Column, keys: list[str]) -> Column:
-    """Value of the first present alias at top level; when none is present
-    or it is null, the same lookup inside the daily record."""
-    _, top = V.first_present(doc, keys)
-    _, nested = V.first_present(V.field(doc, DAILY_RECORD), keys)
-    use_top = top.isNotNull() & ~V.is_json_null(top)
-    return F.when(use_top, top).otherwise(nested)
+def _first_present_cols(prefix: str, keys: list[str]) -> tuple[Column, Column]:
+    """(name, value) of the first present key among extracted columns."""
+    name = F.lit(None).cast("string")
+    value = F.lit(None).cast("variant")
+    for key in reversed(keys):
+        c = F.col(_col_name(prefix, key))
+        name = F.when(c.isNotNull(), F.lit(key)).otherwise(name)
+        value = F.when(c.isNotNull(), c).otherwise(value)
+    return name, value
 
 
-def _intervals(doc: Column) -> tuple[Column, Column]:
-    """(seconds, entries used) over the interval list of ``doc``."""
-    arr = F.try_variant_get(doc, f"$.{INTERVALS_KEY}", "array<variant>")
+def _intervals(arr: Column) -> tuple[Column, Column]:
+    """(seconds, entries used) over an interval list."""
 
     def counted(e):
         return V.is_number(V.field(e, INTERVAL_START)) & V.is_number(V.field(e, INTERVAL_END))
@@ -110,70 +118,112 @@ def read_payload_columns(payloads: DataFrame) -> DataFrame:
     """Adds the reading of every payload; drops the payload text.
 
     Columns added: parse_state ('unparsable', 'empty' or 'ok'), is_object
-    (the unwrapped value is an object with an interval list), found_key,
+    (the unwrapped value is an object), has_intervals, found_key,
     raw_status, direct_secs, interval_secs, intervals_used, start_secs,
     end_secs.
+
+    The work is staged: the JSON is parsed once, every key the precedence
+    needs is extracted once into its own column, and the decisions refer to
+    those columns, which keeps the generated code small.
     """
     text = F.col("payload")
-    v0 = F.try_parse_json(text)
-    df = payloads.withColumn("_v0", v0)
+    df = payloads.withColumn("_v0", F.try_parse_json(text))
+    v0 = F.col("_v0")
     state = (
         F.when(text.isNull(), "empty")
-        .when(F.col("_v0").isNull(), "unparsable")
+        .when(v0.isNull(), "unparsable")
         .when(text.rlike(_EMPTY_TEXT), "empty")
         .otherwise("ok")
     )
     is_array = text.rlike(_ARRAY_TEXT)
-    first = F.try_variant_get(F.col("_v0"), "$[0]", "variant")
-    doc = F.when(is_array, first).otherwise(F.col("_v0"))
-    is_object = F.coalesce(
-        F.when(is_array, F.try_variant_get(first, "$", "map<string,variant>").isNotNull()).otherwise(
-            F.col("_v0").isNotNull() & text.rlike(_OBJECT_TEXT)
-        ),
-        F.lit(False),
-    )
-    df = df.withColumn("parse_state", state).withColumn("_doc", doc).withColumn("is_object", is_object)
+    first = F.try_variant_get(v0, "$[0]", "variant")
+    df = df.select(
+        "*",
+        state.alias("parse_state"),
+        F.when(is_array, first).otherwise(v0).alias("_doc"),
+        F.coalesce(
+            F.when(is_array, F.try_variant_get(first, "$", "map<string,variant>").isNotNull()).otherwise(
+                v0.isNotNull() & text.rlike(_OBJECT_TEXT)
+            ),
+            F.lit(False),
+        ).alias("is_object"),
+    ).drop("_v0", "payload")
+
+    # Stage 1: every top-level key the precedence reads, extracted once.
     d = F.col("_doc")
-
-    found, value = V.first_present(d, DIRECT_KEYS)
-    summary = V.field(d, "sleepSummary")
-    movement = V.field(d, "sleepMovement")
-    _, summary_value = V.first_present(summary, SUMMARY_KEYS)
-    _, movement_value = V.first_present(movement, MOVEMENT_KEYS)
-    interval_secs, intervals_used = _intervals(d)
-    df = df.withColumn("found_key", found).withColumn("interval_secs", interval_secs).withColumn(
-        "intervals_used", intervals_used
+    top_keys = list(dict.fromkeys(DIRECT_KEYS + START_KEYS + END_KEYS + [DAILY_RECORD]))
+    df = df.select("*", *[V.field(d, k).alias(_col_name("t", k)) for k in top_keys])
+
+    # Stage 2: keys of the nested containers and the interval list.
+    summary = F.col(_col_name("t", "sleepSummary"))
+    movement = F.col(_col_name("t", "sleepMovement"))
+    daily = F.col(_col_name("t", DAILY_RECORD))
+    arr = F.try_variant_get(F.col(_col_name("t", INTERVALS_KEY)), "$", "array<variant>")
+    df = df.select(
+        "*",
+        *[V.field(summary, k).alias(_col_name("s", k)) for k in SUMMARY_KEYS],
+        *[V.field(movement, k).alias(_col_name("m", k)) for k in MOVEMENT_KEYS],
+        *[V.field(daily, k).alias(_col_name("d", k)) for k in START_KEYS + END_KEYS],
+        arr.alias("_intervals"),
     )
+
+    # Stage 3: the first present key, the raw value and the instants.
+    found, value = _first_present_cols("t", DIRECT_KEYS)
+    _, summary_value = _first_present_cols("s", SUMMARY_KEYS)
+    _, movement_value = _first_present_cols("m", MOVEMENT_KEYS)
     raw = (
-        F.when(F.col("found_key").isin(FLAT_KEYS), value)
-        .when(F.col("found_key") == "sleepSummary", summary_value)
-        .when(F.col("found_key") == "sleepMovement", movement_value)
+        F.when(found.isin(FLAT_KEYS), value)
+        .when(found == "sleepSummary", summary_value)
+        .when(found == "sleepMovement", movement_value)
     )
-    df = df.withColumn("_raw", F.when(~V.is_json_null(raw), raw))
+
+    def instant(keys):
+        _, top = _first_present_cols("t", keys)
+        _, nested = _first_present_cols("d", keys)
+        return F.when(top.isNotNull() & ~V.is_json_null(top), top).otherwise(nested)
+
+    interval_secs, intervals_used = _intervals(F.col("_intervals"))
+    df = df.select(
+        "seq",
+        "subject_id",
+        "night",
+        "fetched_at",
+        "parse_state",
+        "is_object",
+        F.col("_intervals").isNotNull().alias("has_intervals"),
+        found.alias("found_key"),
+        F.when(~V.is_json_null(raw), raw).alias("_raw"),
+        instant(START_KEYS).alias("_start"),
+        instant(END_KEYS).alias("_end"),
+        interval_secs.alias("interval_secs"),
+        intervals_used.alias("intervals_used"),
+    )
+
+    # Stage 4: type tests and numbers.
     r = F.col("_raw")
+    kind = F.schema_of_variant(r)
     raw_text = F.regexp_replace(V.as_string(r), r"^\s+|\s+$", "")
-    number = F.when(V.is_number(r), V.as_double(r)).when(
-        V.is_string(r) & raw_text.rlike(V.DECIMAL_TEXT), raw_text.try_cast("double")
+    number = F.when(kind.rlike(V.NUMBER_TYPES), V.as_double(r)).when(
+        (kind == "STRING") & raw_text.rlike(V.DECIMAL_TEXT), raw_text.try_cast("double")
     )
-    wellness = F.when(
-        (F.col("found_key") == INTERVALS_KEY) & (F.col("interval_secs") > 0), F.col("interval_secs")
+    df = df.select(
+        "*",
+        number.alias("_number"),
+        _instant_seconds(F.col("_start")).alias("start_secs"),
+        _instant_seconds(F.col("_end")).alias("end_secs"),
     )
-    direct = F.when(F.col("found_key") == INTERVALS_KEY, wellness).otherwise(number)
+    is_intervals = F.col("found_key") == INTERVALS_KEY
+    wellness = F.when(F.col("interval_secs") > 0, F.col("interval_secs"))
     status = (
-        F.when(F.col("found_key") == INTERVALS_KEY, F.when(wellness.isNull(), "none").otherwise("ok"))
+        F.when(is_intervals, F.when(wellness.isNull(), "none").otherwise("ok"))
         .when(r.isNull(), "none")
-        .when(number.isNotNull(), "ok")
+        .when(F.col("_number").isNotNull(), "ok")
         .otherwise("not_numeric")
     )
-    df = df.withColumn("direct_secs", F.when(status == "ok", direct)).withColumn("raw_status", status)
-    df = df.withColumn("start_secs", _instant_seconds(_instant(d, START_KEYS))).withColumn(
-        "end_secs", _instant_seconds(_instant(d, END_KEYS))
-    )
-    df = df.withColumn(
-        "has_intervals",
-        F.try_variant_get(d, f"$.{INTERVALS_KEY}", "array<variant>").isNotNull(),
-    )
-    return df.drop("_v0", "_doc", "_raw", "payload")
+    direct = F.when(is_intervals, wellness).otherwise(F.col("_number"))
+    return df.select(
+        "*", F.when(status == "ok", direct).alias("direct_secs"), status.alias("raw_status")
+    ).drop("_raw", "_start", "_end", "_number")
 
 
 def distinct_landings(read: DataFrame) -> DataFrame:

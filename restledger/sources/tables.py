@@ -60,10 +60,11 @@ class Tables:
     def sync_state(self) -> DataFrame:
         return self._get("sync_state")
 
-    def with_nights(self, nights: DataFrame) -> "Tables":
-        """The same tables with ``nights`` replaced, for what-if reports."""
+    def replace(self, **tables: DataFrame) -> "Tables":
+        """The same tables with some replaced, e.g. nights as a store holds
+        them or the roster narrowed to the subjects a batch touched."""
         other = Tables(self.spark, self.folder, dict(self._cache))
-        other._cache["nights"] = nights
+        other._cache.update(tables)
         return other
 
 
