@@ -18,8 +18,15 @@ from pyspark.sql import functions as F
 from restledger.functions import zones
 from restledger.functions.units import hours
 
-_BY_SUBJECT = Window.partitionBy("subject_id")
-_RUNNING = _BY_SUBJECT.orderBy("night").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _by_subject():
+    return Window.partitionBy("subject_id")
+
+
+def _running():
+    """A subject's nights in date order, from the first through the current one."""
+    return _by_subject().orderBy("night").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def daily_debt(nights: DataFrame) -> DataFrame:
@@ -65,7 +72,7 @@ def window_stats(frame: DataFrame, window_rows: DataFrame) -> DataFrame:
 
 def with_running_debt(window_rows: DataFrame) -> DataFrame:
     """Adds running_debt_ms (signed) and trend_ms (floored at zero)."""
-    s = F.sum(F.coalesce(F.col("debt_ms"), F.lit(0))).over(_RUNNING)
+    s = F.sum(F.coalesce(F.col("debt_ms"), F.lit(0))).over(_running())
     return window_rows.withColumn("running_debt_ms", s.cast("bigint")).withColumn(
         "trend_ms", F.greatest(F.lit(0), F.col("running_debt_ms")).cast("bigint")
     )
@@ -73,17 +80,17 @@ def with_running_debt(window_rows: DataFrame) -> DataFrame:
 
 def with_balance(window_rows: DataFrame) -> DataFrame:
     """Adds balance_ms, the reset-at-zero ledger balance."""
-    s = F.sum(F.coalesce(F.col("debt_ms"), F.lit(0))).over(_RUNNING)
+    s = F.sum(F.coalesce(F.col("debt_ms"), F.lit(0))).over(_running())
     rows = window_rows.withColumn("_s", s)
-    low = F.min(F.col("_s")).over(_RUNNING)
+    low = F.min(F.col("_s")).over(_running())
     return rows.withColumn("balance_ms", (F.col("_s") - F.least(F.lit(0), low)).cast("bigint")).drop("_s")
 
 
 def with_positions(window_rows: DataFrame) -> DataFrame:
     """Adds position_desc (1 = newest) and position_asc (1 = oldest)."""
     return window_rows.withColumn(
-        "position_desc", F.row_number().over(_BY_SUBJECT.orderBy(F.col("night").desc()))
-    ).withColumn("position_asc", F.row_number().over(_BY_SUBJECT.orderBy(F.col("night").asc())))
+        "position_desc", F.row_number().over(_by_subject().orderBy(F.col("night").desc()))
+    ).withColumn("position_asc", F.row_number().over(_by_subject().orderBy(F.col("night").asc())))
 
 
 def attainment(sleep_ms: Column, target_ms: Column) -> tuple[Column, Column]:

@@ -12,6 +12,7 @@ from restledger.operators import debt
 from restledger.operators.settings import resolve_settings
 from restledger.operators.windows import EXAMPLE, REAL
 from restledger.plans.context import WindowRead, tables_of
+from restledger.plans.windows import RESOLVED_SETTINGS_CTE
 
 # Days a manual sync fetches by default.
 SYNC_DAYS = 35
@@ -165,3 +166,57 @@ def window_debt_quantiles(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF)
         F.col("q")[1].alias("q50_hours"),
         F.col("q")[2].alias("q75_hours"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports above with their defaults.
+
+AUTO_SYNC_WORKLIST_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + """
+SELECT subject_id, DATE '2024-03-31' AS fetch_date FROM rs
+WHERE NOT use_example AND NOT EXISTS (
+  SELECT 1 FROM nights x WHERE x.subject_id = rs.subject_id AND x.dataset = 'real' AND x.night = DATE '2024-03-31')"""
+)
+
+BACKFILL_PLAN_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + """,
+p AS (
+  SELECT subject_id, 35 + CASE WHEN EXISTS (SELECT 1 FROM nights x WHERE x.subject_id = rs.subject_id
+      AND x.dataset = 'real' AND x.night = DATE '2024-03-31') THEN 0 ELSE 1 END AS k
+  FROM rs WHERE NOT use_example
+)
+SELECT p.subject_id, CAST(DATE '2024-03-31' - CAST(i AS INTEGER) AS DATE) AS fetch_date,
+  EXISTS (SELECT 1 FROM nights x WHERE x.subject_id = p.subject_id AND x.dataset = 'real'
+          AND x.night = DATE '2024-03-31' - CAST(i AS INTEGER)) AS already_stored
+FROM p, range(0, 400) r(i) WHERE i < p.k"""
+)
+
+STALE_SUBJECTS_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + """
+SELECT rs.subject_id, s.last_sync, CAST(DATE '2024-03-31' - CAST(s.last_sync AS DATE) AS INTEGER) AS days_since_sync
+FROM rs LEFT JOIN sync_state s ON s.subject_id = rs.subject_id
+WHERE NOT rs.use_example AND (s.last_sync IS NULL OR CAST(s.last_sync AS DATE) < DATE '2024-03-31' - 2)"""
+)
+
+DAILY_COVERAGE_SQL = """
+SELECT CAST(d AS DATE) AS night,
+  (SELECT count(DISTINCT subject_id) FROM nights x WHERE x.night = CAST(d AS DATE) AND x.dataset = 'real') AS real_subjects,
+  (SELECT count(DISTINCT subject_id) FROM nights x WHERE x.night = CAST(d AS DATE) AND x.dataset = 'example') AS example_subjects,
+  (SELECT count(*) FROM nights x WHERE x.night = CAST(d AS DATE) AND x.sleep_ms IS NULL) AS null_sleep_rows
+FROM range(DATE '2023-10-03', DATE '2024-04-01', INTERVAL 1 DAY) t(d)"""
+
+DATASET_OVERLAP_SQL = """
+WITH both_ AS (
+  SELECT r.subject_id, r.night FROM nights r
+  WHERE r.dataset = 'real' AND EXISTS (SELECT 1 FROM nights e WHERE e.subject_id = r.subject_id
+    AND e.night = r.night AND e.dataset = 'example')
+  GROUP BY r.subject_id, r.night
+)
+SELECT subject_id, count(*) AS overlap_nights, min(night) AS first_overlap, max(night) AS last_overlap
+FROM both_ GROUP BY subject_id"""

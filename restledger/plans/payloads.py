@@ -183,3 +183,22 @@ def active_subjects_daily(spark: SparkSession, folder: str) -> DataFrame:
         F.approx_count_distinct("subject_id", rsd=0.01).alias("_est"),
     )
     return agg.select("fetch_date", "payload_rows", F.least("_est", "payload_rows").alias("est_subjects"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports that need no payload parsing.
+
+DUPLICATE_LANDINGS_SQL = """
+SELECT subject_id, count(*) AS rows, count(DISTINCT seq) AS distinct_seq,
+  count(*) - count(DISTINCT seq) AS duplicate_rows
+FROM payloads GROUP BY subject_id"""
+
+HEAVY_PAYLOAD_SUBJECTS_SQL = """
+WITH per AS (
+  SELECT subject_id, count(*) AS rows, count(DISTINCT night) AS distinct_nights FROM payloads GROUP BY subject_id
+)
+SELECT CAST(rank AS INTEGER) AS rank, subject_id, rows, share, distinct_nights FROM (
+  SELECT row_number() OVER (ORDER BY rows DESC, subject_id) AS rank, subject_id, rows,
+    rows / (SELECT count(*) FROM payloads)::DOUBLE AS share, distinct_nights
+  FROM per
+) WHERE rank <= 20"""

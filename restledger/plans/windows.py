@@ -444,3 +444,174 @@ SELECT subject_id, CAST(h AS INTEGER) AS hours, CAST(m AS INTEGER) AS minutes,
   CASE WHEN sm0 = 60 THEN h + 1 ELSE h END + CASE WHEN sm0 = 60 THEN 0 ELSE sm0 END / 60.0 AS snapped_target_hours
 FROM sn"""
 )
+
+HAS_TODAY_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + """,
+t AS (
+  SELECT subject_id,
+    EXISTS (SELECT 1 FROM nights x WHERE x.subject_id = rs.subject_id AND x.night = DATE '2024-03-31' AND x.dataset = 'real') AS r,
+    EXISTS (SELECT 1 FROM nights x WHERE x.subject_id = rs.subject_id AND x.night = DATE '2024-03-31' AND x.dataset = 'example') AS e,
+    use_example
+  FROM rs
+)
+SELECT subject_id, CASE WHEN use_example THEN e ELSE r END AS has_today, r AS has_real_today, e AS has_example_today FROM t"""
+)
+
+SELECT_DATASET_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + """
+SELECT x.subject_id, x.night, x.sleep_ms, x.target_ms, x.debt_ms, x.dataset = 'example' AS is_example
+FROM nights x LEFT JOIN rs ON rs.subject_id = x.subject_id
+WHERE x.dataset = coalesce(rs.ds, 'real')"""
+)
+
+WINDOW_COVERAGE_SQL = (
+    "WITH "
+    + frame_cte()
+    + """
+SELECT fr.subject_id, fr.n AS requested_days,
+  CAST(count(wn.night) AS INTEGER) AS available_days,
+  count(wn.night) >= fr.n AS has_sufficient_data,
+  CAST(greatest(0, fr.n - count(wn.night)) AS INTEGER) AS missing_days
+FROM fr LEFT JOIN wn ON wn.subject_id = fr.subject_id
+GROUP BY fr.subject_id, fr.n"""
+)
+
+DAILY_DEBT_SQL = """
+SELECT subject_id, dataset, night, target_ms - sleep_ms AS debt_ms, (target_ms - sleep_ms) = debt_ms AS matches_stored
+FROM nights"""
+
+TARGET_ATTAINMENT_SQL = (
+    "WITH "
+    + frame_cte()
+    + """
+SELECT subject_id, night, coalesce(sleep_ms, 0) >= cur_target_ms AS met_target,
+  CAST(coalesce(sleep_ms, 0) - cur_target_ms AS BIGINT) AS diff_ms
+FROM wn"""
+)
+
+DROP_EMPTY_TODAY_SQL = (
+    "WITH "
+    + frame_cte()
+    + """
+SELECT subject_id, night, sleep_ms, target_ms, debt_ms FROM wn
+WHERE NOT (night = DATE '2024-03-31' AND coalesce(sleep_ms, 0) = 0)"""
+)
+
+RECENT_NIGHTS_SQL = (
+    "WITH "
+    + frame_cte()
+    + """
+SELECT a.subject_id, a.night,
+  CAST((SELECT count(*) FROM wn b WHERE b.subject_id = a.subject_id AND b.night >= a.night) AS INTEGER) AS position_desc,
+  CAST((SELECT count(*) FROM wn b WHERE b.subject_id = a.subject_id AND b.night <= a.night) AS INTEGER) AS position_asc
+FROM wn a"""
+)
+
+LATEST_NIGHT_SQL = (
+    "WITH "
+    + frame_cte()
+    + """
+SELECT fr.subject_id, w.night AS latest_night, w.sleep_ms, w.debt_ms
+FROM fr LEFT JOIN wn w ON w.subject_id = fr.subject_id
+  AND w.night = (SELECT max(night) FROM wn z WHERE z.subject_id = fr.subject_id)"""
+)
+
+_TOTALS = """,
+tot AS (
+  SELECT fr.subject_id, fr.n, fr.has_today, fr.target_ms AS cur_target_ms,
+    count(wn.night) AS days, coalesce(sum(coalesce(wn.debt_ms, 0)), 0) AS x
+  FROM fr LEFT JOIN wn ON wn.subject_id = fr.subject_id
+  GROUP BY fr.subject_id, fr.n, fr.has_today, fr.target_ms
+)"""
+
+DEBT_GAUGE_SQL = (
+    "WITH "
+    + frame_cte()
+    + _TOTALS
+    + """
+SELECT subject_id, greatest(0.0, x / 3600000.0) AS display_debt_hours,
+  least(x / 3600000.0 / 30 * 100, 100.0) AS gauge_pct
+FROM tot"""
+)
+
+QUALITY_FLAGS_SQL = (
+    "WITH "
+    + frame_cte()
+    + _TOTALS
+    + """
+SELECT subject_id, days = 0 AS no_data, (NOT has_today) AND days > 0 AS missing_today,
+  days > 0 AND days < n AS short_window
+FROM tot"""
+)
+
+DEBT_DIRECTION_SQL = (
+    "WITH "
+    + frame_cte()
+    + _TOTALS
+    + """
+SELECT x.subject_id, x.dataset, x.night,
+  CASE WHEN x.debt_ms > 0 THEN 'deficit' WHEN x.debt_ms < 0 THEN 'surplus' ELSE 'neutral' END AS direction,
+  CASE WHEN tot.x > 0 THEN 'deficit' WHEN tot.x < 0 THEN 'surplus' ELSE 'neutral' END AS total_direction
+FROM nights x LEFT JOIN tot ON tot.subject_id = x.subject_id"""
+)
+
+DURATION_LABELS_SQL = (
+    "WITH "
+    + frame_cte()
+    + _TOTALS
+    + r""",
+parts AS (
+  SELECT subject_id, x, cur_target_ms AS t,
+    abs(x) // 3600000 AS xh0, CAST(floor((abs(x) % 3600000) / 60000.0 + 0.5) AS BIGINT) AS xm0,
+    abs(cur_target_ms) // 3600000 AS th0, CAST(floor((abs(cur_target_ms) % 3600000) / 60000.0 + 0.5) AS BIGINT) AS tm0
+  FROM tot
+),
+hm AS (
+  SELECT subject_id, x,
+    CASE WHEN xm0 = 60 THEN xh0 + 1 ELSE xh0 END AS xh, CASE WHEN xm0 = 60 THEN 0 ELSE xm0 END AS xm,
+    CASE WHEN tm0 = 60 THEN th0 + 1 ELSE th0 END AS th, CASE WHEN tm0 = 60 THEN 0 ELSE tm0 END AS tm
+  FROM parts
+),
+c AS (
+  SELECT *, CASE WHEN xh = 0 AND xm = 0 THEN '0h'
+    ELSE (CASE WHEN x < 0 THEN '-' ELSE '' END) || xh || 'h' || (CASE WHEN xm > 0 THEN ' ' || xm || 'm' ELSE '' END) END AS compact
+  FROM hm
+)
+SELECT subject_id, compact AS debt_compact,
+  CASE WHEN x > 0 THEN '+' || compact ELSE compact END AS debt_signed,
+  CASE WHEN x < 0 THEN '0 h e 0 min' ELSE xh || ' h e ' || xm || ' min' END AS debt_headline,
+  CASE WHEN tm = 0 THEN th || 'h' ELSE th || 'h ' || lpad(CAST(tm AS VARCHAR), 2, '0') || 'm' END AS target_label
+FROM c"""
+)
+
+DATE_LABELS_SQL = (
+    "WITH "
+    + frame_cte()
+    + """
+SELECT subject_id, night, strftime(night, '%Y-%m-%d') AS iso, strftime(night, '%d/%m') AS short,
+  strftime(night, '%d/%m/%Y') AS full,
+  ['lun','mar','mer','gio','ven','sab','dom'][isodow(night)] AS weekday,
+  ['gen','feb','mar','apr','mag','giu','lug','ago','set','ott','nov','dic'][month(night)] AS month,
+  ['lun','mar','mer','gio','ven','sab','dom'][isodow(night)] || ' ' || day(night) || ' '
+    || ['gen','feb','mar','apr','mag','giu','lug','ago','set','ott','nov','dic'][month(night)] AS day_label
+FROM wn"""
+)
+
+EXAMPLE_COVERAGE_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + """,
+a AS (
+  SELECT subject_id, window_days AS n,
+    EXISTS (SELECT 1 FROM nights x WHERE x.subject_id = rs.subject_id AND x.night = DATE '2024-03-31') AS anchored
+  FROM rs
+)
+SELECT a.subject_id, CAST((SELECT count(*) FROM nights x WHERE x.subject_id = a.subject_id AND x.dataset = 'example'
+  AND x.night BETWEEN (CASE WHEN a.anchored THEN DATE '2024-03-31' - (a.n - 1) ELSE DATE '2024-03-31' - a.n END)
+                  AND (CASE WHEN a.anchored THEN DATE '2024-03-31' ELSE DATE '2024-03-31' - 1 END)) AS INTEGER) AS example_days
+FROM a"""
+)

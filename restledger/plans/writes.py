@@ -28,6 +28,7 @@ from restledger.operators.settings import (
     validate_settings as checked_requests,
 )
 from restledger.plans.context import tables_of
+from restledger.plans.windows import RESOLVED_SETTINGS_CTE
 from restledger.runtime import new_run_folder
 from restledger.sources.store import NightStore, VersionedTable, materialize
 
@@ -179,3 +180,69 @@ def fill_example_nights(
     refresh_examples(store, settings, as_of, days, seed)
     fresh = N.example_nights(settings, as_of, days, seed)
     return fresh.select("subject_id", "night", "dataset", "sleep_hours", "target_hours", "debt_hours")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the writing jobs whose output SQL can state.
+
+_ACCEPTED_LATEST_CTE = """
+acc AS (
+  SELECT * FROM settings_requests
+  WHERE target_hours IS NOT NULL AND window_days IS NOT NULL AND use_example IS NOT NULL
+    AND target_hours > 0 AND window_days >= 1
+),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY subject_id
+      ORDER BY requested_at DESC, target_hours DESC, window_days DESC, use_example DESC) AS rn
+    FROM acc
+  ) WHERE rn = 1
+)"""
+
+VALIDATE_SETTINGS_SQL = """
+SELECT subject_id, requested_at, target_hours, window_days, use_example,
+  CASE WHEN target_hours IS NULL OR window_days IS NULL OR use_example IS NULL THEN 'missing_field'
+       WHEN target_hours <= 0 THEN 'target_not_positive' WHEN window_days < 1 THEN 'window_below_1' END AS reject_reason,
+  CASE WHEN target_hours IS NULL OR window_days IS NULL OR use_example IS NULL THEN 'missing_field'
+       WHEN target_hours <= 0 THEN 'target_not_positive' WHEN window_days < 1 THEN 'window_below_1'
+       WHEN target_hours > 24 THEN 'target_above_24' WHEN window_days NOT IN (7, 10, 14) THEN 'window_not_offered'
+  END AS strict_reject_reason
+FROM settings_requests"""
+
+UPSERT_SETTINGS_SQL = (
+    "WITH "
+    + _ACCEPTED_LATEST_CTE
+    + """,
+written AS (
+  SELECT subject_id, 'target_sleep_hours' AS key, CAST(target_hours AS VARCHAR) AS value, requested_at AS updated_at FROM latest
+  UNION ALL SELECT subject_id, 'stats_window_days', CAST(window_days AS VARCHAR), requested_at FROM latest
+  UNION ALL SELECT subject_id, 'use_dummy_data', CASE WHEN use_example THEN 'true' ELSE 'false' END, requested_at FROM latest
+)
+SELECT * FROM written
+UNION ALL
+SELECT DISTINCT k.subject_id, k.key, k.value, k.updated_at FROM settings_kv k
+WHERE NOT EXISTS (SELECT 1 FROM written w WHERE w.subject_id = k.subject_id AND w.key = k.key)"""
+)
+
+RESTATE_TARGET_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + ","
+    + _ACCEPTED_LATEST_CTE
+    + """,
+ch AS (
+  SELECT latest.subject_id, CAST(round(latest.target_hours * 3600000) AS BIGINT) AS t
+  FROM latest JOIN rs ON rs.subject_id = latest.subject_id
+  WHERE abs(latest.target_hours - rs.target_hours) > 0.001
+)
+SELECT x.subject_id, x.dataset, x.night, x.sleep_ms,
+  CASE WHEN ch.t IS NULL THEN x.target_ms ELSE ch.t END AS target_ms,
+  CASE WHEN ch.t IS NULL THEN x.debt_ms ELSE ch.t - coalesce(x.sleep_ms, 0) END AS debt_ms,
+  ch.t IS NOT NULL AS restated,
+  CASE WHEN ch.t IS NULL THEN 0 ELSE (SELECT count(*) FROM nights y WHERE y.subject_id = x.subject_id) END AS restated_count
+FROM nights x LEFT JOIN ch ON ch.subject_id = x.subject_id"""
+)
+
+PURGE_NIGHTS_SQL = """
+SELECT s.subject_id, (SELECT count(*) FROM nights x WHERE x.subject_id = s.subject_id AND x.dataset = 'real') AS rows_deleted
+FROM subjects s"""
