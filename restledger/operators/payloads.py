@@ -167,22 +167,45 @@ def read_payload_columns(payloads: DataFrame) -> DataFrame:
         arr.alias("_intervals"),
     )
 
-    # Stage 3: the first present key, the raw value and the instants.
+    # Stage 3: the first present key and value of each lookup, computed
+    # once each so that later stages refer to columns, not to copies of
+    # the CASE chains.
     found, value = _first_present_cols("t", DIRECT_KEYS)
     _, summary_value = _first_present_cols("s", SUMMARY_KEYS)
     _, movement_value = _first_present_cols("m", MOVEMENT_KEYS)
+    _, top_start = _first_present_cols("t", START_KEYS)
+    _, top_end = _first_present_cols("t", END_KEYS)
+    _, daily_start = _first_present_cols("d", START_KEYS)
+    _, daily_end = _first_present_cols("d", END_KEYS)
+    df = df.select(
+        "seq",
+        "subject_id",
+        "night",
+        "fetched_at",
+        "parse_state",
+        "is_object",
+        F.col("_intervals").isNotNull().alias("has_intervals"),
+        "_intervals",
+        found.alias("found_key"),
+        value.alias("_value"),
+        summary_value.alias("_summary_value"),
+        movement_value.alias("_movement_value"),
+        top_start.alias("_top_start"),
+        top_end.alias("_top_end"),
+        daily_start.alias("_daily_start"),
+        daily_end.alias("_daily_end"),
+    )
+    key = F.col("found_key")
     raw = (
-        F.when(found.isin(FLAT_KEYS), value)
-        .when(found == "sleepSummary", summary_value)
-        .when(found == "sleepMovement", movement_value)
+        F.when(key.isin(FLAT_KEYS), F.col("_value"))
+        .when(key == "sleepSummary", F.col("_summary_value"))
+        .when(key == "sleepMovement", F.col("_movement_value"))
     )
 
-    def instant(keys):
-        _, top = _first_present_cols("t", keys)
-        _, nested = _first_present_cols("d", keys)
-        return F.when(top.isNotNull() & ~V.is_json_null(top), top).otherwise(nested)
+    def instant(top, nested):
+        t = F.col(top)
+        return F.when(t.isNotNull() & ~V.is_json_null(t), t).otherwise(F.col(nested))
 
-    interval_secs, intervals_used = _intervals(F.col("_intervals"))
     df = df.select(
         "seq",
         "subject_id",
@@ -190,13 +213,18 @@ def read_payload_columns(payloads: DataFrame) -> DataFrame:
         "fetched_at",
         "parse_state",
         "is_object",
-        F.col("_intervals").isNotNull().alias("has_intervals"),
-        found.alias("found_key"),
+        "has_intervals",
+        "_intervals",
+        "found_key",
         F.when(~V.is_json_null(raw), raw).alias("_raw"),
-        instant(START_KEYS).alias("_start"),
-        instant(END_KEYS).alias("_end"),
-        interval_secs.alias("interval_secs"),
-        intervals_used.alias("intervals_used"),
+        instant("_top_start", "_daily_start").alias("_start"),
+        instant("_top_end", "_daily_end").alias("_end"),
+    )
+    # Interval lists are read with higher-order functions in their own
+    # projection, so the rest of the stage keeps whole-stage codegen.
+    interval_secs, intervals_used = _intervals(F.col("_intervals"))
+    df = df.select("*", interval_secs.alias("interval_secs"), intervals_used.alias("intervals_used")).drop(
+        "_intervals"
     )
 
     # Stage 4: type tests and numbers.

@@ -18,7 +18,7 @@ from restledger.operators.settings import resolve_settings
 from restledger.plans.context import tables_of
 from restledger.runtime import new_run_folder
 from restledger.sources import landed
-from restledger.sources.tables import table_path
+from restledger.sources.tables import spread_small_input, table_path
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +28,7 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def _distinct_read(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_of(spark, folder)
-    return P.distinct_landings(P.read_payload_columns(t.payloads))
+    return P.distinct_landings(P.read_payload_columns(spread_small_input(t.payloads)))
 
 
 def direct_duration(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +65,7 @@ def span_duration(spark: SparkSession, folder: str) -> DataFrame:
 def normalized(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_of(spark, folder)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    return P.normalize_payloads(t.payloads, settings)
+    return P.normalize_payloads(spread_small_input(t.payloads), settings)
 
 
 def normalize_payloads(spark: SparkSession, folder: str) -> DataFrame:

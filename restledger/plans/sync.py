@@ -18,7 +18,7 @@ from restledger.plans.writes import refresh_examples, upsert_batch
 from restledger.runtime import new_run_folder
 from restledger.sources import landed
 from restledger.sources.store import NightStore, VersionedTable
-from restledger.sources.tables import table_path
+from restledger.sources.tables import spread_small_input, table_path
 
 SYNC_REPORT = schemas.StructType(
     [
@@ -67,7 +67,7 @@ def sync_payloads(
     wanted = landed_rows.where(F.col("night") <= F.lit(day)).join(
         plan.select("subject_id", F.col("fetch_date").alias("night")), ["subject_id", "night"], "left_semi"
     )
-    norm = P.normalize_payloads(wanted, settings)
+    norm = P.normalize_payloads(spread_small_input(wanted), settings)
     append_rejects(rejects_of(norm), f"{root}/payload_rejects")
     best = _best_valid(norm)
 

@@ -31,6 +31,7 @@ from restledger.plans.context import tables_of
 from restledger.plans.windows import RESOLVED_SETTINGS_CTE
 from restledger.runtime import new_run_folder
 from restledger.sources.store import NightStore, VersionedTable, materialize
+from restledger.sources.tables import spread_small_input
 
 
 def _store(spark: SparkSession, folder: str, name: str, store_root: str | None) -> NightStore:
@@ -51,7 +52,7 @@ def upsert_nights(spark: SparkSession, folder: str, store_root: str | None = Non
     """Merge every valid landed payload into stored nights; the latest fetch wins."""
     t = tables_of(spark, folder)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    batch = P.valid_nights(P.normalize_payloads(t.payloads, settings))
+    batch = P.valid_nights(P.normalize_payloads(spread_small_input(t.payloads), settings))
     store = _store(spark, folder, "upsert-nights", store_root)
     upsert_batch(store, batch)
     return store.read()
@@ -122,7 +123,7 @@ def record_sync(spark: SparkSession, folder: str, store_root: str | None = None)
     """Advance each subject's last successful sync from valid landed payloads; writes sync_state."""
     t = tables_of(spark, folder)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    norm = P.normalize_payloads(t.payloads, settings)
+    norm = P.normalize_payloads(spread_small_input(t.payloads), settings)
     table = VersionedTable(spark, store_root or new_run_folder(spark, "record-sync"), "sync_state", schemas.SYNC_STATE)
     table.write(advance_sync(t.sync_state, norm))
     return table.read()
