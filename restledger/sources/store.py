@@ -36,6 +36,17 @@ class NightStore:
         nights.select(*schemas.NIGHT_COLUMNS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(self.path)
         return self
 
+    def exists(self) -> bool:
+        """Whether the store has been created (holds a committed write)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_SUCCESS")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
+
+    def open_or_create(self, nights: DataFrame) -> "NightStore":
+        """Reuse a created store (a restarted stream), else create it from ``nights``."""
+        return self if self.exists() else self.create(nights)
+
     def read(self) -> DataFrame:
         df = self.spark.read.schema(schemas.NIGHTS).option("basePath", self.path).parquet(self.path)
         return df.select(*schemas.NIGHT_COLUMNS)

@@ -126,7 +126,7 @@ def stream_ingest(
     """
     t = tables_of(spark, folder)
     root = store_root or new_run_folder(spark, "stream-ingest")
-    store = NightStore(spark, root).create(t.nights)
+    store = NightStore(spark, root).open_or_create(t.nights)
     settings = resolve_settings(t.subjects, t.settings_kv)
     glob = None if landing else "payloads.parquet"
     stream = payload_stream(spark, landing or folder, fmt, glob, max_files_per_trigger)
@@ -231,7 +231,7 @@ def stream_status(
     """
     t = tables_of(spark, folder)
     root = store_root or new_run_folder(spark, "stream-status")
-    store = NightStore(spark, root).create(t.nights)
+    store = NightStore(spark, root).open_or_create(t.nights)
     settings = resolve_settings(t.subjects, t.settings_kv)
     table = StatusTable(spark, root)
     table.write_all(status_of(t.replace(nights=store.read()), as_of))
