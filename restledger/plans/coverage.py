@@ -152,7 +152,7 @@ def sleep_percentiles_daily(
 def window_debt_quantiles(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Approximate quartiles and exact mean of window debt over subjects with data."""
     read = WindowRead(tables_of(spark, folder), as_of)
-    s = debt.window_stats(read.frame, read.rows).where(F.col("days_tracked") > 0)
+    s = read.stats().where(F.col("days_tracked") > 0)
     h = hours(F.col("total_debt_ms"))
     agg = s.agg(
         F.count(F.lit(1)).alias("subjects"),

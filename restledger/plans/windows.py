@@ -46,9 +46,7 @@ def select_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_bounds(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int | None = None) -> DataFrame:
     """Per subject, the window length, anchor and bounds."""
-    t = tables_of(spark, folder)
-    settings = resolve_settings(t.subjects, t.settings_kv)
-    frame = windows.window_frame(settings, t.nights, as_of, days)
+    frame = WindowRead(tables_of(spark, folder), as_of, days).summary({})
     return frame.select(
         "subject_id", F.col("n").alias("window_days"), "has_today", "window_start", "window_end"
     )
@@ -66,7 +64,7 @@ def drop_empty_today(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days
 
 
 def _stats(read: WindowRead) -> DataFrame:
-    return debt.window_stats(read.frame, read.rows)
+    return read.stats()
 
 
 def window_stats(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int | None = None) -> DataFrame:
@@ -133,16 +131,9 @@ def real_days(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFram
 
 def example_coverage(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int | None = None) -> DataFrame:
     """Per subject, example nights in a window anchored on a night today in either dataset."""
-    t = tables_of(spark, folder)
-    settings = resolve_settings(t.subjects, t.settings_kv)
-    frame = windows.window_frame(settings, t.nights, as_of, days, anchor="either")
-    rows = windows.frame_nights(
-        t.nights, frame, as_of, windows.longest_window(settings, days), dataset=F.lit(windows.EXAMPLE)
-    )
-    agg = rows.groupBy("subject_id").agg(F.count(F.lit(1)).alias("example_days"))
-    return frame.select("subject_id").join(agg, "subject_id", "left").select(
-        "subject_id", F.coalesce(F.col("example_days"), F.lit(0)).cast("int").alias("example_days")
-    )
+    read = WindowRead(tables_of(spark, folder), as_of, days, anchor="either")
+    s = read.summary({"example_days": lambda c: F.count_if(c)}, rows=F.col("dataset") == F.lit(windows.EXAMPLE))
+    return s.select("subject_id", F.coalesce(F.col("example_days"), F.lit(0)).cast("int").alias("example_days"))
 
 
 def daily_debt(spark: SparkSession, folder: str) -> DataFrame:

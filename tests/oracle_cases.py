@@ -1,8 +1,10 @@
 """Queries paired with the reference SQL that states what they return."""
 
-from restledger.plans import coverage, payloads, windows, writes
+from restledger.plans import coverage, dashboard, payloads, windows, writes
 
 CASES = {
+    "status_dashboard": (dashboard.status_dashboard, dashboard.STATUS_DASHBOARD_SQL),
+    "chart_data": (dashboard.chart_data, dashboard.CHART_DATA_SQL),
     "resolve_settings": (windows.resolved_settings, windows.RESOLVE_SETTINGS_SQL),
     "has_today": (windows.has_today, windows.HAS_TODAY_SQL),
     "select_dataset": (windows.select_dataset, windows.SELECT_DATASET_SQL),
