@@ -33,7 +33,13 @@ class NightStore:
 
     def create(self, nights: DataFrame) -> "NightStore":
         """Write ``nights`` as the initial stored table (one row per key)."""
-        nights.select(*schemas.NIGHT_COLUMNS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(self.path)
+        (
+            nights.select(*schemas.NIGHT_COLUMNS)
+            .repartition(*PARTITIONS)
+            .write.mode("overwrite")
+            .partitionBy(*PARTITIONS)
+            .parquet(self.path)
+        )
         return self
 
     def exists(self) -> bool:
