@@ -186,7 +186,7 @@ def fill_example_nights(
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the writing jobs whose output SQL can state.
 
-_ACCEPTED_LATEST_CTE = """
+ACCEPTED_LATEST_CTE = """
 acc AS (
   SELECT * FROM settings_requests
   WHERE target_hours IS NOT NULL AND window_days IS NOT NULL AND use_example IS NOT NULL
@@ -212,7 +212,7 @@ FROM settings_requests"""
 
 UPSERT_SETTINGS_SQL = (
     "WITH "
-    + _ACCEPTED_LATEST_CTE
+    + ACCEPTED_LATEST_CTE
     + """,
 written AS (
   SELECT subject_id, 'target_sleep_hours' AS key, CAST(target_hours AS VARCHAR) AS value, requested_at AS updated_at FROM latest
@@ -229,7 +229,7 @@ RESTATE_TARGET_SQL = (
     "WITH "
     + RESOLVED_SETTINGS_CTE
     + ","
-    + _ACCEPTED_LATEST_CTE
+    + ACCEPTED_LATEST_CTE
     + """,
 ch AS (
   SELECT latest.subject_id, CAST(round(latest.target_hours * 3600000) AS BIGINT) AS t

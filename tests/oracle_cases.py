@@ -1,10 +1,16 @@
 """Queries paired with the reference SQL that states what they return."""
 
-from restledger.plans import coverage, dashboard, payloads, windows, writes
+from restledger.plans import coverage, dashboard, payloads, settings_change, windows, writes
 
 CASES = {
     "status_dashboard": (dashboard.status_dashboard, dashboard.STATUS_DASHBOARD_SQL),
     "chart_data": (dashboard.chart_data, dashboard.CHART_DATA_SQL),
+    "daily_change": (dashboard.daily_change, dashboard.DAILY_CHANGE_SQL),
+    "multi_window_stats": (dashboard.multi_window_stats, dashboard.MULTI_WINDOW_STATS_SQL),
+    "zone_population_summary": (dashboard.zone_population_summary, dashboard.ZONE_POPULATION_SUMMARY_SQL),
+    "status_history": (dashboard.status_history, dashboard.STATUS_HISTORY_SQL),
+    "negotiate_window": (settings_change.negotiate_window, settings_change.NEGOTIATE_WINDOW_SQL),
+    "restatement_preview": (settings_change.restatement_preview, settings_change.RESTATEMENT_PREVIEW_SQL),
     "resolve_settings": (windows.resolved_settings, windows.RESOLVE_SETTINGS_SQL),
     "has_today": (windows.has_today, windows.HAS_TODAY_SQL),
     "select_dataset": (windows.select_dataset, windows.SELECT_DATASET_SQL),
