@@ -41,35 +41,6 @@ def daily_debt(nights: DataFrame) -> DataFrame:
     )
 
 
-def window_totals(window_rows: DataFrame) -> DataFrame:
-    """Per subject with window rows: count, sums (nulls as 0) and the newest night."""
-    return window_rows.groupBy("subject_id").agg(
-        F.count(F.lit(1)).cast("int").alias("days_tracked"),
-        F.sum(F.coalesce(F.col("sleep_ms"), F.lit(0))).alias("total_sleep_ms"),
-        F.sum(F.coalesce(F.col("debt_ms"), F.lit(0))).alias("total_debt_ms"),
-        F.max_by(F.struct("night", "sleep_ms", "debt_ms"), F.col("night")).alias("latest"),
-    )
-
-
-def window_stats(frame: DataFrame, window_rows: DataFrame) -> DataFrame:
-    """Totals per subject of ``frame``; an empty window gives zeros, target included.
-
-    Columns: the frame's columns, days_tracked, total_sleep_ms, total_debt_ms,
-    target_ms (the resolved daily target, or 0 for an empty window) and
-    latest (newest night in the window, a struct, null when empty).
-    """
-    totals = window_totals(window_rows)
-    j = frame.join(totals, "subject_id", "left")
-    days = F.coalesce(F.col("days_tracked"), F.lit(0))
-    return (
-        j.withColumn("days_tracked", days.cast("int"))
-        .withColumn("total_sleep_ms", F.coalesce(F.col("total_sleep_ms"), F.lit(0)).cast("bigint"))
-        .withColumn("total_debt_ms", F.coalesce(F.col("total_debt_ms"), F.lit(0)).cast("bigint"))
-        .withColumn("setting_target_ms", F.col("target_ms"))
-        .withColumn("target_ms", F.when(days > 0, F.col("target_ms")).otherwise(F.lit(0)).cast("bigint"))
-    )
-
-
 def with_running_debt(window_rows: DataFrame) -> DataFrame:
     """Adds running_debt_ms (signed) and trend_ms (floored at zero)."""
     s = F.sum(F.coalesce(F.col("debt_ms"), F.lit(0))).over(_running())

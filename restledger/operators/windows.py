@@ -5,11 +5,9 @@ subject's selected dataset has a night stored on that day, and on the day
 before otherwise; it never moves further, and nights after the reporting day
 are ignored.
 
-Plan shape: the reporting day's partition is scanned once to find who has a
-night today; the nights scan is bounded by literal dates (the longest window
-in force) so the filter reaches Parquet and prunes ``night`` partitions; the
-per-subject bounds are applied after one join on ``subject_id``, whose
-partitioning the later aggregates and window functions reuse.
+The helpers here give the bounds, the dataset a mode selects and the
+literal date range worth scanning; the window jobs themselves are built on
+them in :mod:`restledger.plans.context`.
 """
 
 from __future__ import annotations
@@ -80,29 +78,6 @@ def bounds(as_of, n: Column, anchored: Column) -> tuple[Column, Column]:
     return start, end
 
 
-def window_frame(settings: DataFrame, nights: DataFrame, as_of, days: int | None = None, anchor: str = "selected") -> DataFrame:
-    """Per subject: the settings, the window length N, the anchor and the bounds.
-
-    ``anchor`` is 'selected' (a night today in the selected dataset),
-    'either' (a night today in either dataset), 'real' or 'example'.
-    Columns: the settings columns, n, has_today, window_start, window_end.
-    """
-    flags = has_today(settings, nights, as_of)
-    frame = settings.join(flags.drop("use_example"), "subject_id", "left")
-    anchored = {
-        "selected": F.col("has_today"),
-        "either": F.col("has_real_today") | F.col("has_example_today"),
-        REAL: F.col("has_real_today"),
-        EXAMPLE: F.col("has_example_today"),
-    }[anchor]
-    n = F.lit(int(days)) if days is not None else F.col("window_days")
-    frame = frame.withColumn("n", n.cast("int")).withColumn("_anchored", anchored)
-    start, end = bounds(as_of, F.col("n"), F.col("_anchored"))
-    return frame.withColumn("window_start", start).withColumn("window_end", end).withColumn(
-        "has_today", F.col("_anchored")
-    ).drop("_anchored")
-
-
 def longest_window(settings: DataFrame, days: int | None) -> int:
     """The longest window in force: ``days`` if given, else the largest
     resolved window. Read once from the (small) settings to bound the scan."""
@@ -122,33 +97,6 @@ def scan_range(nights: DataFrame, as_of, longest: int) -> DataFrame:
     return out
 
 
-def frame_nights(
-    nights: DataFrame,
-    frame: DataFrame,
-    as_of,
-    longest: int,
-    dataset: Column | None = None,
-) -> DataFrame:
-    """Stored nights inside each subject's window, with the frame's columns.
-
-    ``dataset`` picks the dataset per row (default: the subject's selected
-    one). The stored target is renamed ``stored_target_ms``.
-    """
-    rows = scan_range(nights, as_of, longest).withColumnRenamed("target_ms", "stored_target_ms")
-    j = rows.join(frame, "subject_id", "inner")
-    want = selected_dataset(F.col("use_example")) if dataset is None else dataset
-    return j.where(
-        (F.col("dataset") == want) & F.col("night").between(F.col("window_start"), F.col("window_end"))
-    )
-
-
-def window_nights(nights: DataFrame, settings: DataFrame, as_of, days: int | None = None) -> DataFrame:
-    """Stored nights inside each subject's anchored window, selected dataset."""
-    frame = window_frame(settings, nights, as_of, days)
-    wn = frame_nights(nights, frame, as_of, longest_window(settings, days))
-    return wn.select("subject_id", "night", "sleep_ms", F.col("stored_target_ms").alias("target_ms"), "debt_ms")
-
-
 def drop_empty_today(window_rows: DataFrame, as_of) -> DataFrame:
     """Drop a row on ``as_of`` whose sleep is 0 or null; other days stay."""
     day = F.lit(to_date(as_of))
