@@ -202,3 +202,12 @@ SELECT CAST(rank AS INTEGER) AS rank, subject_id, rows, share, distinct_nights F
     rows / (SELECT count(*) FROM payloads)::DOUBLE AS share, distinct_nights
   FROM per
 ) WHERE rank <= 20"""
+
+
+def reject_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day (UTC) and reject reason: rejected payloads and the
+    subjects they came from, to catch vendor format drift as it starts."""
+    rejects = rejects_of(normalized(spark, folder))
+    return rejects.groupBy(F.to_date("fetched_at").alias("fetch_date"), "reason").agg(
+        F.count(F.lit(1)).alias("rejects"), F.count_distinct("subject_id").alias("subjects")
+    )

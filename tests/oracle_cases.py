@@ -5,6 +5,7 @@ from restledger.plans import coverage, dashboard, payloads, settings_change, win
 CASES = {
     "status_dashboard": (dashboard.status_dashboard, dashboard.STATUS_DASHBOARD_SQL),
     "chart_data": (dashboard.chart_data, dashboard.CHART_DATA_SQL),
+    "zone_transitions": (dashboard.zone_transitions, dashboard.ZONE_TRANSITIONS_SQL),
     "daily_change": (dashboard.daily_change, dashboard.DAILY_CHANGE_SQL),
     "multi_window_stats": (dashboard.multi_window_stats, dashboard.MULTI_WINDOW_STATS_SQL),
     "zone_population_summary": (dashboard.zone_population_summary, dashboard.ZONE_POPULATION_SUMMARY_SQL),

@@ -234,3 +234,15 @@ def test_landed_json_skips_malformed_records(spark, scratch):
     assert json.loads(rows[1].payload) == {"sleepTime": 7200}
     assert rows[2].payload is None
     assert read.skipped_count() == 3
+
+
+def test_reject_daily_summary_counts_the_quarantine(spark, sf001):
+    from collections import defaultdict
+
+    got = {(r.fetch_date, r.reason): (r.rejects, r.subjects) for r in jobs.reject_daily_summary(spark, sf001).collect()}
+    want = defaultdict(lambda: [0, set()])
+    for r in jobs.normalize_payloads(spark, sf001).where("reject_reason IS NOT NULL").collect():
+        w = want[(r.fetched_at.date(), r.reject_reason)]
+        w[0] += 1
+        w[1].add(r.subject_id)
+    assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
