@@ -119,3 +119,19 @@ def test_status_history_matches_daily_window_stats(spark, folder):
         for s, r in stats.items():
             h = hist[(s, d)]
             assert (h.has_today_data, h.days_tracked, h.total_debt_ms) == (r.has_today_data, r.days_tracked, r.total_debt_ms)
+
+
+def test_export_matches_dashboard(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.01"
+    out = {r.subject_id: r for r in dashboard.export_status(spark, folder, out_folder=f"{scratch}/export").collect()}
+    status = {r.subject_id: r for r in dashboard.status_dashboard(spark, folder).collect()}
+    assert set(out) == set(status)
+    for s, r in status.items():
+        e = out[s]
+        assert (e.last_sync, e.days_tracked, e.current_debt) == (r.last_sync, r.days_tracked, r.current_debt_hours)
+        assert [x.date for x in e.recent_data] == [x.night.isoformat() for x in r.recent_data]
+    import json
+    import glob
+
+    first = json.loads(open(sorted(glob.glob(f"{scratch}/export/part-*.json"))[0]).readline())
+    assert {"current_debt", "recent_data", "last_sync"} <= set(first)
