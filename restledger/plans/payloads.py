@@ -16,6 +16,7 @@ from restledger import schemas
 from restledger.operators import payloads as P
 from restledger.operators.settings import resolve_settings
 from restledger.plans.context import tables_of
+from restledger.plans.windows import RESOLVED_SETTINGS_CTE
 from restledger.runtime import new_run_folder
 from restledger.sources import landed
 from restledger.sources.tables import spread_small_input, table_path
@@ -211,3 +212,158 @@ def reject_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     return rejects.groupBy(F.to_date("fetched_at").alias("fetch_date"), "reason").agg(
         F.count(F.lit(1)).alias("rejects"), F.count_distinct("subject_id").alias("subjects")
     )
+
+
+# Reference SQL for the payload reading itself, with DuckDB's JSON functions
+# (json_exists tells a present null from an absent key). One row per seq.
+_NUM = "('BIGINT', 'UBIGINT', 'DOUBLE')"
+
+
+def _first_present_sql(doc: str, keys: list[str]) -> str:
+    whens = " ".join(f"WHEN json_exists({doc}, '$.{k}') THEN json_extract({doc}, '$.{k}')" for k in keys)
+    return f"CASE {whens} END"
+
+
+def _instant_sql(v: str) -> str:
+    return (
+        f"CASE WHEN json_type({v}) IN {_NUM} THEN (CASE WHEN CAST({v} AS DOUBLE) > 1e10 "
+        f"THEN CAST({v} AS DOUBLE) / 1000.0 ELSE CAST({v} AS DOUBLE) END) "
+        f"WHEN json_type({v}) = 'VARCHAR' AND regexp_matches({v} ->> '$', '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN epoch_us(TRY_CAST({v} ->> '$' AS TIMESTAMPTZ)) / 1e6 END"
+    )
+
+
+def _ms_sql(x: str) -> str:
+    return f"(CASE WHEN CAST({x} AS DOUBLE) > 1e10 THEN CAST({x} AS DOUBLE) / 1000.0 ELSE CAST({x} AS DOUBLE) END)"
+
+
+PAYLOAD_READING_CTE = (
+    RESOLVED_SETTINGS_CTE
+    + f""",
+p AS (
+  SELECT *, CASE WHEN json_valid(payload) THEN payload END AS pj
+  FROM payloads QUALIFY row_number() OVER (PARTITION BY seq ORDER BY fetched_at) = 1
+),
+j AS (
+  SELECT seq, subject_id, night, fetched_at,
+    CASE WHEN payload IS NULL THEN 'empty'
+         WHEN pj IS NULL THEN 'unparsable'
+         WHEN json(pj) IN ('{{}}', '[]', 'null', 'false', '""') THEN 'empty'
+         WHEN json_type(pj) IN {_NUM} AND CAST(json(pj) AS DOUBLE) = 0 THEN 'empty'
+         ELSE 'ok' END AS parse_state,
+    CASE WHEN json_type(pj) = 'ARRAY' THEN json_extract(pj, '$[0]') ELSE json(pj) END AS doc
+  FROM p
+),
+k AS (
+  SELECT j.*, coalesce(json_type(doc) = 'OBJECT', false) AS is_object,
+    CASE {" ".join(f"WHEN json_exists(doc, '$.{key}') THEN '{key}'" for key in P.DIRECT_KEYS)} END AS found_key,
+    CASE WHEN json_type(doc, '$.wellnessSleepData') = 'ARRAY' THEN json_extract(doc, '$.wellnessSleepData[*]') END AS ents,
+    {_first_present_sql("doc", P.START_KEYS)} AS ts0,
+    {_first_present_sql("doc", P.END_KEYS)} AS te0,
+    {_first_present_sql("json_extract(doc, '$.dailySleepDTO')", P.START_KEYS)} AS ts1,
+    {_first_present_sql("json_extract(doc, '$.dailySleepDTO')", P.END_KEYS)} AS te1
+  FROM j
+),
+r AS (
+  SELECT k.*,
+    CASE WHEN found_key IN ('sleepTimeSeconds', 'totalSleepTimeSeconds', 'sleepTime', 'duration', 'totalSleepSeconds')
+           THEN json_extract(doc, '$.' || found_key)
+         WHEN found_key = 'sleepSummary' THEN {_first_present_sql("json_extract(doc, '$.sleepSummary')", P.SUMMARY_KEYS)}
+         WHEN found_key = 'sleepMovement' THEN {_first_present_sql("json_extract(doc, '$.sleepMovement')", P.MOVEMENT_KEYS)}
+    END AS raw0,
+    list_filter(ents, lambda e: json_type(e, '$.startGMT') IN {_NUM} AND json_type(e, '$.endGMT') IN {_NUM}) AS used,
+    CASE WHEN ts0 IS NOT NULL AND json_type(ts0) <> 'NULL' THEN ts0 ELSE ts1 END AS ts,
+    CASE WHEN te0 IS NOT NULL AND json_type(te0) <> 'NULL' THEN te0 ELSE te1 END AS te
+  FROM k
+),
+n AS (
+  SELECT r.*,
+    CASE WHEN json_type(raw0) = 'NULL' THEN NULL ELSE raw0 END AS raw,
+    coalesce(list_sum(list_transform(used, lambda e: {_ms_sql("json_extract(e, '$.endGMT')")} - {_ms_sql("json_extract(e, '$.startGMT')")})), 0.0) AS interval_secs,
+    CAST(coalesce(len(used), 0) AS INTEGER) AS intervals_used,
+    {_instant_sql("ts")} AS start_s,
+    {_instant_sql("te")} AS end_s
+  FROM r
+),
+v AS (
+  SELECT n.*,
+    CASE WHEN json_type(raw) IN {_NUM} THEN CAST(raw AS DOUBLE)
+         WHEN json_type(raw) = 'VARCHAR'
+              AND regexp_full_match(regexp_replace(raw ->> '$', '^\\s+|\\s+$', '', 'g'), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+           THEN CAST(regexp_replace(raw ->> '$', '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS num
+  FROM n
+),
+s AS (
+  SELECT v.*,
+    CASE WHEN found_key = 'wellnessSleepData' THEN (CASE WHEN interval_secs > 0 THEN 'ok' ELSE 'none' END)
+         WHEN raw IS NULL THEN 'none' WHEN num IS NOT NULL THEN 'ok' ELSE 'not_numeric' END AS status
+  FROM v
+),
+d AS (
+  SELECT s.*,
+    CASE WHEN status = 'ok' THEN (CASE WHEN found_key = 'wellnessSleepData' THEN interval_secs ELSE num END) END AS direct_secs,
+    CASE WHEN status = 'ok' THEN (CASE WHEN found_key = 'wellnessSleepData' THEN interval_secs ELSE num END)
+         WHEN status = 'none' THEN end_s - start_s END AS secs
+  FROM s
+),
+rd AS (
+  SELECT d.*,
+    CASE WHEN parse_state <> 'ok' THEN parse_state WHEN status = 'not_numeric' THEN 'not_numeric'
+         WHEN secs IS NULL THEN 'no_duration' WHEN secs < 0 OR secs > 86400 THEN 'out_of_range'
+         WHEN secs = 0 THEN 'zero' END AS reject_reason,
+    CASE WHEN parse_state <> 'ok' THEN NULL WHEN status = 'none' THEN 'span' ELSE 'direct' END AS source
+  FROM d
+),
+normalized AS (
+  SELECT rd.seq, rd.subject_id, rd.night, rd.fetched_at, rd.source,
+    CASE WHEN reject_reason IS NULL THEN CAST(floor(secs * 1000 + 0.5) AS BIGINT) END AS sleep_ms,
+    CASE WHEN reject_reason IS NULL THEN coalesce(rs.target_ms, 28800000) END AS target_ms,
+    CASE WHEN reject_reason IS NULL THEN coalesce(rs.target_ms, 28800000) - CAST(floor(secs * 1000 + 0.5) AS BIGINT) END AS debt_ms,
+    rd.reject_reason, rd.parse_state, rd.found_key
+  FROM rd LEFT JOIN rs ON rs.subject_id = rd.subject_id
+)"""
+)
+
+READ_PAYLOADS_SQL = "SELECT subject_id, night, fetched_at, seq, payload FROM payloads"
+
+DIRECT_DURATION_SQL = "WITH " + PAYLOAD_READING_CTE + """
+SELECT seq, subject_id, night, found_key, direct_secs, status FROM rd"""
+
+INTERVAL_DURATION_SQL = "WITH " + PAYLOAD_READING_CTE + """
+SELECT seq, interval_secs, intervals_used FROM rd WHERE is_object AND ents IS NOT NULL"""
+
+SPAN_DURATION_SQL = "WITH " + PAYLOAD_READING_CTE + """
+SELECT seq, make_timestamp(CAST(round(start_s * 1e6) AS BIGINT)) AS start_at,
+  make_timestamp(CAST(round(end_s * 1e6) AS BIGINT)) AS end_at, end_s - start_s AS span_secs
+FROM rd WHERE is_object"""
+
+NORMALIZE_PAYLOADS_SQL = "WITH " + PAYLOAD_READING_CTE + """
+SELECT seq, subject_id, night, fetched_at, source, sleep_ms, target_ms, debt_ms, reject_reason FROM normalized"""
+
+PAYLOAD_REJECTS_SQL = "WITH " + PAYLOAD_READING_CTE + """
+SELECT seq, subject_id, night, fetched_at, reject_reason AS reason FROM normalized WHERE reject_reason IS NOT NULL"""
+
+PAYLOAD_KEY_PROFILE_SQL = "WITH " + PAYLOAD_READING_CTE + """
+SELECT layout, count(*) AS payloads, count(*) FILTER (WHERE reject_reason IS NULL) AS valid,
+  count(DISTINCT subject_id) AS subjects, min(night) AS first_night, max(night) AS last_night
+FROM (SELECT *, CASE WHEN parse_state <> 'ok' THEN parse_state WHEN found_key IS NOT NULL THEN found_key ELSE 'span' END AS layout
+      FROM normalized)
+GROUP BY layout"""
+
+NIGHT_REVISIONS_SQL = "WITH " + PAYLOAD_READING_CTE + """
+SELECT subject_id, night, count(*) AS fetches, count(*) FILTER (WHERE reject_reason IS NULL) AS valid_fetches,
+  count(DISTINCT sleep_ms) FILTER (WHERE reject_reason IS NULL) AS distinct_values,
+  min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+  arg_max(sleep_ms, (fetched_at, seq)) FILTER (WHERE reject_reason IS NULL) AS final_sleep_ms
+FROM normalized GROUP BY subject_id, night"""
+
+LATE_PAYLOADS_SQL = "WITH " + PAYLOAD_READING_CTE + """
+SELECT subject_id, count(*) AS late_payloads, count(DISTINCT night) AS late_nights,
+  CAST(max(CAST(fetched_at AS DATE) - night) AS INTEGER) AS max_lag_days_seen
+FROM normalized WHERE reject_reason IS NULL AND CAST(fetched_at AS DATE) - night > 2
+GROUP BY subject_id"""
+
+REJECT_DAILY_SUMMARY_SQL = "WITH " + PAYLOAD_READING_CTE + """
+SELECT CAST(fetched_at AS DATE) AS fetch_date, reject_reason AS reason, count(*) AS rejects,
+  count(DISTINCT subject_id) AS subjects
+FROM normalized WHERE reject_reason IS NOT NULL GROUP BY ALL"""

@@ -41,6 +41,16 @@ CASES = {
     "stale_subjects": (coverage.stale_subjects, coverage.STALE_SUBJECTS_SQL),
     "daily_coverage": (coverage.daily_coverage, coverage.DAILY_COVERAGE_SQL),
     "dataset_overlap": (coverage.dataset_overlap, coverage.DATASET_OVERLAP_SQL),
+    "read_payloads": (payloads.read_payloads, payloads.READ_PAYLOADS_SQL),
+    "direct_duration": (payloads.direct_duration, payloads.DIRECT_DURATION_SQL),
+    "interval_duration": (payloads.interval_duration, payloads.INTERVAL_DURATION_SQL),
+    "span_duration": (payloads.span_duration, payloads.SPAN_DURATION_SQL),
+    "normalize_payloads": (payloads.normalize_payloads, payloads.NORMALIZE_PAYLOADS_SQL),
+    "payload_rejects": (payloads.payload_rejects, payloads.PAYLOAD_REJECTS_SQL),
+    "payload_key_profile": (payloads.payload_key_profile, payloads.PAYLOAD_KEY_PROFILE_SQL),
+    "night_revisions": (payloads.night_revisions, payloads.NIGHT_REVISIONS_SQL),
+    "late_payloads": (payloads.late_payloads, payloads.LATE_PAYLOADS_SQL),
+    "reject_daily_summary": (payloads.reject_daily_summary, payloads.REJECT_DAILY_SUMMARY_SQL),
     "duplicate_landings": (payloads.duplicate_landings, payloads.DUPLICATE_LANDINGS_SQL),
     "heavy_payload_subjects": (payloads.heavy_payload_subjects, payloads.HEAVY_PAYLOAD_SUBJECTS_SQL),
     "validate_settings": (writes.validate_settings, writes.VALIDATE_SETTINGS_SQL),
