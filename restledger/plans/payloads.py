@@ -367,3 +367,33 @@ REJECT_DAILY_SUMMARY_SQL = "WITH " + PAYLOAD_READING_CTE + """
 SELECT CAST(fetched_at AS DATE) AS fetch_date, reject_reason AS reason, count(*) AS rejects,
   count(DISTINCT subject_id) AS subjects
 FROM normalized WHERE reject_reason IS NOT NULL GROUP BY ALL"""
+
+UPSERT_NIGHTS_SQL = "WITH " + PAYLOAD_READING_CTE + """,
+cand AS (
+  SELECT subject_id, 'real' AS dataset, night, sleep_ms, target_ms, debt_ms, fetched_at, seq, 1 AS src
+  FROM normalized WHERE reject_reason IS NULL
+  UNION ALL
+  SELECT subject_id, dataset, night, sleep_ms, target_ms, debt_ms, fetched_at, seq, 0 AS src FROM nights
+)
+SELECT subject_id, dataset, night, sleep_ms, target_ms, debt_ms, fetched_at, seq FROM cand
+QUALIFY row_number() OVER (PARTITION BY subject_id, dataset, night
+  ORDER BY fetched_at DESC NULLS LAST, seq DESC NULLS LAST, src DESC) = 1"""
+
+RECORD_SYNC_SQL = "WITH " + PAYLOAD_READING_CTE + """,
+synced AS (SELECT subject_id, max(fetched_at) AS t FROM normalized WHERE reject_reason IS NULL GROUP BY subject_id)
+SELECT coalesce(s.subject_id, y.subject_id) AS subject_id,
+  CASE WHEN s.last_sync IS NULL THEN y.t WHEN y.t IS NULL THEN s.last_sync ELSE greatest(s.last_sync, y.t) END AS last_sync
+FROM sync_state s FULL OUTER JOIN synced y ON y.subject_id = s.subject_id"""
+
+POLL_TODAY_SQL = "WITH " + PAYLOAD_READING_CTE + """,
+work AS (
+  SELECT subject_id FROM rs WHERE NOT use_example AND NOT EXISTS (
+    SELECT 1 FROM nights x WHERE x.subject_id = rs.subject_id AND x.dataset = 'real' AND x.night = DATE '2024-03-31')
+),
+best AS (
+  SELECT subject_id, sleep_ms, debt_ms FROM normalized
+  WHERE reject_reason IS NULL AND night = DATE '2024-03-31'
+  QUALIFY row_number() OVER (PARTITION BY subject_id ORDER BY fetched_at DESC, seq DESC) = 1
+)
+SELECT w.subject_id, b.sleep_ms IS NOT NULL AS found_today, b.sleep_ms, b.debt_ms
+FROM work w LEFT JOIN best b ON b.subject_id = w.subject_id"""

@@ -247,3 +247,12 @@ FROM nights x LEFT JOIN ch ON ch.subject_id = x.subject_id"""
 PURGE_NIGHTS_SQL = """
 SELECT s.subject_id, (SELECT count(*) FROM nights x WHERE x.subject_id = s.subject_id AND x.dataset = 'real') AS rows_deleted
 FROM subjects s"""
+
+SEED_SETTINGS_SQL = (
+    "WITH "
+    + RESOLVED_SETTINGS_CTE
+    + """,
+incomplete AS (SELECT subject_id FROM parsed WHERE t IS NULL OR w IS NULL)
+SELECT subject_id, k.key, k.value, TIMESTAMP '2024-03-31 00:00:00' AS updated_at
+FROM incomplete, (VALUES ('target_sleep_hours', '8.0'), ('stats_window_days', '10'), ('use_dummy_data', 'false')) k(key, value)"""
+)

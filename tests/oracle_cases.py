@@ -1,6 +1,7 @@
 """Queries paired with the reference SQL that states what they return."""
 
-from restledger.plans import coverage, dashboard, payloads, settings_change, windows, writes
+from restledger.plans import coverage, dashboard, payloads, settings_change, sync, windows, writes
+from restledger.streaming import ingest
 
 CASES = {
     "status_dashboard": (dashboard.status_dashboard, dashboard.STATUS_DASHBOARD_SQL),
@@ -51,6 +52,11 @@ CASES = {
     "night_revisions": (payloads.night_revisions, payloads.NIGHT_REVISIONS_SQL),
     "late_payloads": (payloads.late_payloads, payloads.LATE_PAYLOADS_SQL),
     "reject_daily_summary": (payloads.reject_daily_summary, payloads.REJECT_DAILY_SUMMARY_SQL),
+    "upsert_nights": (writes.upsert_nights, payloads.UPSERT_NIGHTS_SQL),
+    "stream_ingest": (ingest.stream_ingest, payloads.UPSERT_NIGHTS_SQL),
+    "record_sync": (writes.record_sync, payloads.RECORD_SYNC_SQL),
+    "poll_today": (sync.poll_today, payloads.POLL_TODAY_SQL),
+    "seed_settings": (writes.seed_settings, writes.SEED_SETTINGS_SQL),
     "duplicate_landings": (payloads.duplicate_landings, payloads.DUPLICATE_LANDINGS_SQL),
     "heavy_payload_subjects": (payloads.heavy_payload_subjects, payloads.HEAVY_PAYLOAD_SUBJECTS_SQL),
     "validate_settings": (writes.validate_settings, writes.VALIDATE_SETTINGS_SQL),
