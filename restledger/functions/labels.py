@@ -73,3 +73,20 @@ def month_it(night: Column) -> Column:
     """Italian short month name of a date."""
     names = F.array(*[F.lit(n) for n in MONTHS_IT])
     return F.element_at(names, F.month(night))
+
+
+# Italian zone names shown on the dashboard, by zone.
+ZONE_NAMES_IT = {
+    "optimal": "Ottimale",
+    "slight": "Lieve deficit",
+    "large": "Deficit moderato",
+    "critical": "Deficit elevato",
+}
+
+
+def zone_name_it(zone: Column) -> Column:
+    """Italian display name of a zone ('optimal' -> 'Ottimale')."""
+    out = F.lit(None).cast("string")
+    for key, name in reversed(list(ZONE_NAMES_IT.items())):
+        out = F.when(zone == key, F.lit(name)).otherwise(out)
+    return out

@@ -88,3 +88,21 @@ def quality_flags(days_tracked: Column, has_today_data: Column, n: Column) -> li
         (~has_today_data & (days_tracked > 0)).alias("missing_today"),
         ((days_tracked > 0) & (days_tracked < n)).alias("short_window"),
     ]
+
+
+def total_debt(records: DataFrame, settings: DataFrame) -> DataFrame:
+    """Unwindowed debt per subject of a batch of night records.
+
+    With a ``debt_ms`` column the stored debts are summed (missing as 0).
+    Without one, each record's debt is derived: sleep defaults to 0 and the
+    target to the subject's setting. The branch follows the schema, so one
+    batch never mixes the two. Subjects without records are absent.
+    """
+    if "debt_ms" in records.columns:
+        d = F.coalesce(F.col("debt_ms"), F.lit(0))
+        rows = records
+    else:
+        rows = records.join(settings.select("subject_id", F.col("target_ms").alias("_t")), "subject_id", "left")
+        target = F.col("target_ms") if "target_ms" in records.columns else F.lit(None)
+        d = F.coalesce(target, F.col("_t")) - F.coalesce(F.col("sleep_ms"), F.lit(0))
+    return rows.groupBy("subject_id").agg(F.sum(d).cast("bigint").alias("total_debt_ms"))

@@ -45,7 +45,8 @@ def _default_run_at(as_of=DEFAULT_AS_OF) -> dt.datetime:
 
 def upsert_batch(store: NightStore, batch: DataFrame) -> None:
     """Merge candidate nights into the store, rewriting only touched partitions."""
-    store.replace_partitions(N.merge_nights(store.read(), batch))
+    current = store.read_partitions(store.touched(batch))
+    store.replace_partitions(N.merge_rows(current, batch))
 
 
 def upsert_nights(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -66,10 +67,8 @@ def requested_targets(requests: DataFrame) -> DataFrame:
 def restate_store(store: NightStore, changes: DataFrame) -> DataFrame:
     """Rewrite target and debt of changed subjects' rows in the store and
     return every row with restated flags. Idempotent."""
-    touched = store.read().join(changes.select("subject_id"), "subject_id", "left_semi").select("dataset", "night")
-    parts = F.broadcast(touched.distinct())
-    before = store.read()
-    rows = N.restate(before.join(parts, ["dataset", "night"], "left_semi"), changes)
+    theirs = store.read().join(changes.select("subject_id"), "subject_id", "left_semi")
+    rows = N.restate(store.read_partitions(store.touched(theirs)), changes)
     store.replace_partitions(rows.select(*schemas.NIGHT_COLUMNS))
     return N.restate(store.read(), changes)
 
@@ -161,7 +160,8 @@ def seed_settings(
 def refresh_examples(store: NightStore, settings: DataFrame, as_of, days: int | None, seed: int) -> DataFrame:
     """Write fresh demo nights for demo-mode subjects; returns them."""
     fresh = N.example_nights(settings, as_of, days, seed)
-    store.replace_partitions(N.replace_example_rows(store.read(), fresh))
+    current = store.read_partitions(store.touched(fresh))
+    store.replace_partitions(N.replace_example_rows(current, fresh))
     return fresh
 
 

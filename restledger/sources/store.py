@@ -23,21 +23,38 @@ from restledger import schemas
 PARTITIONS = ["dataset", "night"]
 
 
+# Session setting: subject buckets inside each night partition. At cluster
+# scale a value such as 64 lets a restatement or a demo refresh rewrite only
+# the buckets of the subjects it touches instead of whole nights.
+BUCKETS_CONF = "spark.restledger.nightStore.subjectBuckets"
+
+
 class NightStore:
-    """Stored nights under ``<root>/nights``, partitioned by dataset and night."""
+    """Stored nights under ``<root>/nights``, partitioned by dataset and
+    night, and by subject bucket when ``subject_buckets`` > 1."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, subject_buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.path = f"{self.root}/nights"
+        if subject_buckets is None:
+            subject_buckets = int(spark.conf.get(BUCKETS_CONF, "1"))
+        self.buckets = max(1, int(subject_buckets))
+        self.keys = PARTITIONS + (["subject_bucket"] if self.buckets > 1 else [])
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*schemas.NIGHT_COLUMNS)
+        if self.buckets > 1:
+            rows = rows.withColumn("subject_bucket", F.pmod(F.xxhash64("subject_id"), F.lit(self.buckets)).cast("int"))
+        return rows
 
     def create(self, nights: DataFrame) -> "NightStore":
         """Write ``nights`` as the initial stored table (one row per key)."""
         (
-            nights.select(*schemas.NIGHT_COLUMNS)
-            .repartition(*PARTITIONS)
+            self._with_bucket(nights)
+            .repartition(*self.keys)
             .write.mode("overwrite")
-            .partitionBy(*PARTITIONS)
+            .partitionBy(*self.keys)
             .parquet(self.path)
         )
         return self
@@ -53,19 +70,33 @@ class NightStore:
         """Reuse a created store (a restarted stream), else create it from ``nights``."""
         return self if self.exists() else self.create(nights)
 
+    def _raw(self) -> DataFrame:
+        schema = schemas.NIGHTS
+        if self.buckets > 1:
+            schema = schemas.StructType(list(schema.fields) + [schemas.StructField("subject_bucket", schemas.IntegerType())])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+
     def read(self) -> DataFrame:
-        df = self.spark.read.schema(schemas.NIGHTS).option("basePath", self.path).parquet(self.path)
-        return df.select(*schemas.NIGHT_COLUMNS)
+        return self._raw().select(*schemas.NIGHT_COLUMNS)
+
+    def touched(self, rows: DataFrame) -> DataFrame:
+        """Distinct partitions ``rows`` fall in. Bounded by the calendar times
+        the bucket count, not by the data, so it is broadcast."""
+        return F.broadcast(self._with_bucket(rows).select(*self.keys).distinct())
+
+    def read_partitions(self, touched: DataFrame) -> DataFrame:
+        """Every stored row of the given partitions (pruned at the scan)."""
+        return self._raw().join(touched, self.keys, "left_semi").select(*schemas.NIGHT_COLUMNS)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace every (dataset, night) partition present in ``rows`` with
-        ``rows``' rows for it; other partitions are untouched."""
+        """Replace every partition present in ``rows`` with ``rows``' rows for
+        it; other partitions are untouched."""
         (
-            rows.select(*schemas.NIGHT_COLUMNS)
-            .repartition(*PARTITIONS)
+            self._with_bucket(rows)
+            .repartition(*self.keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS)
+            .partitionBy(*self.keys)
             .parquet(self.path)
         )
 
@@ -73,13 +104,14 @@ class NightStore:
         """Replace all nights of ``dataset`` with ``rows`` (which must not be
         computed from this store: checkpoint them first). Nights left
         without rows disappear with the old dataset folder."""
+        keys = [k for k in self.keys if k != "dataset"]
         (
-            rows.where(F.col("dataset") == dataset)
-            .select(*[c for c in schemas.NIGHT_COLUMNS if c != "dataset"])
-            .repartition("night")
+            self._with_bucket(rows.where(F.col("dataset") == dataset))
+            .drop("dataset")
+            .repartition(*keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
-            .partitionBy("night")
+            .partitionBy(*keys)
             .parquet(f"{self.path}/dataset={dataset}")
         )
 

@@ -109,3 +109,19 @@ def test_negotiation_ladder(spark, n, cov_n, cov_10, cov_7, decision, window):
 
 def test_target_text_is_shortest_decimal(spark):
     assert _one(spark, [8.0, 7.25, 8.0004, 10.75], settings.target_text, "double") == ["8.0", "7.25", "8.0004", "10.75"]
+
+
+def test_zone_names_in_italian(spark):
+    assert _one(spark, ["optimal", "slight", "large", "critical"], labels.zone_name_it, "string") == [
+        "Ottimale", "Lieve deficit", "Deficit moderato", "Deficit elevato"
+    ]
+
+
+def test_total_debt_derives_missing_debt(spark):
+    from restledger.operators import debt
+
+    settings_df = spark.createDataFrame([(1, 8 * H)], "subject_id bigint, target_ms bigint")
+    with_debt = spark.createDataFrame([(1, 7 * H, H), (1, None, None)], "subject_id bigint, sleep_ms bigint, debt_ms bigint")
+    without = spark.createDataFrame([(1, 7 * H), (1, None)], "subject_id bigint, sleep_ms bigint")
+    assert debt.total_debt(with_debt, settings_df).first().total_debt_ms == H
+    assert debt.total_debt(without, settings_df).first().total_debt_ms == 9 * H

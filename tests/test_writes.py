@@ -157,3 +157,22 @@ def test_apply_rejects_save_nothing(spark, scratch):
     out = {r.subject_id: r for r in settings_change.apply_settings(spark, folder, as_of="2024-01-07", store_root=f"{scratch}/s").collect()}
     assert out[1].reject_reason == "target_not_positive" and out[1].updated_at is None and out[1].records_restated == 0
     assert out[2].reject_reason is None and out[2].use_dummy_data is True and out[2].stats_window_days == 7
+
+
+def test_subject_buckets_give_the_same_tables(spark, scratch):
+    folder = _folder(spark, f"{scratch}/in")
+    from restledger.operators import payloads as P
+    from restledger.operators.settings import resolve_settings
+    from restledger.sources.tables import load_tables
+
+    t = load_tables(spark, folder)
+    batch = P.valid_nights(P.normalize_payloads(t.payloads, resolve_settings(t.subjects, t.settings_kv)))
+    changes = spark.createDataFrame([(1, ms(7.5))], "subject_id bigint, new_target_ms bigint")
+    results = []
+    for buckets in (1, 4):
+        store = NightStore(spark, f"{scratch}/b{buckets}", subject_buckets=buckets).create(t.nights)
+        writes.upsert_batch(store, batch)
+        writes.restate_store(store, changes)
+        results.append(sorted(map(tuple, store.read().collect())))
+    assert results[0] == results[1]
+    assert "subject_bucket=" in str(__import__("os").listdir(f"{scratch}/b4/nights/dataset=real/night=2024-01-05"))
