@@ -70,7 +70,3 @@ def read_payloads(spark: SparkSession, path: str, fmt: str = "json", report: boo
         log.info("skipped %d malformed payload records under %s", landed.skipped_count(), path)
     return landed.rows
 
-
-def land_payloads(payloads: DataFrame, path: str) -> None:
-    """Write payload rows as JSON-lines landing files (the vendor fetcher's format)."""
-    payloads.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)

@@ -49,11 +49,12 @@ class NightStore:
         return rows
 
     def create(self, nights: DataFrame) -> "NightStore":
-        """Write ``nights`` as the initial stored table (one row per key)."""
+        """Write ``nights`` as the initial stored table (one row per key).
+        The folder must not exist yet; an existing store is never wiped."""
         (
             self._with_bucket(nights)
             .repartition(*self.keys)
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .partitionBy(*self.keys)
             .parquet(self.path)
         )

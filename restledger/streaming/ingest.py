@@ -192,8 +192,13 @@ class StatusTable:
     def _bucket(df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", F.pmod(F.xxhash64("subject_id"), F.lit(STATUS_BUCKETS)).cast("int"))
 
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_SUCCESS")
+        return bool(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
     def write_all(self, status: DataFrame) -> None:
-        self._bucket(status.select(*STATUS_COLUMNS)).write.mode("overwrite").partitionBy("bucket").parquet(self.path)
+        self._bucket(status.select(*STATUS_COLUMNS)).write.mode("errorifexists").partitionBy("bucket").parquet(self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*STATUS_COLUMNS)
@@ -234,7 +239,8 @@ def stream_status(
     store = NightStore(spark, root).open_or_create(t.nights)
     settings = resolve_settings(t.subjects, t.settings_kv)
     table = StatusTable(spark, root)
-    table.write_all(status_of(t.replace(nights=store.read()), as_of))
+    if not table.exists():
+        table.write_all(status_of(t.replace(nights=store.read()), as_of))
 
     def refresh(touched: DataFrame, batch_id: int) -> None:
         narrowed = t.replace(
