@@ -56,3 +56,11 @@ def ms_from_hours(h: Column) -> Column:
 def clamp_days(n: Column) -> Column:
     """A window length safe for date arithmetic."""
     return F.least(F.greatest(n, F.lit(-MAX_WINDOW_DAYS)), F.lit(MAX_WINDOW_DAYS))
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restledger.functions.units import DEFAULT_AS_OF, MS_PER_HOUR, hours, to_date
+from restledger.functions.units import DEFAULT_AS_OF, MS_PER_HOUR, hours, to_date, utc_date
 from restledger.operators import debt
 from restledger.operators.settings import resolve_settings
 from restledger.operators.windows import EXAMPLE, REAL
@@ -79,7 +79,7 @@ def stale_subjects(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, max_ag
     j = settings.where(~F.col("use_example")).select("subject_id").join(
         t.sync_state.select("subject_id", "last_sync"), "subject_id", "left"
     )
-    synced = F.to_date("last_sync")
+    synced = utc_date(F.col("last_sync"))
     cut = F.lit(day - dt.timedelta(days=int(max_age_days)))
     return j.where(F.col("last_sync").isNull() | (synced < cut)).select(
         "subject_id", "last_sync", F.datediff(F.lit(day), synced).cast("int").alias("days_since_sync")

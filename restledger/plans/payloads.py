@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from restledger import schemas
 from restledger.operators import payloads as P
 from restledger.operators.settings import resolve_settings
+from restledger.functions.units import utc_date
 from restledger.plans.context import tables_of
 from restledger.plans.windows import RESOLVED_SETTINGS_CTE
 from restledger.runtime import new_run_folder
@@ -134,7 +135,7 @@ def night_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def late_payloads(spark: SparkSession, folder: str, max_lag_days: int = 2) -> DataFrame:
     """Per subject, valid payloads that landed more than ``max_lag_days`` after their night."""
     n = normalized(spark, folder).where(F.col("reject_reason").isNull())
-    lag = F.datediff(F.to_date("fetched_at"), F.col("night"))
+    lag = F.datediff(utc_date(F.col("fetched_at")), F.col("night"))
     late = n.withColumn("lag_days", lag).where(F.col("lag_days") > F.lit(int(max_lag_days)))
     return late.groupBy("subject_id").agg(
         F.count(F.lit(1)).alias("late_payloads"),
@@ -179,7 +180,7 @@ def heavy_payload_subjects(spark: SparkSession, folder: str, k: int = 20) -> Dat
 def active_subjects_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per fetch day (UTC): payload rows and an estimate of distinct subjects (HyperLogLog++)."""
     p = tables_of(spark, folder).payloads
-    agg = p.groupBy(F.to_date("fetched_at").alias("fetch_date")).agg(
+    agg = p.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date")).agg(
         F.count(F.lit(1)).alias("payload_rows"),
         F.approx_count_distinct("subject_id", rsd=0.01).alias("_est"),
     )
@@ -209,7 +210,7 @@ def reject_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing day (UTC) and reject reason: rejected payloads and the
     subjects they came from, to catch vendor format drift as it starts."""
     rejects = rejects_of(normalized(spark, folder))
-    return rejects.groupBy(F.to_date("fetched_at").alias("fetch_date"), "reason").agg(
+    return rejects.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date"), "reason").agg(
         F.count(F.lit(1)).alias("rejects"), F.count_distinct("subject_id").alias("subjects")
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restledger import schemas
-from restledger.functions.units import DEFAULT_AS_OF
+from restledger.functions.units import DEFAULT_AS_OF, utc_date
 from restledger.operators import payloads as P
 from restledger.operators.settings import resolve_settings
 from restledger.plans.context import tables_of
@@ -144,7 +144,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """
     read = P.classify(P.read_payload_columns(stream)).select("subject_id", "night", "fetched_at", "reject_reason")
     qualifies = F.coalesce(
-        F.when(F.col("reject_reason").isNull(), F.col("night") == F.to_date("fetched_at")), F.lit(False)
+        F.when(F.col("reject_reason").isNull(), F.col("night") == utc_date(F.col("fetched_at"))), F.lit(False)
     )
     return (
         read.withWatermark("fetched_at", "1 day")
