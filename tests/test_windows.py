@@ -135,3 +135,22 @@ def test_export_matches_dashboard(spark, data_root, scratch):
 
     first = json.loads(open(sorted(glob.glob(f"{scratch}/export/part-*.json"))[0]).readline())
     assert {"current_debt", "recent_data", "last_sync"} <= set(first)
+
+
+def test_rows_do_not_depend_on_other_subjects_or_partitioning(spark, data_root):
+    from restledger.plans.dashboard import status_of
+    from restledger.sources.tables import load_tables
+
+    folder = f"{data_root}/sf0.01"
+    t = load_tables(spark, folder)
+    full = {r.subject_id: tuple(r) for r in status_of(t).collect()}
+    some = t.subjects.orderBy("subject_id").limit(7)
+    alone = {r.subject_id: tuple(r) for r in status_of(t.replace(subjects=some)).collect()}
+    assert alone and all(full[s] == row for s, row in alone.items())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        single = {r.subject_id: tuple(r) for r in status_of(load_tables(spark, folder)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert single == full
