@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restledger.functions.units import DEFAULT_AS_OF, MS_PER_HOUR, hours, to_date, utc_date
@@ -220,3 +220,50 @@ WITH both_ AS (
 )
 SELECT subject_id, count(*) AS overlap_nights, min(night) AS first_overlap, max(night) AS last_overlap
 FROM both_ GROUP BY subject_id"""
+
+
+def night_gaps(spark: SparkSession, folder: str, from_date=SEASON_START, to_date_=DEFAULT_AS_OF) -> DataFrame:
+    """Per roster subject, each run of consecutive days in the range without
+    a stored real night, to find devices left off the wrist.
+
+    Two sentinel nights per subject (the days just outside the range) turn
+    leading, trailing and whole-range gaps into ordinary gaps between
+    neighbours, so one ``lead`` over each subject's nights finds them all;
+    a subject's partition is bounded by the length of the range.
+    """
+    t = tables_of(spark, folder)
+    lo, hi = to_date(from_date), to_date(to_date_)
+    roster = t.subjects.select("subject_id")
+    real = (
+        t.nights.where((F.col("dataset") == REAL) & (F.col("night") >= F.lit(lo)) & (F.col("night") <= F.lit(hi)))
+        .select("subject_id", "night")
+        .join(roster, "subject_id", "left_semi")
+    )
+    edges = roster.select(
+        "subject_id",
+        F.explode(F.array(F.lit(lo - dt.timedelta(days=1)), F.lit(hi + dt.timedelta(days=1)))).alias("night"),
+    )
+    nights = real.unionByName(edges)
+    nxt = F.lead("night").over(Window.partitionBy("subject_id").orderBy("night"))
+    gaps = nights.withColumn("_next", nxt).where(F.datediff(F.col("_next"), F.col("night")) > 1)
+    return gaps.select(
+        "subject_id",
+        F.date_add(F.col("night"), 1).alias("gap_start"),
+        F.date_sub(F.col("_next"), 1).alias("gap_end"),
+        (F.datediff(F.col("_next"), F.col("night")) - 1).cast("int").alias("missing_nights"),
+    )
+
+
+NIGHT_GAPS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS d FROM range(DATE '2023-10-03', DATE '2024-04-01', INTERVAL 1 DAY) t(d)
+),
+missing AS (
+  SELECT s.subject_id, days.d FROM subjects s, days
+  WHERE NOT EXISTS (SELECT 1 FROM nights x WHERE x.subject_id = s.subject_id AND x.dataset = 'real' AND x.night = days.d)
+),
+runs AS (
+  SELECT subject_id, d, d - CAST(row_number() OVER (PARTITION BY subject_id ORDER BY d) AS INTEGER) AS grp FROM missing
+)
+SELECT subject_id, min(d) AS gap_start, max(d) AS gap_end, CAST(count(*) AS INTEGER) AS missing_nights
+FROM runs GROUP BY subject_id, grp"""
