@@ -13,6 +13,7 @@ CASES = {
     "zone_population_summary": (dashboard.zone_population_summary, dashboard.ZONE_POPULATION_SUMMARY_SQL),
     "status_history": (dashboard.status_history, dashboard.STATUS_HISTORY_SQL),
     "apply_settings": (settings_change.apply_settings, settings_change.APPLY_SETTINGS_SQL),
+    "replay_settings_requests": (settings_change.replay_settings_requests, settings_change.REPLAY_SETTINGS_REQUESTS_SQL),
     "negotiate_window": (settings_change.negotiate_window, settings_change.NEGOTIATE_WINDOW_SQL),
     "restatement_preview": (settings_change.restatement_preview, settings_change.RESTATEMENT_PREVIEW_SQL),
     "resolve_settings": (windows.resolved_settings, windows.RESOLVE_SETTINGS_SQL),
