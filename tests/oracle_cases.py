@@ -6,6 +6,7 @@ from restledger.streaming import ingest
 CASES = {
     "status_dashboard": (dashboard.status_dashboard, dashboard.STATUS_DASHBOARD_SQL),
     "chart_data": (dashboard.chart_data, dashboard.CHART_DATA_SQL),
+    "export_status": (dashboard.export_status, dashboard.EXPORT_STATUS_SQL),
     "night_gaps": (coverage.night_gaps, coverage.NIGHT_GAPS_SQL),
     "zone_transitions": (dashboard.zone_transitions, dashboard.ZONE_TRANSITIONS_SQL),
     "daily_change": (dashboard.daily_change, dashboard.DAILY_CHANGE_SQL),
