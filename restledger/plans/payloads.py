@@ -17,7 +17,7 @@ from restledger.operators import payloads as P
 from restledger.operators.settings import resolve_settings
 from restledger.functions.units import utc_date
 from restledger.plans.context import tables_of
-from restledger.plans.windows import RESOLVED_SETTINGS_CTE
+from restledger.plans.windows import RESOLVED_SETTINGS_CTE, frame_cte
 from restledger.runtime import new_run_folder
 from restledger.sources import landed
 from restledger.sources.tables import spread_small_input, table_path
@@ -369,16 +369,38 @@ SELECT CAST(fetched_at AS DATE) AS fetch_date, reject_reason AS reason, count(*)
   count(DISTINCT subject_id) AS subjects
 FROM normalized WHERE reject_reason IS NOT NULL GROUP BY ALL"""
 
-UPSERT_NIGHTS_SQL = "WITH " + PAYLOAD_READING_CTE + """,
+MERGED_NIGHTS_CTE = PAYLOAD_READING_CTE + """,
 cand AS (
   SELECT subject_id, 'real' AS dataset, night, sleep_ms, target_ms, debt_ms, fetched_at, seq, 1 AS src
   FROM normalized WHERE reject_reason IS NULL
   UNION ALL
   SELECT subject_id, dataset, night, sleep_ms, target_ms, debt_ms, fetched_at, seq, 0 AS src FROM nights
+),
+merged AS (
+  SELECT subject_id, dataset, night, sleep_ms, target_ms, debt_ms, fetched_at, seq FROM cand
+  QUALIFY row_number() OVER (PARTITION BY subject_id, dataset, night
+    ORDER BY fetched_at DESC NULLS LAST, seq DESC NULLS LAST, src DESC) = 1
+)"""
+
+UPSERT_NIGHTS_SQL = "WITH " + MERGED_NIGHTS_CTE + """
+SELECT * FROM merged"""
+
+STREAM_STATUS_SQL = (
+    "WITH "
+    + MERGED_NIGHTS_CTE
+    + ","
+    + frame_cte(nights="merged", settings=False)
+    + """
+SELECT fr.subject_id, fr.has_today AS has_today_data, CAST(count(wn.night) AS INTEGER) AS days_tracked,
+  coalesce(sum(coalesce(wn.sleep_ms, 0)), 0) / 3600000.0 AS total_sleep_hours,
+  coalesce(sum(coalesce(wn.debt_ms, 0)), 0) / 3600000.0 AS current_debt_hours,
+  CASE WHEN coalesce(sum(coalesce(wn.debt_ms, 0)), 0) < 6 * 3600000 THEN 'optimal'
+       WHEN coalesce(sum(coalesce(wn.debt_ms, 0)), 0) < 13 * 3600000 THEN 'slight'
+       WHEN coalesce(sum(coalesce(wn.debt_ms, 0)), 0) < 24 * 3600000 THEN 'large' ELSE 'critical' END AS zone,
+  max(wn.night) AS latest_night
+FROM fr LEFT JOIN wn ON wn.subject_id = fr.subject_id
+GROUP BY fr.subject_id, fr.has_today"""
 )
-SELECT subject_id, dataset, night, sleep_ms, target_ms, debt_ms, fetched_at, seq FROM cand
-QUALIFY row_number() OVER (PARTITION BY subject_id, dataset, night
-  ORDER BY fetched_at DESC NULLS LAST, seq DESC NULLS LAST, src DESC) = 1"""
 
 RECORD_SYNC_SQL = "WITH " + PAYLOAD_READING_CTE + """,
 synced AS (SELECT subject_id, max(fetched_at) AS t FROM normalized WHERE reject_reason IS NULL GROUP BY subject_id)

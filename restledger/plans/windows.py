@@ -313,14 +313,16 @@ RESOLVE_SETTINGS_SQL = (
 )
 
 
-def frame_cte(as_of: str = "2024-03-31", days: str = "window_days") -> str:
-    """SQL CTEs ``rs`` and ``fr``: settings and window bounds per subject."""
+def frame_cte(as_of: str = "2024-03-31", days: str = "window_days", nights: str = "nights", settings: bool = True) -> str:
+    """SQL CTEs ``rs`` and ``fr``: settings and window bounds per subject,
+    over the nights relation ``nights`` (``settings=False`` when ``rs`` is
+    already defined)."""
     return (
-        RESOLVED_SETTINGS_CTE
-        + f""",
+        (RESOLVED_SETTINGS_CTE + "," if settings else "")
+        + f"""
 fr0 AS (
   SELECT rs.*, CAST({days} AS INTEGER) AS n,
-    EXISTS (SELECT 1 FROM nights x WHERE x.subject_id = rs.subject_id
+    EXISTS (SELECT 1 FROM {nights} x WHERE x.subject_id = rs.subject_id
             AND x.night = DATE '{as_of}' AND x.dataset = rs.ds) AS has_today
   FROM rs
 ),
@@ -332,7 +334,7 @@ fr AS (
 ),
 wn AS (
   SELECT fr.subject_id, x.night, x.sleep_ms, x.target_ms, x.debt_ms, fr.target_ms AS cur_target_ms
-  FROM fr JOIN nights x ON x.subject_id = fr.subject_id AND x.dataset = fr.ds
+  FROM fr JOIN {nights} x ON x.subject_id = fr.subject_id AND x.dataset = fr.ds
    AND x.night BETWEEN fr.window_start AND fr.window_end
 )"""
     )

@@ -58,6 +58,7 @@ CASES = {
     "reject_daily_summary": (payloads.reject_daily_summary, payloads.REJECT_DAILY_SUMMARY_SQL),
     "upsert_nights": (writes.upsert_nights, payloads.UPSERT_NIGHTS_SQL),
     "stream_ingest": (ingest.stream_ingest, payloads.UPSERT_NIGHTS_SQL),
+    "stream_status": (ingest.stream_status, payloads.STREAM_STATUS_SQL),
     "record_sync": (writes.record_sync, payloads.RECORD_SYNC_SQL),
     "poll_today": (sync.poll_today, payloads.POLL_TODAY_SQL),
     "seed_settings": (writes.seed_settings, writes.SEED_SETTINGS_SQL),
