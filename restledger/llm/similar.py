@@ -34,7 +34,8 @@ from restledger.llm.words import Words, mix, slices
 SHINGLE = 5
 # Sizes from which a new band begins: below the first, each shingle is a partition.
 BANDS = np.array([0, *(32 * 3**i for i in range(20))], np.int64)
-SKETCH_BITS = 1024
+# Smallest sketch; larger sets have two to four bits per shingle.
+SKETCH_BITS = 256
 # A bitmap of document ids, of fixed size, that spares most texts a second shuffle.
 BITMAP = 1 << 24
 
@@ -78,9 +79,11 @@ class Shingles:
     def sketches(self) -> list[bytes]:
         """Bit i tells whether an odd number of shingles fall in slot i: two sets
         differ in at least as many shingles as their sketches differ in bits."""
-        slot = self.owner * SKETCH_BITS + (self.hashes >> np.uint64(54)).astype(np.int64)
-        odd = (np.bincount(slot, minlength=len(self.sizes) * SKETCH_BITS) & 1).astype(np.uint8)
-        return [row.tobytes() for row in np.packbits(odd.reshape(-1, SKETCH_BITS), axis=1)]
+        bits = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(2 * self.sizes, 1))).astype(np.int64))
+        begin = np.concatenate([[0], np.cumsum(bits)])
+        slot = begin[self.owner] + (self.hashes & (bits[self.owner] - 1).astype(np.uint64)).astype(np.int64)
+        odd = np.packbits((np.bincount(slot, minlength=begin[-1]) & 1).astype(np.uint8))
+        return [odd[a:b].tobytes() for a, b in zip(begin[:-1] // 8, begin[1:] // 8)]
 
     def signatures(self) -> tuple[np.ndarray, np.ndarray]:
         """Signatures to send, and the text each belongs to."""
@@ -178,19 +181,35 @@ def check_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.select("a", "b", "x", "y").mapInArrow(_checked, "a long, b long")
 
 
+def _by_width(sketches: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each width, the sketches of that width and, folded in half, of the next
+    one as rows of a table, and each sketch's row. Similar sets are no further apart."""
+    width = np.array([len(s) for s in sketches])
+    tables = {}
+    for w in np.unique(width).tolist():
+        row, same, double = np.zeros(len(width), np.int64), np.flatnonzero(width == w), np.flatnonzero(width == 2 * w)
+        table = np.frombuffer(b"".join(sketches[i] for i in same), np.uint64).reshape(-1, w // 8)
+        halves = np.frombuffer(b"".join(sketches[i] for i in double), np.uint64).reshape(-1, 2, w // 8)
+        row[same], row[double] = np.arange(len(same)), len(same) + np.arange(len(double))
+        tables[w] = np.concatenate([table, halves[:, 0] ^ halves[:, 1]]), row
+    return tables
+
+
 def _across(batches):
     """Pairs of one signature's classes in different components that their sketches
     do not rule out. Rows come sorted by signature and size."""
 
     def pairs(rows: pa.Table):
         doc, size, group, sig = (rows.column(c).to_numpy() for c in ("doc_id", "n_shingles", "component", "signature"))
-        bits = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(doc), -1)
+        sketches = rows.column("sketch").to_pylist()
+        bits = _by_width(sketches)
         stop = np.searchsorted(sig, sig, "right")
         for i in range(len(doc)):
             end = i + 1 + int(np.searchsorted(size[i + 1 : stop[i]], size[i] * 4 // 3, "right"))
             near = i + 1 + np.flatnonzero(group[i + 1 : end] != group[i])
             if len(near):
-                apart = np.bitwise_count(bits[near] ^ bits[i]).sum(1, dtype=np.int64)
+                table, place = bits[len(sketches[i])]
+                apart = np.bitwise_count(table[place[near]] ^ table[place[i]]).sum(1, dtype=np.int64)
                 near = near[7 * apart <= size[near] + size[i]]
                 if len(near):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[near], doc[i])), pa.array(np.maximum(doc[near], doc[i]))], ["a", "b"])
