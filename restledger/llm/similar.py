@@ -15,8 +15,8 @@ through partition-and-enumerate signatures:
 * A set near the top of its band also sends signatures for the next band.
 
 Equal sets are one class and are compared once. Classes that share a signature
-are first checked against one of them; only classes that then still lie in
-different components are compared with each other, after a bit sketch has ruled
+are first checked against one of them, then components against each other by one
+pair; only classes that still lie in different components are all compared, after a bit sketch has ruled
 out most pairs for certain. Every link is checked on the whole sets, and no
 group is cut short.
 """
@@ -36,6 +36,8 @@ SHINGLE = 5
 BANDS = np.array([0, *(32 * 3**i for i in range(20))], np.int64)
 # Smallest sketch; larger sets have two to four bits per shingle.
 SKETCH_BITS = 256
+# Rounds that join whole components by one pair each, before all pairs left are looked at.
+ROUNDS = 2
 # A bitmap of document ids, of fixed size, that spares most texts a second shuffle.
 BITMAP = 1 << 24
 
@@ -197,22 +199,33 @@ def _by_width(sketches: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray]]
 
 def _across(batches):
     """Pairs of one signature's classes in different components that their sketches
-    do not rule out. Rows come sorted by signature and size."""
+    do not rule out. Rows come sorted by lowest component, signature and size;
+    signatures of one family follow each other, so a pair is passed on once."""
+    seen: set[tuple[int, int]] = set()
+    family = None
 
     def pairs(rows: pa.Table):
-        doc, size, group, sig = (rows.column(c).to_numpy() for c in ("doc_id", "n_shingles", "component", "signature"))
+        nonlocal family
+        names = ("doc_id", "n_shingles", "component", "signature", "low")
+        doc, size, group, sig, low = (rows.column(c).to_numpy() for c in names)
+        last = np.append(np.flatnonzero((sig[1:] != sig[:-1]) | (low[1:] != low[:-1])) + 1, len(sig))
         sketches = rows.column("sketch").to_pylist()
         bits = _by_width(sketches)
-        stop = np.searchsorted(sig, sig, "right")
+        stop = last[np.searchsorted(last, np.arange(len(sig)), "right")]
         for i in range(len(doc)):
+            if low[i] != family:
+                family = low[i]
+                seen.clear()
             end = i + 1 + int(np.searchsorted(size[i + 1 : stop[i]], size[i] * 4 // 3, "right"))
             near = i + 1 + np.flatnonzero(group[i + 1 : end] != group[i])
             if len(near):
                 table, place = bits[len(sketches[i])]
                 apart = np.bitwise_count(table[place[near]] ^ table[place[i]]).sum(1, dtype=np.int64)
                 near = near[7 * apart <= size[near] + size[i]]
-                if len(near):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(doc[near], doc[i])), pa.array(np.maximum(doc[near], doc[i]))], ["a", "b"])
+                new = {(min(d, doc[i]), max(d, doc[i])) for d in doc[near]} - seen
+                if new:
+                    seen.update(new)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*new)], ["a", "b"])
 
     held = None
     for batch in batches:
@@ -220,7 +233,8 @@ def _across(batches):
         if not rows.num_rows:
             continue
         sig = rows.column("signature").to_numpy()
-        begin = int(np.searchsorted(sig, sig[-1]))  # the last signature may go on
+        others = np.flatnonzero(sig != sig[-1])
+        begin = int(others[-1]) + 1 if len(others) else 0  # the last signature may go on
         held = rows.slice(begin)
         if begin:
             yield from pairs(rows.slice(0, begin))
@@ -228,6 +242,18 @@ def _across(batches):
         yield from pairs(held)
 
 
+def _open(met: DataFrame, first: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes of signatures that still join several components: their own
+    component, the signature's lowest, and a document of that one (lead)."""
+    found = components(links).withColumnRenamed("id", "doc_id")
+    placed = first.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    same = Window.partitionBy("signature")
+    low, high = F.min(F.struct("component", "doc_id")).over(same), F.max("component").over(same)
+    rows = met.select("signature", "class").join(placed.select("class", "component", "doc_id"), "class").withColumns({"low": low, "high": high})
+    rows = rows.where("low.component < high").select("signature", "class", F.col("low.component").alias("low"), F.col("low.doc_id").alias("lead"))
+    return rows.join(placed, "class")
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Near-duplicate groups of ``docs`` (doc_id, text).
 
@@ -255,13 +281,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     stars = leads.join(name, "low").join(first.select("class", F.col("doc_id").alias("b")), "class").select("a", "b")
     links = saved(check_pairs(stars, docs), "links")
 
-    found = components(links)
-    placed = first.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    open_ones = met.select("signature", "class").join(placed.select("class", "component"), "class")
-    low, high = F.min("component").over(same), F.max("component").over(same)
-    open_ones = open_ones.withColumns({"low": low, "high": high}).where("low < high").select("signature", "class")
-    rows = open_ones.join(placed, "class").select("signature", "doc_id", "n_shingles", "component", "sketch")
-    rows = rows.repartition("signature").sortWithinPartitions("signature", "n_shingles", "doc_id")
+    for _ in range(ROUNDS):
+        open_ones = _open(met, first, links)
+        ends = F.struct(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
+        votes = open_ones.where("component <> low").groupBy("component", "lead", "doc_id").count()
+        best = votes.groupBy("component").agg(F.max_by(ends, F.struct("count", "lead", "doc_id")).alias("p"))
+        links = saved(links.union(check_pairs(best.select("p.*"), docs)), "links")
+    rows = _open(met, first, links).select("low", "signature", "doc_id", "n_shingles", "component", "sketch")
+    rows = rows.repartition("low").sortWithinPartitions("low", "signature", "n_shingles", "doc_id")
     links = links.union(check_pairs(rows.mapInArrow(_across, "a long, b long"), docs))
 
     found = components(links).withColumnRenamed("id", "head")
