@@ -30,7 +30,7 @@ _SPLIT = regex.compile(SPLIT)
 _GAP = regex.compile(r"(?<=\S) (?=\S)")
 _LOOSE = regex.compile(r"\s (?:\s|$)")
 # Finished words and prefixes kept per worker, and the longest of them.
-KEPT_WORDS, KEPT_STEPS, KEPT_CHARS = 300_000, 400_000, 48
+KEPT_WORDS, KEPT_STEPS, KEPT_CHARS = 600_000, 800_000, 48
 
 
 class PrefixCounter:
