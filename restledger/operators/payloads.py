@@ -61,11 +61,12 @@ MAX_SECONDS = 86_400
 
 REJECT_REASONS = ["unparsable", "empty", "not_numeric", "no_duration", "out_of_range", "zero"]
 
-# Text of a JSON value Python would treat as empty: {}, [], null, false, "", 0.
-_EMPTY_TEXT = r'^\s*(\{\s*\}|\[\s*\]|null|false|""|-?0(\.0*)?([eE][+-]?[0-9]+)?)\s*$'
+# JSON text without content: {}, [] or null.
+_EMPTY_TEXT = r"^\s*(\{\s*\}|\[\s*\]|null)\s*$"
 _ARRAY_TEXT = r"^\s*\["
 _OBJECT_TEXT = r"^\s*\{"
 _ISO_DATE_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ISO_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9:.]+$"
 
 
 def _seconds(v: Column) -> Column:
@@ -80,7 +81,11 @@ def _instant_seconds(v: Column) -> Column:
     x = V.as_double(v)
     text = V.as_string(v)
     number = F.when(kind.rlike(V.NUMBER_TYPES), F.when(x > MILLIS_ABOVE, x / 1000.0).otherwise(x))
-    iso = F.when((kind == "STRING") & text.rlike(_ISO_DATE_START), text.try_cast("timestamp"))
+    # Text without an offset is UTC, whatever the session's time zone.
+    in_utc = F.when(text.rlike(_ISO_LOCAL_TIME), F.concat(text, F.lit("Z"))).when(
+        F.length(text) == 10, F.concat(text, F.lit("T00:00:00Z"))
+    ).otherwise(text)
+    iso = F.when((kind == "STRING") & text.rlike(_ISO_DATE_START), in_utc.try_cast("timestamp"))
     return F.coalesce(number, F.unix_micros(iso) / 1e6)
 
 

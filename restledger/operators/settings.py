@@ -161,7 +161,9 @@ def latest_request(requests: DataFrame, accepted_only: bool) -> DataFrame:
 
 def target_text(hours: Column) -> Column:
     """Shortest decimal text of a double with at least one fractional digit: '8.0', '7.25'."""
-    return hours.cast("string")
+    text = hours.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def settings_rows(requests: DataFrame, updated_at: Column) -> DataFrame:

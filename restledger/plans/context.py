@@ -66,7 +66,7 @@ class WindowRead:
             nights = nights.where(F.col("night") >= F.lit(self.day - dt.timedelta(days=max(span, 0))))
         nights = nights.withColumnRenamed("target_ms", "stored_target_ms")
         n = F.lit(int(self.days)) if self.days is not None else F.col("window_days")
-        s = self.settings.withColumn("n", clamp_days(n).cast("int"))
+        s = self.settings.withColumn("n", n.cast("int"))
         return nights.join(s, "subject_id", "inner")
 
     def _selected(self) -> Column:
@@ -79,10 +79,10 @@ class WindowRead:
         return today & self._selected()
 
     def _in_anchored(self) -> Column:
-        return F.col("night") >= F.date_sub(F.lit(self.day), F.col("n") - 1)
+        return F.col("night") >= F.date_sub(F.lit(self.day), clamp_days(F.col("n")) - 1)
 
     def _in_unanchored(self) -> Column:
-        return (F.col("night") >= F.date_sub(F.lit(self.day), F.col("n"))) & (
+        return (F.col("night") >= F.date_sub(F.lit(self.day), clamp_days(F.col("n")))) & (
             F.col("night") <= F.lit(self.day - dt.timedelta(days=1))
         )
 
@@ -129,7 +129,7 @@ class WindowRead:
             exprs.append(col.alias(name))
         per = self._joined().groupBy("subject_id").agg(*exprs)
         s = self.settings.withColumn(
-            "n", clamp_days(F.lit(int(self.days)) if self.days is not None else F.col("window_days")).cast("int")
+            "n", (F.lit(int(self.days)) if self.days is not None else F.col("window_days")).cast("int")
         )
         j = s.join(per, "subject_id", "left")
         has_today = F.coalesce(F.col("_has_today"), F.lit(False))

@@ -9,6 +9,8 @@ partial aggregates, never by gathering a subject's rows in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,17 +22,17 @@ from restledger.plans.context import tables_of
 from restledger.plans.windows import RESOLVED_SETTINGS_CTE, frame_cte
 from restledger.runtime import new_run_folder
 from restledger.sources import landed
-from restledger.sources.tables import spread_small_input, table_path
+from restledger.sources.tables import table_path
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Every readable landed payload record of the table, repeats kept."""
-    return landed.read_payloads(spark, table_path(folder, "payloads"), fmt="parquet", report=False)
+    return landed.read_payloads(spark, table_path(folder, "payloads"), fmt="parquet")
 
 
 def _distinct_read(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_of(spark, folder)
-    return P.distinct_landings(P.read_payload_columns(spread_small_input(t.payloads)))
+    return P.distinct_landings(P.read_payload_columns(t.payloads))
 
 
 def direct_duration(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +69,7 @@ def span_duration(spark: SparkSession, folder: str) -> DataFrame:
 def normalized(spark: SparkSession, folder: str) -> DataFrame:
     t = tables_of(spark, folder)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    return P.normalize_payloads(spread_small_input(t.payloads), settings)
+    return P.normalize_payloads(t.payloads, settings)
 
 
 def normalize_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +93,9 @@ def payload_rejects(spark: SparkSession, folder: str, rejects_path: str | None =
     the payload_rejects table and returns this run's rejects."""
     path = rejects_path or f"{new_run_folder(spark, 'payload-rejects')}/payload_rejects"
     rejects = rejects_of(normalized(spark, folder))
-    append_rejects(rejects, path)
-    return spark.read.schema(schemas.PAYLOAD_REJECTS).parquet(path)
+    this_run = f"{path}/run_id={uuid.uuid4().hex}"
+    append_rejects(rejects, this_run)
+    return spark.read.schema(schemas.PAYLOAD_REJECTS).parquet(this_run)
 
 
 def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,10 @@ from restledger.plans.context import tables_of
 from restledger.plans.coverage import SYNC_DAYS, plan_backfill
 from restledger.plans.payloads import append_rejects, rejects_of
 from restledger.plans.writes import refresh_examples, upsert_batch
-from restledger.runtime import new_run_folder
+from restledger.runtime import new_run_folder, path_exists
 from restledger.sources import landed
 from restledger.sources.store import NightStore, VersionedTable
-from restledger.sources.tables import spread_small_input, table_path
+from restledger.sources.tables import table_path
 
 SYNC_REPORT = schemas.StructType(
     [
@@ -67,11 +67,13 @@ def sync_payloads(
     wanted = landed_rows.where(F.col("night") <= F.lit(day)).join(
         plan.select("subject_id", F.col("fetch_date").alias("night")), ["subject_id", "night"], "left_semi"
     )
-    norm = P.normalize_payloads(spread_small_input(wanted), settings)
-    append_rejects(rejects_of(norm), f"{root}/payload_rejects")
+    norm = P.normalize_payloads(wanted, settings)
+    quarantine = f"{root}/payload_rejects/run_id={stamp:%Y%m%dT%H%M%S}"
+    if not path_exists(spark, f"{quarantine}/_SUCCESS"):  # a rerun has nothing to add
+        append_rejects(rejects_of(norm), quarantine)
     best = _best_valid(norm)
 
-    store = NightStore(spark, root).create(t.nights)
+    store = NightStore(spark, root).open_or_create(t.nights)
     report_table = VersionedTable(spark, root, "sync_report", SYNC_REPORT)
     real_stats = best.groupBy("subject_id").agg(
         F.count(F.lit(1)).cast("int").alias("records_synced"), F.sum("debt_ms").alias("total_debt_ms")
@@ -133,7 +135,9 @@ def poll_today(
     day = to_date(as_of)
     today = t.payloads.where(F.col("night") == F.lit(day)).join(work, "subject_id", "left_semi")
     norm = P.normalize_payloads(today, settings)
-    append_rejects(rejects_of(norm), f"{root}/payload_rejects")
+    quarantine = f"{root}/payload_rejects/run_id={stamp:%Y%m%dT%H%M%S}"
+    if not path_exists(spark, f"{quarantine}/_SUCCESS"):  # a rerun has nothing to add
+        append_rejects(rejects_of(norm), quarantine)
     best = _best_valid(norm)
     found = work.join(best.select("subject_id", "sleep_ms", "debt_ms"), "subject_id", "left")
     result = found.select(
@@ -142,7 +146,7 @@ def poll_today(
     report = VersionedTable(spark, root, "poll_report", _POLL)
     report.write(result)
     result = report.read()
-    store = NightStore(spark, root).create(t.nights)
+    store = NightStore(spark, root).open_or_create(t.nights)
     upsert_batch(store, best)
     sync = VersionedTable(spark, root, "sync_state", schemas.SYNC_STATE)
     hit = result.where("found_today").select("subject_id", F.lit(stamp).cast("timestamp").alias("last_sync"))

@@ -31,12 +31,11 @@ from restledger.plans.context import tables_of
 from restledger.plans.windows import RESOLVED_SETTINGS_CTE
 from restledger.runtime import new_run_folder
 from restledger.sources.store import NightStore, VersionedTable, materialize
-from restledger.sources.tables import spread_small_input
 
 
 def _store(spark: SparkSession, folder: str, name: str, store_root: str | None) -> NightStore:
     root = store_root or new_run_folder(spark, name)
-    return NightStore(spark, root).create(tables_of(spark, folder).nights)
+    return NightStore(spark, root).open_or_create(tables_of(spark, folder).nights)
 
 
 def _default_run_at(as_of=DEFAULT_AS_OF) -> dt.datetime:
@@ -53,7 +52,7 @@ def upsert_nights(spark: SparkSession, folder: str, store_root: str | None = Non
     """Merge every valid landed payload into stored nights; the latest fetch wins."""
     t = tables_of(spark, folder)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    batch = P.valid_nights(P.normalize_payloads(spread_small_input(t.payloads), settings))
+    batch = P.valid_nights(P.normalize_payloads(t.payloads, settings))
     store = _store(spark, folder, "upsert-nights", store_root)
     upsert_batch(store, batch)
     return store.read()
@@ -95,7 +94,7 @@ def purge_nights(
     roster subjects) and report the rows that went per subject."""
     t = tables_of(spark, folder)
     root = store_root or new_run_folder(spark, "purge-nights")
-    store = NightStore(spark, root).create(t.nights)
+    store = NightStore(spark, root).open_or_create(t.nights)
     purged = (subjects if subjects is not None else t.subjects).select("subject_id").distinct()
     report = VersionedTable(spark, root, "purge_report", _PURGE_REPORT)
     report.write(N.purge_report(store.read(), purged, dataset))
@@ -122,9 +121,9 @@ def record_sync(spark: SparkSession, folder: str, store_root: str | None = None)
     """Advance each subject's last successful sync from valid landed payloads; writes sync_state."""
     t = tables_of(spark, folder)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    norm = P.normalize_payloads(spread_small_input(t.payloads), settings)
+    norm = P.normalize_payloads(t.payloads, settings)
     table = VersionedTable(spark, store_root or new_run_folder(spark, "record-sync"), "sync_state", schemas.SYNC_STATE)
-    table.write(advance_sync(t.sync_state, norm))
+    table.write(advance_sync(table.read_or(t.sync_state), norm))
     return table.read()
 
 
@@ -139,7 +138,7 @@ def upsert_settings(spark: SparkSession, folder: str, store_root: str | None = N
     table = VersionedTable(
         spark, store_root or new_run_folder(spark, "upsert-settings"), "settings_kv", schemas.SETTINGS_KV
     )
-    table.write(merged_settings(t.settings_kv, t.settings_requests))
+    table.write(merged_settings(table.read_or(t.settings_kv), t.settings_requests))
     return table.read()
 
 

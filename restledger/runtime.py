@@ -26,6 +26,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a writing job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/restledger/{name}-{uuid.uuid4().hex}"

@@ -55,7 +55,6 @@ def read_landed(spark: SparkSession, path: str, fmt: str = "json") -> LandedPayl
             spark.read.schema(landed_schema())
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT)
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
             .json(path)
         )
         return _split(raw, True)

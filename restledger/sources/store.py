@@ -5,7 +5,8 @@ a few dates of one dataset and prune the rest, and an ingest rewrites only
 the night partitions it touches (dynamic partition overwrite), so a late
 revision costs one partition, not the table. Spark commits a write only
 after every task has succeeded, so a lost executor means a retried task,
-never a half-written table; jobs are idempotent and can simply be rerun.
+but moving the new partitions into place is not one step: a job cut off there
+must be rerun. Jobs are idempotent and open the store that they find.
 
 The key/value tables (settings, sync state) are small per subject and are
 rewritten whole, as a new version folder per write.
@@ -13,6 +14,7 @@ rewritten whole, as a new version folder per write.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +55,7 @@ class NightStore:
         The folder must not exist yet; an existing store is never wiped."""
         (
             self._with_bucket(nights)
-            .repartition(*self.keys)
+            .hint("rebalance", *self.keys)
             .write.mode("errorifexists")
             .partitionBy(*self.keys)
             .parquet(self.path)
@@ -94,7 +96,7 @@ class NightStore:
         it; other partitions are untouched."""
         (
             self._with_bucket(rows)
-            .repartition(*self.keys)
+            .hint("rebalance", *self.keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.keys)
@@ -109,7 +111,7 @@ class NightStore:
         (
             self._with_bucket(rows.where(F.col("dataset") == dataset))
             .drop("dataset")
-            .repartition(*keys)
+            .hint("rebalance", *keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(*keys)
@@ -127,12 +129,24 @@ class VersionedTable:
         self.current: str | None = None
 
     def write(self, rows: DataFrame) -> str:
-        path = f"{self.base}/v-{uuid.uuid4().hex}"
+        path = f"{self.base}/v-{time.time_ns():020d}-{uuid.uuid4().hex}"
         rows.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(path)
         self.current = path
         return path
 
+    def _latest(self) -> str | None:
+        """The newest complete version that this or an earlier run wrote."""
+        base = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.base}/v-*/_SUCCESS")
+        found = base.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(base)
+        return max((f.getPath().getParent().toString() for f in found or []), default=None)
+
+    def read_or(self, first: DataFrame) -> DataFrame:
+        """The stored table, or ``first`` where none has been written yet."""
+        self.current = self.current or self._latest()
+        return self.read() if self.current else first
+
     def read(self) -> DataFrame:
+        self.current = self.current or self._latest()
         if self.current is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.current)

@@ -70,19 +70,3 @@ class Tables:
 
 def load_tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy parsing when the
-    scan yields fewer partitions than there are cores.
-
-    A large input already arrives in many splits and is left alone, so the
-    extra round-robin shuffle only ever moves an input smaller than
-    ``cores x spark.sql.files.maxPartitionBytes``.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

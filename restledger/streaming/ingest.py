@@ -27,8 +27,8 @@ from restledger.plans.context import tables_of
 from restledger.plans.dashboard import status_of
 from restledger.plans.payloads import rejects_of
 from restledger.plans.writes import upsert_batch
-from restledger.runtime import new_run_folder
-from restledger.sources.store import NightStore
+from restledger.runtime import new_run_folder, path_exists
+from restledger.sources.store import NightStore, VersionedTable
 
 # Buckets of the status table; a batch rewrites only the buckets of the
 # subjects it touched.
@@ -111,6 +111,12 @@ def sync_state_after(spark: SparkSession, sync_state: DataFrame, root: str) -> D
     return both.groupBy("subject_id").agg(F.max("last_sync").alias("last_sync"))
 
 
+def landed_table(folder: str) -> str:
+    """The payload table as a streamed path: a pattern, which covers both a single
+    file and a folder of part files."""
+    return f"{folder.rstrip('/')}/payloads.parque[t]"
+
+
 def stream_ingest(
     spark: SparkSession,
     folder: str,
@@ -128,9 +134,11 @@ def stream_ingest(
     root = store_root or new_run_folder(spark, "stream-ingest")
     store = NightStore(spark, root).open_or_create(t.nights)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    glob = None if landing else "payloads.parquet"
-    stream = payload_stream(spark, landing or folder, fmt, glob, max_files_per_trigger)
+    stream = payload_stream(spark, landing or landed_table(folder), fmt, None, max_files_per_trigger)
     run_ingest(spark, stream, store, settings, root)
+    if path_exists(spark, f"{root}/sync_log"):
+        state = VersionedTable(spark, root, "sync_state", schemas.SYNC_STATE)
+        state.write(sync_state_after(spark, t.sync_state, root))
     return store.read()
 
 
@@ -164,8 +172,7 @@ def stream_first_arrival(
 ) -> DataFrame:
     """Signal once per subject and day that the day's own night arrived."""
     root = store_root or new_run_folder(spark, "first-arrival")
-    glob = None if landing else "payloads.parquet"
-    stream = payload_stream(spark, landing or folder, fmt, glob, max_files_per_trigger)
+    stream = payload_stream(spark, landing or landed_table(folder), fmt, None, max_files_per_trigger)
     out = f"{root}/first_arrivals"
     query = (
         first_arrivals(stream)
@@ -239,8 +246,11 @@ def stream_status(
     store = NightStore(spark, root).open_or_create(t.nights)
     settings = resolve_settings(t.subjects, t.settings_kv)
     table = StatusTable(spark, root)
-    if not table.exists():
-        table.write_all(status_of(t.replace(nights=store.read()), as_of))
+    current = status_of(t.replace(nights=store.read()), as_of)
+    if table.exists():
+        table.refresh(current)  # as_of may have moved on since the last run
+    else:
+        table.write_all(current)
 
     def refresh(touched: DataFrame, batch_id: int) -> None:
         narrowed = t.replace(
@@ -249,7 +259,6 @@ def stream_status(
         )
         table.refresh(status_of(narrowed, as_of))
 
-    glob = None if landing else "payloads.parquet"
-    stream = payload_stream(spark, landing or folder, fmt, glob, max_files_per_trigger)
+    stream = payload_stream(spark, landing or landed_table(folder), fmt, None, max_files_per_trigger)
     run_ingest(spark, stream, store, settings, root, after=refresh)
     return table.read()
