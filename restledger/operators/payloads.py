@@ -66,6 +66,8 @@ _EMPTY_TEXT = r"^\s*(\{\s*\}|\[\s*\]|null)\s*$"
 _ARRAY_TEXT = r"^\s*\["
 _OBJECT_TEXT = r"^\s*\{"
 _ISO_DATE_START = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_DATE_ALONE = r"^([0-9-]{10})$"
+_NO_OFFSET = r"^([0-9-]{10}[T ][0-9:.]+)$"
 
 
 def _seconds(v: Column) -> Column:
@@ -80,7 +82,9 @@ def _instant_seconds(v: Column) -> Column:
     x = V.as_double(v)
     text = V.as_string(v)
     number = F.when(kind.rlike(V.NUMBER_TYPES), F.when(x > MILLIS_ABOVE, x / 1000.0).otherwise(x))
-    iso = F.when((kind == "STRING") & text.rlike(_ISO_DATE_START), text.try_cast("timestamp"))
+    # Text without an offset is UTC, whatever the session's time zone.
+    in_utc = F.regexp_replace(F.regexp_replace(text, _DATE_ALONE, "$1T00:00:00"), _NO_OFFSET, "$1Z")
+    iso = F.when((kind == "STRING") & text.rlike(_ISO_DATE_START), in_utc.try_cast("timestamp"))
     return F.coalesce(number, F.unix_micros(iso) / 1e6)
 
 

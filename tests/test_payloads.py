@@ -246,3 +246,18 @@ def test_reject_daily_summary_counts_the_quarantine(spark, sf001):
         w[0] += 1
         w[1].add(r.subject_id)
     assert got == {k: (v[0], len(v[1])) for k, v in want.items()}
+
+
+def test_instants_without_an_offset_are_utc_in_any_session(spark):
+    cases = [  # made up for the test
+        ('{"startTime":"2024-01-01T23:00:00","endTime":"2024-01-02T07:00:00Z"}', 8),
+        ('{"startTime":"2024-01-02","endTime":"2024-01-02 06:30:00.5"}', 6.5),
+        ('{"startTime":"2024-01-01T23:00:00+01:00","endTime":1704175200}', 8),
+    ]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = P.classify(P.read_payload_columns(_frame(spark, cases)).persist()).select("seq", "secs").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {r.seq: round(r.secs / 3600, 3) for r in rows} == {i: hours for i, (_, hours) in enumerate(cases)}

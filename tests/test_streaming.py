@@ -46,7 +46,7 @@ def test_first_arrival_once_per_pair(spark, data_root, scratch):
     got = {(r.subject_id, r.night): r.first_seen for r in out.collect()}
     assert len(got) == out.count()
     payloads = spark.read.parquet(f"{src}/payloads.parquet")
-    read = P.classify(P.read_payload_columns(payloads))
+    read = P.classify(P.read_payload_columns(payloads)).persist()  # read once, then filtered
     own = read.where(F.col("reject_reason").isNull() & (F.col("night") == F.to_date("fetched_at")))
     expected = {}
     for r in own.select("subject_id", "night", "fetched_at").collect():
