@@ -242,11 +242,10 @@ def _across(batches):
         yield from pairs(held)
 
 
-def _open(met: DataFrame, first: DataFrame, links: DataFrame) -> DataFrame:
+def _open(met: DataFrame, first: DataFrame, found: DataFrame) -> DataFrame:
     """Classes of signatures that still join several components: their own
     component, the signature's lowest, and a document of that one (lead)."""
-    found = components(links).withColumnRenamed("id", "doc_id")
-    placed = first.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = first.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     same = Window.partitionBy("signature")
     low, high = F.min(F.struct("component", "doc_id")).over(same), F.max("component").over(same)
     rows = met.select("signature", "class").join(placed.select("class", "component", "doc_id"), "class").withColumns({"low": low, "high": high})
@@ -279,19 +278,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     name = first.select(F.col("class").alias("low"), F.col("doc_id").alias("a"))
     leads = met.where("class <> low").groupBy("class", "low").count().groupBy("class").agg(F.max_by("low", F.struct("count", "low")).alias("low"))
     stars = leads.join(name, "low").join(first.select("class", F.col("doc_id").alias("b")), "class").select("a", "b")
-    links = saved(check_pairs(stars, docs), "links")
+    found = components(check_pairs(stars, docs))
 
     for _ in range(ROUNDS):
-        open_ones = _open(met, first, links)
+        open_ones = _open(met, first, found)
         ends = F.struct(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
         votes = open_ones.where("component <> low").groupBy("component", "lead", "doc_id").count()
         best = votes.groupBy("component").agg(F.max_by(ends, F.struct("count", "lead", "doc_id")).alias("p"))
-        links = saved(links.union(check_pairs(best.select("p.*"), docs)), "links")
-    rows = _open(met, first, links).select("low", "signature", "doc_id", "n_shingles", "component", "sketch")
+        found = components(found.toDF("a", "b").union(check_pairs(best.select("p.*"), docs)))
+    rows = _open(met, first, found).select("low", "signature", "doc_id", "n_shingles", "component", "sketch")
     rows = rows.repartition("low").sortWithinPartitions("low", "signature", "n_shingles", "doc_id")
-    links = links.union(check_pairs(rows.mapInArrow(_across, "a long, b long"), docs))
+    found = components(found.toDF("a", "b").union(check_pairs(rows.mapInArrow(_across, "a long, b long"), docs))).withColumnRenamed("id", "head")
 
-    found = components(links).withColumnRenamed("id", "head")
     heads = first.select("class", F.col("doc_id").alias("head")).join(found, "head", "left").select("class", F.coalesce("component", "head").alias("component_id"))
     out = members.drop("sketch").withColumn("class", F.when(F.col("n_shingles") > 0, F.col("class"))).join(heads, "class", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from restledger.llm import chat, mixing, packing, passages, personal_data, quality, similar, token_counts, token_store, tokens, vector_search
+from restledger.llm.tables import components
 
 DOCUMENT = "doc_id long, text string, lang string, source string, sketch string"
 
@@ -130,6 +131,14 @@ def test_similar_groups(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_components_of_chains_rings_and_stars(spark):
+    chain = [(i, i + 1) for i in range(100, 140)]
+    ring = [(9, 5), (5, 7), (7, 9), (7, 9), (9, 9)]
+    star = [(50, i) for i in (41, 60, 61)]
+    got = {r.id: r.component for r in components(spark.createDataFrame(chain + ring + star, "a long, b long")).collect()}
+    assert got == {**{i: 100 for i in range(101, 141)}, 7: 5, 9: 5, 50: 41, 60: 41, 61: 41}
+
+
 def test_personal_data():
     # Made-up addresses and numbers.
     text = "é a@b.c_d@e.fr 1.2.3.4.5 999.1.1.1 and 4111 1111 1111 1111, +1 (555) 010-9999"
