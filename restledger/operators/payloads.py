@@ -129,7 +129,11 @@ def read_payload_columns(payloads: DataFrame) -> DataFrame:
     The work is staged: the JSON is parsed once, every key the precedence
     needs is extracted once into its own column, and the decisions refer to
     those columns, which keeps the generated code small.
+
+    A key repeated in one object counts with its last value, as JSON readers
+    commonly have it; that is a setting of the session, which is set here.
     """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("payload")
     df = payloads.withColumn("_v0", F.try_parse_json(text))
     v0 = F.col("_v0")

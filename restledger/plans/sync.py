@@ -3,6 +3,8 @@ rejects are quarantined, demo rows are refreshed and sync state advances."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from restledger.plans.payloads import append_rejects, rejects_of
 from restledger.plans.writes import refresh_examples, upsert_batch
 from restledger.runtime import new_run_folder, path_exists
 from restledger.sources import landed
-from restledger.sources.store import NightStore, VersionedTable
+from restledger.sources.store import NightStore, VersionedTable, materialize
 from restledger.sources.tables import table_path
 
 SYNC_REPORT = schemas.StructType(
@@ -64,10 +66,11 @@ def sync_payloads(
 
     day = to_date(as_of)
     landed_rows = landed.read_payloads(spark, table_path(folder, "payloads"), fmt="parquet", report=False)
-    wanted = landed_rows.where(F.col("night") <= F.lit(day)).join(
+    planned = F.col("night").between(F.lit(day - dt.timedelta(days=max(int(days), 0))), F.lit(day))
+    wanted = landed_rows.where(planned).join(
         plan.select("subject_id", F.col("fetch_date").alias("night")), ["subject_id", "night"], "left_semi"
     )
-    norm = P.normalize_payloads(wanted, settings)
+    norm = materialize(P.normalize_payloads(wanted, settings))  # parsed once, used four times
     quarantine = f"{root}/payload_rejects/run_id={stamp:%Y%m%dT%H%M%S}"
     if not path_exists(spark, f"{quarantine}/_SUCCESS"):  # a rerun has nothing to add
         append_rejects(rejects_of(norm), quarantine)

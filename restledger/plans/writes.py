@@ -52,7 +52,7 @@ def upsert_nights(spark: SparkSession, folder: str, store_root: str | None = Non
     """Merge every valid landed payload into stored nights; the latest fetch wins."""
     t = tables_of(spark, folder)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    batch = P.valid_nights(P.normalize_payloads(t.payloads, settings))
+    batch = materialize(P.valid_nights(P.normalize_payloads(t.payloads, settings)))  # parsed once, used twice
     store = _store(spark, folder, "upsert-nights", store_root)
     upsert_batch(store, batch)
     return store.read()

@@ -21,19 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restledger import schemas
+from restledger.runtime import path_exists
 
 PARTITIONS = ["dataset", "night"]
 
 
 # Session setting: subject buckets inside each night partition. At cluster
 # scale a value such as 64 lets a restatement or a demo refresh rewrite only
-# the buckets of the subjects it touches instead of whole nights.
+# the buckets of the subjects it touches instead of whole nights. It holds for
+# new stores; an existing one keeps the layout that its folder names tell.
 BUCKETS_CONF = "spark.restledger.nightStore.subjectBuckets"
 
 
 class NightStore:
     """Stored nights under ``<root>/nights``, partitioned by dataset and
-    night, and by subject bucket when ``subject_buckets`` > 1."""
+    night, and by subject bucket when ``subject_buckets`` > 1. An existing
+    store keeps the number of buckets it was made with."""
 
     def __init__(self, spark: SparkSession, root: str, subject_buckets: int | None = None):
         self.spark = spark
@@ -41,13 +44,22 @@ class NightStore:
         self.path = f"{self.root}/nights"
         if subject_buckets is None:
             subject_buckets = int(spark.conf.get(BUCKETS_CONF, "1"))
-        self.buckets = max(1, int(subject_buckets))
-        self.keys = PARTITIONS + (["subject_bucket"] if self.buckets > 1 else [])
+        self.buckets = self._stored_buckets() or max(1, int(subject_buckets))
+        self.bucket = f"subject_bucket_of_{self.buckets}"
+        self.keys = PARTITIONS + ([self.bucket] if self.buckets > 1 else [])
+
+    def _stored_buckets(self) -> int | None:
+        """The number of buckets of an existing store, from its folder names."""
+        if not self.exists():
+            return None
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/dataset=*/night=*/subject_bucket_of_*")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return int(found[0].getPath().getName().split("=")[0].rsplit("_", 1)[1]) if found else 1
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*schemas.NIGHT_COLUMNS)
         if self.buckets > 1:
-            rows = rows.withColumn("subject_bucket", F.pmod(F.xxhash64("subject_id"), F.lit(self.buckets)).cast("int"))
+            rows = rows.withColumn(self.bucket, F.pmod(F.xxhash64("subject_id"), F.lit(self.buckets)).cast("int"))
         return rows
 
     def create(self, nights: DataFrame) -> "NightStore":
@@ -64,10 +76,7 @@ class NightStore:
 
     def exists(self) -> bool:
         """Whether the store has been created (holds a committed write)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_SUCCESS")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
     def open_or_create(self, nights: DataFrame) -> "NightStore":
         """Reuse a created store (a restarted stream), else create it from ``nights``."""
@@ -76,7 +85,7 @@ class NightStore:
     def _raw(self) -> DataFrame:
         schema = schemas.NIGHTS
         if self.buckets > 1:
-            schema = schemas.StructType(list(schema.fields) + [schemas.StructField("subject_bucket", schemas.IntegerType())])
+            schema = schemas.StructType(list(schema.fields) + [schemas.StructField(self.bucket, schemas.IntegerType())])
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
 
     def read(self) -> DataFrame:

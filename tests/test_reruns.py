@@ -4,10 +4,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from restledger import schemas
 from restledger.operators import payloads as P
 from restledger.operators.settings import target_text
 from restledger.plans import sync, windows, writes
 from restledger.sources.landed import read_landed
+from restledger.sources.store import NightStore
 from restledger.streaming import ingest
 from tests.conftest import day, night_row, settings_rows, write_tables
 
@@ -73,6 +75,23 @@ def test_targets_are_written_in_plain_decimals(spark):
     assert [r[0] for r in rows.select(target_text(F.col("h"))).collect()] == ["0.0005", "12345678.0", "8.0", "7.25"]
 
 
+def test_a_store_keeps_the_bucket_layout_it_was_made_with(spark, folder, scratch):
+    nights = spark.read.schema(schemas.NIGHTS).parquet(f"{folder}/nights.parquet")
+    for made, asked in ((1, 4), (4, 1), (4, 8)):
+        root = f"{scratch}/{made}-{asked}"
+        NightStore(spark, root, made).create(nights)
+        store = NightStore(spark, root, asked)
+        store.replace_partitions(nights)
+        assert store.buckets == made
+        assert _rows(store.read()) == _rows(nights)
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    text = '{"sleepTimeSeconds":3600,"sleepTimeSeconds":7200}'  # made up for the test
+    rows = [(1, dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 8), 1, text)]
+    assert P.classify(P.read_payload_columns(spark.createDataFrame(rows, schemas.PAYLOADS))).first().secs == 7200
+
+
 def test_only_null_and_empty_containers_are_empty(spark):
     texts = ["null", "{}", "[]", "false", "0", '""']
     rows = spark.createDataFrame([(1, day(1), dt.datetime(2024, 1, 1), i, t) for i, t in enumerate(texts)], "subject_id long, night date, fetched_at timestamp, seq long, payload string")

@@ -175,4 +175,4 @@ def test_subject_buckets_give_the_same_tables(spark, scratch):
         writes.restate_store(store, changes)
         results.append(sorted(map(tuple, store.read().collect())))
     assert results[0] == results[1]
-    assert "subject_bucket=" in str(__import__("os").listdir(f"{scratch}/b4/nights/dataset=real/night=2024-01-05"))
+    assert "subject_bucket_of_4=" in str(__import__("os").listdir(f"{scratch}/b4/nights/dataset=real/night=2024-01-05"))
