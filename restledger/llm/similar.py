@@ -14,15 +14,18 @@ through partition-and-enumerate signatures:
   fullest partitions first, which are the least likely to match by accident.
 * A set near the top of its band also sends signatures for the next band.
 
-Equal sets are one class and are compared once. Classes that share a signature
-are first checked against one of them, then components against each other by one
-pair; only classes that still lie in different components are all compared, after a bit sketch has ruled
-out most pairs for certain. Every link is checked on the whole sets, and no
-group is cut short.
+Equal sets are one class and are compared once. Of the classes that share a
+signature with it, each class is first checked against the closest that leads
+one, judged by bit sketches that also rule out most pairs for certain, then against the
+closest one outside its component; only classes that still lie in different
+components are all compared. Every link is checked on the whole sets, and no group
+is cut short.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,8 +39,6 @@ SHINGLE = 5
 BANDS = np.array([0, *(32 * 3**i for i in range(20))], np.int64)
 # Smallest sketch; larger sets have two to four bits per shingle.
 SKETCH_BITS = 256
-# Rounds that join whole components by one pair each, before all pairs left are looked at.
-ROUNDS = 2
 # A bitmap of document ids, of fixed size, that spares most texts a second shuffle.
 BITMAP = 1 << 24
 
@@ -197,9 +198,9 @@ def _by_width(sketches: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray]]
     return tables
 
 
-def _across(batches):
+def _across(batches, closest: bool):
     """Pairs of one signature's classes in different components that their sketches
-    do not rule out. Rows come sorted by lowest component, signature and size;
+    do not rule out; with ``closest``, only the closest of each class. Rows come sorted by lowest component, signature and size;
     signatures of one family follow each other, so a pair is passed on once."""
     seen: set[tuple[int, int]] = set()
     family = None
@@ -221,7 +222,10 @@ def _across(batches):
             if len(near):
                 table, place = bits[len(sketches[i])]
                 apart = np.bitwise_count(table[place[near]] ^ table[place[i]]).sum(1, dtype=np.int64)
-                near = near[7 * apart <= size[near] + size[i]]
+                similar = 7 * apart <= size[near] + size[i]
+                near, apart = near[similar], apart[similar]
+                if closest and len(near):
+                    near = near[[apart.argmin()]]
                 new = {(min(d, doc[i]), max(d, doc[i])) for d in doc[near]} - seen
                 if new:
                     seen.update(new)
@@ -242,15 +246,44 @@ def _across(batches):
         yield from pairs(held)
 
 
+def _apart(batches):
+    """Pairs (a, b; document ids) that their sketches do not rule out, and how far
+    apart the sketches are. The wider sketch is folded to the width of the other."""
+    for batch in batches:
+        x, y = (batch.column(c) for c in "xy")
+        left, right = (side.field("sketch").to_pylist() for side in (x, y))
+        widths = np.array([(len(p), len(q)) for p, q in zip(left, right)]).reshape(-1, 2)
+        apart = np.zeros(len(left), np.int64)
+        for pair in np.unique(widths, axis=0):
+            at, words = np.flatnonzero((widths == pair).all(1)), pair.min() // 8
+            folded = (
+                np.bitwise_xor.reduce(np.frombuffer(b"".join(side[i] for i in at), np.uint64).reshape(len(at), -1, words), 1)
+                for side in (left, right)
+            )
+            apart[at] = np.bitwise_count(np.bitwise_xor(*folded)).sum(1, dtype=np.int64)
+        sizes = [side.field("n_shingles").to_numpy() for side in (x, y)]
+        near = (7 * apart <= sizes[0] + sizes[1]) & (3 * np.maximum(*sizes) <= 4 * np.minimum(*sizes))
+        out = [batch.column("key"), x.field("doc_id"), y.field("doc_id"), pa.array(apart)]
+        yield pa.RecordBatch.from_arrays(out, ["key", "a", "b", "apart"]).filter(pa.array(near))
+
+
+def _closest(pairs: DataFrame, first: DataFrame) -> DataFrame:
+    """For every key in ``pairs`` (key, low, class), its pair of closest sketches,
+    as document ids (a, b); none where no pair can be similar."""
+    side = F.struct("doc_id", "n_shingles", "sketch")
+    both = pairs.distinct().join(first.select(F.col("class").alias("low"), side.alias("x")), "low").join(first.select("class", side.alias("y")), "class")
+    near = both.select("key", "x", "y").mapInArrow(_apart, "key long, a long, b long, apart long")
+    return near.groupBy("key").agg(F.min_by(F.struct("a", "b"), F.struct("apart", "a", "b")).alias("p")).select("p.*")
+
+
 def _open(met: DataFrame, first: DataFrame, found: DataFrame) -> DataFrame:
-    """Classes of signatures that still join several components: their own
-    component, the signature's lowest, and a document of that one (lead)."""
+    """Classes of signatures that still join several components, with their own
+    component and the signature's lowest (low)."""
     placed = first.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     same = Window.partitionBy("signature")
-    low, high = F.min(F.struct("component", "doc_id")).over(same), F.max("component").over(same)
+    low, high = F.min("component").over(same), F.max("component").over(same)
     rows = met.select("signature", "class").join(placed.select("class", "component", "doc_id"), "class").withColumns({"low": low, "high": high})
-    rows = rows.where("low.component < high").select("signature", "class", F.col("low.component").alias("low"), F.col("low.doc_id").alias("lead"))
-    return rows.join(placed, "class")
+    return rows.where("low < high").select("signature", "class", "low").join(placed, "class")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -275,22 +308,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     met = sent.withColumns({"low": F.min("class").over(same), "high": F.max("class").over(same)}).where("low < high").select("signature", "class", "low")
     met = saved(met.distinct(), "signatures")
 
-    name = first.select(F.col("class").alias("low"), F.col("doc_id").alias("a"))
-    leads = met.where("class <> low").groupBy("class", "low").count().groupBy("class").agg(F.max_by("low", F.struct("count", "low")).alias("low"))
-    stars = leads.join(name, "low").join(first.select("class", F.col("doc_id").alias("b")), "class").select("a", "b")
-    found = components(check_pairs(stars, docs))
-
-    for _ in range(ROUNDS):
-        open_ones = _open(met, first, found)
-        ends = F.struct(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
-        votes = open_ones.where("component <> low").groupBy("component", "lead", "doc_id").count()
-        best = votes.groupBy("component").agg(F.max_by(ends, F.struct("count", "lead", "doc_id")).alias("p"))
-        found = components(found.toDF("a", "b").union(check_pairs(best.select("p.*"), docs)))
-    rows = _open(met, first, found).select("low", "signature", "doc_id", "n_shingles", "component", "sketch")
-    rows = rows.repartition("low").sortWithinPartitions("low", "signature", "n_shingles", "doc_id")
-    found = components(found.toDF("a", "b").union(check_pairs(rows.mapInArrow(_across, "a long, b long"), docs))).withColumnRenamed("id", "head")
-
-    heads = first.select("class", F.col("doc_id").alias("head")).join(found, "head", "left").select("class", F.coalesce("component", "head").alias("component_id"))
+    stars = met.where("class <> low").select(F.col("class").alias("key"), "low", "class")
+    found = components(check_pairs(_closest(stars, first), docs))
+    for closest in (True, False):
+        rows = _open(met, first, found).select("low", "signature", "doc_id", "n_shingles", "component", "sketch")
+        rows = rows.repartition("low").sortWithinPartitions("low", "signature", "n_shingles", "doc_id")
+        pairs = rows.mapInArrow(partial(_across, closest=closest), "a long, b long")
+        found = components(found.toDF("a", "b").union(check_pairs(pairs, docs)))
+
+    heads = first.select("class", F.col("doc_id").alias("head")).join(found.withColumnRenamed("id", "head"), "head", "left").select("class", F.coalesce("component", "head").alias("component_id"))
     out = members.drop("sketch").withColumn("class", F.when(F.col("n_shingles") > 0, F.col("class"))).join(heads, "class", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"))
