@@ -200,8 +200,9 @@ def _by_width(sketches: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray]]
 
 def _across(batches, closest: bool):
     """Pairs of one signature's classes in different components that their sketches
-    do not rule out; with ``closest``, only the closest of each class. Rows come sorted by lowest component, signature and size;
-    signatures of one family follow each other, so a pair is passed on once."""
+    do not rule out; with ``closest``, only the closest of each class. Rows come sorted
+    by lowest component, signature and size, so a task passes each pair of one family
+    on once."""
     seen: set[tuple[int, int]] = set()
     family = None
 
@@ -312,7 +313,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     found = components(check_pairs(_closest(stars, first), docs))
     for closest in (True, False):
         rows = _open(met, first, found).select("low", "signature", "doc_id", "n_shingles", "component", "sketch")
-        rows = rows.repartition("low").sortWithinPartitions("low", "signature", "n_shingles", "doc_id")
+        rows = rows.repartition("low", "signature").sortWithinPartitions("low", "signature", "n_shingles", "doc_id")
         pairs = rows.mapInArrow(partial(_across, closest=closest), "a long, b long")
         found = components(found.toDF("a", "b").union(check_pairs(pairs, docs)))
 
