@@ -131,6 +131,24 @@ def test_similar_groups(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_sketches_of_different_widths_keep_similar_pairs():
+    words = [f"w{i}" for i in range(140)]
+    texts = [" ".join(words), " ".join(words[:125]), " ".join(f"v{i}" for i in range(130))]
+    s = similar.Shingles(pa.array(texts))
+    sketches = s.sketches()
+    assert len(sketches[0]) == 2 * len(sketches[1])
+    side = [{"doc_id": i, "n_shingles": int(n), "sketch": k} for i, (n, k) in enumerate(zip(s.sizes, sketches))]
+    pairs = [(0, 1), (1, 0), (0, 2), (1, 2), (1, 1)]
+    kind = pa.struct([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("sketch", pa.binary())])
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(range(len(pairs))), *(pa.array([side[p[k]] for p in pairs], kind) for k in (0, 1))], ["key", "x", "y"]
+    )
+    got = next(similar._apart([batch])).to_pylist()
+    assert [(r["a"], r["b"]) for r in got] == [(0, 1), (1, 0), (1, 1)]
+    assert got[0]["apart"] == got[1]["apart"] <= s.sizes[0] - s.sizes[1] and got[2]["apart"] == 0
+    assert next(similar._apart([batch.slice(0, 0)])).num_rows == 0
+
+
 def test_components_of_chains_rings_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     ring = [(9, 5), (5, 7), (7, 9), (7, 9), (9, 9)]
