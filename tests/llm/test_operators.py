@@ -185,6 +185,19 @@ def test_quality(spark, docs, texts):
         assert row.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
+def test_quality_rejects_a_text_for_one_bad_passage(spark):
+    # Made-up prose; in the last texts one passage holds words that trusted texts lack.
+    rng = random.Random(8)
+    prose = lambda n: [rng.choice(["ta", "ri", "no", "sel"]) + rng.choice(["mo", "ku", "pe", "vi"]) + rng.choice("abcdefgh") for _ in range(n)]
+    rows = [(i, prose(150)) for i in range(140)]
+    for i, words in rows[120:]:
+        words[70:78] = [f"foul{k}" for k in range(8)]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.judge_quality(table, labels).where("kept").collect()}
+    assert kept == set(range(120))
+
+
 def test_mixing_shares_shortages_among_siblings_first(spark):
     rows = [("a", "x", "1", 100, 3.0), ("a", "x", "2", 1000, 1.0), ("b", "y", "3", 10_000, 4.0)]
     leaves = spark.createDataFrame(rows, "domain string, lang string, source string, tokens long, weight double")
