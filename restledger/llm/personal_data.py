@@ -77,6 +77,15 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def turned_down(piece: str) -> bool:
+    """Whether a rule has judged ``piece`` and found it no personal data. Bare numbers
+    of eight digits or fewer are turned down too: dates and spans of years look so."""
+    if _CARD.fullmatch(piece):
+        n = sum(c.isdigit() for c in piece)
+        return n <= 8 or 14 <= n <= 19
+    return bool(_IP.fullmatch(piece) or _PHONE.fullmatch(piece))
+
+
 # Character classes counted per word, 10 bits each in one integer.
 _CLASS = np.zeros(256, np.int64)
 for _i, _chars in enumerate(["0123456789", ".", "@", "+", "()-", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]):
@@ -203,18 +212,33 @@ def word_labels(words: Words, spans: list[tuple[int, int, int]]) -> np.ndarray:
     return labels
 
 
+def local_numbers(text: str, start: int, end: int) -> Iterator[tuple[str, list[tuple[int, int, int]]]]:
+    """The words around an international phone number with the number written without
+    its country code, in three ways, and the spans in them."""
+    area, *rest = re.findall("[0-9]+", text[start:end])[1:] or [""]
+    if rest:
+        before, after = text[max(start - 60, 0) : start], text[end : end + 60]
+        for number in ("-".join([area, *rest]), " ".join([area, *rest]), f"{area} {''.join(rest)}"):
+            a, b = len(before), len(before) + len(number)
+            line = before + number + after
+            yield line, sorted([*(s for s in rule_spans(line) if s[2] <= a or s[0] >= b), (a, 3, b)])
+
+
 def labelled_lines(docs: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     """Training lines: stretches of words around what the rules find, in at most
-    ``TRAINING_DOCS`` documents drawn by a hash of their id and text."""
+    ``TRAINING_DOCS`` documents drawn by a hash of their id and text. Phone numbers
+    come once more without their country code."""
     drawn = docs.where(F.col("text").rlike("[0-9@]")).select(F.substring("text", 1, 100_000).alias("text"), F.xxhash64("doc_id", "text").alias("h"))
     lines: list[tuple[np.ndarray, np.ndarray]] = []
     for row in drawn.orderBy("h").limit(TRAINING_DOCS).collect():
-        words = Words(pa.array([row["text"]]))
-        spans = [(len(row["text"][:a].encode()), k, len(row["text"][:b].encode())) for a, k, b in rule_spans(row["text"])]
-        shapes, labels = word_shapes(words), word_labels(words, spans)
-        for a in range(0, len(shapes), 24):
-            if (shapes[a : a + 24] > 1).any() or a == 0:
-                lines.append((shapes[a : a + 24], labels[a : a + 24]))
+        found = rule_spans(row["text"])
+        local = [x for a, k, b in found if k == 3 for x in local_numbers(row["text"], a, b)]
+        for text, spans in [(row["text"], found), *local]:
+            words = Words(pa.array([text]))
+            shapes, labels = word_shapes(words), word_labels(words, [(len(text[:a].encode()), k, len(text[:b].encode())) for a, k, b in spans])
+            for a in range(0, len(shapes), 24):
+                if (shapes[a : a + 24] > 1).any() or a == 0:
+                    lines.append((shapes[a : a + 24], labels[a : a + 24]))
     return lines[:TRAINING_LINES]
 
 
@@ -245,8 +269,7 @@ def spans_of(texts: pa.Array, field: Field) -> Iterator[tuple[str, list, list]]:
                 piece = data[a:b].decode()
                 start += len(piece) - len(piece.lstrip(".,;:!?\"'<[{"))
                 end = start + len(piece.strip(".,;:!?\"'<>[]{}"))
-                judged = any(rule.fullmatch(text, start, end) for rule in (_IP, _CARD, _PHONE))
-                if start < end and not judged and not any(s < end and start < e for s, _, e in rules):
+                if start < end and not turned_down(text[start:end]) and not any(s < end and start < e for s, _, e in rules):
                     every.append((start, int(labels[run[0]]) - 1, end))
         yield text, rules, sorted(every)
 

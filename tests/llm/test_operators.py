@@ -171,6 +171,12 @@ def test_field_learns_and_decodes(spark):
     field = personal_data.train(personal_data.labelled_lines(docs))
     (_, rules, every), (_, _, none) = personal_data.spans_of(pa.array(["now (555) 010-9999 is free", "no number here at all"]), field)
     assert rules == [] and len(every) == 1 and none == []
+    # Made-up numbers; the last four are a date, years, a card that fails its check and a count.
+    for number in ("555-010-9999", "555 010 9999", "0171 5550100"):
+        ((text, _, every),) = personal_data.spans_of(pa.array([f"now {number} is free"]), field)
+        assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in every] == [("phone", number)]
+    for number in ("2024-03-31", "1990-2000", "4111 1111 1111 1112", "12"):
+        assert [every for _, _, every in personal_data.spans_of(pa.array([f"now {number} is free"]), field)] == [[]]
     hidden = personal_data.hide_personal_data(docs, field).first().text
     assert "[phone]" in hidden and "555" not in hidden
 
