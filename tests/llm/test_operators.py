@@ -204,6 +204,16 @@ def test_quality_rejects_a_text_for_one_bad_passage(spark):
     assert kept == set(range(120))
 
 
+def test_quality_judges_with_few_trusted_texts(spark):
+    # Made-up prose and junk.
+    rng = random.Random(9)
+    text = lambda parts: " ".join(rng.choice(parts) + rng.choice("abcdefgh") for _ in range(90))
+    rows = [(i, text(["ta", "ri", "no", "sel"])) for i in range(20)] + [(i, text(["#x", "$y", "%z"])) for i in range(20, 30)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(6)], "doc_id long, quality int, toxic int")
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert {r.doc_id for r in judged.where("kept").collect()} == set(range(20))
+
+
 def test_mixing_shares_shortages_among_siblings_first(spark):
     rows = [("a", "x", "1", 100, 3.0), ("a", "x", "2", 1000, 1.0), ("b", "y", "3", 10_000, 4.0)]
     leaves = spark.createDataFrame(rows, "domain string, lang string, source string, tokens long, weight double")
