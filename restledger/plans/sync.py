@@ -42,6 +42,14 @@ def _best_valid(norm: DataFrame) -> DataFrame:
     return N.latest_per_key(valid)
 
 
+def _quarantine(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+    """Append to a run's rejects those that an earlier start of the run did not write."""
+    rejects = rejects.select(*schemas.PAYLOAD_REJECTS.names)
+    if path_exists(spark, path):
+        rejects = rejects.exceptAll(spark.read.schema(schemas.PAYLOAD_REJECTS).parquet(path))
+    append_rejects(rejects, path)
+
+
 def sync_payloads(
     spark: SparkSession,
     folder: str,
@@ -71,9 +79,7 @@ def sync_payloads(
         plan.select("subject_id", F.col("fetch_date").alias("night")), ["subject_id", "night"], "left_semi"
     )
     norm = materialize(P.normalize_payloads(wanted, settings))  # parsed once, used four times
-    quarantine = f"{root}/payload_rejects/run_id={stamp:%Y%m%dT%H%M%S}"
-    if not path_exists(spark, f"{quarantine}/_SUCCESS"):  # a rerun has nothing to add
-        append_rejects(rejects_of(norm), quarantine)
+    _quarantine(spark, rejects_of(norm), f"{root}/payload_rejects/run_id=sync_payloads-{stamp:%Y%m%dT%H%M%S}")
     best = _best_valid(norm)
 
     store = NightStore(spark, root).open_or_create(t.nights)
@@ -138,9 +144,7 @@ def poll_today(
     day = to_date(as_of)
     today = t.payloads.where(F.col("night") == F.lit(day)).join(work, "subject_id", "left_semi")
     norm = P.normalize_payloads(today, settings)
-    quarantine = f"{root}/payload_rejects/run_id={stamp:%Y%m%dT%H%M%S}"
-    if not path_exists(spark, f"{quarantine}/_SUCCESS"):  # a rerun has nothing to add
-        append_rejects(rejects_of(norm), quarantine)
+    _quarantine(spark, rejects_of(norm), f"{root}/payload_rejects/run_id=poll_today-{stamp:%Y%m%dT%H%M%S}")
     best = _best_valid(norm)
     found = work.join(best.select("subject_id", "sleep_ms", "debt_ms"), "subject_id", "left")
     result = found.select(

@@ -50,6 +50,17 @@ def test_sync_runs_twice_on_one_store(spark, folder, scratch):
         assert rejects.count() == rejects.distinct().count()
 
 
+def test_rejects_of_a_poll_a_sync_and_late_payloads_are_all_kept(spark, scratch):
+    # Made-up payloads without a duration.
+    bad = [(1, day(d), dt.datetime(2024, 1, 5, 9), d, "{}") for d in (3, 4, 5)]
+    tables = dict(subjects=[(1, dt.datetime(2023, 12, 1))], settings_kv=settings_rows(1))
+    early, late = (write_tables(spark, f"{scratch}/{n}", payloads=bad[-n:], **tables) for n in (2, 3))
+    runs = [(sync.poll_today, early, [5]), (sync.sync_payloads, early, [4, 5, 5]), (sync.sync_payloads, late, [3, 4, 5, 5])]
+    for job, folder, seqs in runs:
+        job(spark, folder, as_of="2024-01-05", store_root=f"{scratch}/store").collect()
+        assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/store/payload_rejects").collect()) == seqs
+
+
 def test_stream_reads_a_table_of_one_file_or_many(spark, folder, scratch):
     batch = _rows(writes.upsert_nights(spark, folder))
     assert len(batch) == 4
