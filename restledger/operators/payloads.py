@@ -272,7 +272,7 @@ def distinct_landings(read: DataFrame) -> DataFrame:
 
 
 def classify(read: DataFrame) -> DataFrame:
-    """Adds source, secs and reject_reason to read payload columns."""
+    """Adds source, secs, reject_reason and sleep_ms (null on rejects) to read payload columns."""
     state, status = F.col("parse_state"), F.col("raw_status")
     span = F.col("end_secs") - F.col("start_secs")
     secs = F.when(status == "ok", F.col("direct_secs")).when(status == "none", span)
@@ -284,21 +284,20 @@ def classify(read: DataFrame) -> DataFrame:
         .when(secs == 0, "zero")
     )
     source = F.when(state != "ok", F.lit(None)).when(status == "none", "span").otherwise("direct")
-    return read.withColumn("source", source).withColumn("secs", secs).withColumn("reject_reason", reason)
+    out = read.withColumn("source", source).withColumn("secs", secs).withColumn("reject_reason", reason)
+    return out.withColumn("sleep_ms", F.when(F.col("reject_reason").isNull(), F.round(F.col("secs") * 1000).cast("bigint")))
 
 
 def stamp_target(classified: DataFrame, settings: DataFrame, default_target_ms: int) -> DataFrame:
-    """Adds sleep_ms, target_ms and debt_ms to valid rows (null on rejects).
+    """Adds target_ms and debt_ms to valid rows (null on rejects).
 
     Subjects outside the roster use the default target.
     """
     j = classified.join(settings.select("subject_id", F.col("target_ms").alias("_t")), "subject_id", "left")
     ok = F.col("reject_reason").isNull()
-    sleep = F.when(ok, F.round(F.col("secs") * 1000).cast("bigint"))
     target = F.when(ok, F.coalesce(F.col("_t"), F.lit(default_target_ms)))
     return (
-        j.withColumn("sleep_ms", sleep)
-        .withColumn("target_ms", target.cast("bigint"))
+        j.withColumn("target_ms", target.cast("bigint"))
         .withColumn("debt_ms", (F.col("target_ms") - F.col("sleep_ms")).cast("bigint"))
         .drop("_t")
     )
@@ -317,11 +316,14 @@ NORMALIZED_COLUMNS = [
 ]
 
 
+def classified_payloads(payloads: DataFrame) -> DataFrame:
+    """One row per distinct seq: its duration or a reject reason, without a target."""
+    return classify(distinct_landings(read_payload_columns(payloads)))
+
+
 def normalize_payloads(payloads: DataFrame, settings: DataFrame, default_target_hours: float = 8.0) -> DataFrame:
     """One row per distinct seq: the night's sleep and debt, or a reject reason."""
-    read = distinct_landings(read_payload_columns(payloads))
-    stamped = stamp_target(classify(read), settings, int(round(default_target_hours * MS_PER_HOUR)))
-    return stamped
+    return stamp_target(classified_payloads(payloads), settings, int(round(default_target_hours * MS_PER_HOUR)))
 
 
 def valid_nights(normalized: DataFrame) -> DataFrame:

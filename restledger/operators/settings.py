@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restledger.functions.units import ms_from_hours
+from restledger.functions.variants import DECIMAL_TEXT
 
 TARGET_KEY = "target_sleep_hours"
 WINDOW_KEY = "stats_window_days"
@@ -26,7 +27,6 @@ OFFERED_WINDOWS = [7, 10, 14]
 # A target change smaller than this, in hours, is not a change.
 TARGET_TOLERANCE_HOURS = 0.001
 
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -49,7 +49,7 @@ def _strip(value: Column) -> Column:
 def parse_target(value: Column) -> Column:
     """Hours from text such as ' 7.5 ' or '8\\t'; null when not a decimal number."""
     s = _strip(value)
-    return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast("double"))
+    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
 
 
 def parse_window(value: Column) -> Column:

@@ -27,13 +27,17 @@ def _real_today(nights: DataFrame, as_of) -> DataFrame:
     return nights.where((F.col("dataset") == REAL) & (F.col("night") == F.lit(day))).select("subject_id").distinct()
 
 
+def missing_today(settings: DataFrame, nights: DataFrame, as_of) -> DataFrame:
+    """Real-mode subjects with no real night stored for ``as_of``."""
+    real_mode = settings.where(~F.col("use_example")).select("subject_id")
+    return real_mode.join(_real_today(nights, as_of), "subject_id", "left_anti")
+
+
 def auto_sync_worklist(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Real-mode subjects with no real night stored for the reporting day."""
     t = tables_of(spark, folder)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    real_mode = settings.where(~F.col("use_example")).select("subject_id")
-    todo = real_mode.join(_real_today(t.nights, as_of), "subject_id", "left_anti")
-    return todo.select("subject_id", F.lit(to_date(as_of)).alias("fetch_date"))
+    return missing_today(settings, t.nights, as_of).select("subject_id", F.lit(to_date(as_of)).alias("fetch_date"))
 
 
 def plan_backfill(settings: DataFrame, nights: DataFrame, as_of, days: int = SYNC_DAYS) -> DataFrame:

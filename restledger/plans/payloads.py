@@ -72,6 +72,11 @@ def normalized(spark: SparkSession, folder: str) -> DataFrame:
     return P.normalize_payloads(t.payloads, settings)
 
 
+def classified(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landing with its duration or reject reason, for reports that need no target."""
+    return P.classified_payloads(tables_of(spark, folder).payloads)
+
+
 def normalize_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Per payload, the night's sleep and debt against the current target, or a reject reason."""
     return normalized(spark, folder).select(*P.NORMALIZED_COLUMNS)
@@ -92,7 +97,7 @@ def payload_rejects(spark: SparkSession, folder: str, rejects_path: str | None =
     """Quarantine payloads that yield no night, with the reason; appends to
     the payload_rejects table and returns this run's rejects."""
     path = rejects_path or f"{new_run_folder(spark, 'payload-rejects')}/payload_rejects"
-    rejects = rejects_of(normalized(spark, folder))
+    rejects = rejects_of(classified(spark, folder))
     this_run = f"{path}/run_id={uuid.uuid4().hex}"
     append_rejects(rejects, this_run)
     return spark.read.schema(schemas.PAYLOAD_REJECTS).parquet(this_run)
@@ -100,7 +105,7 @@ def payload_rejects(spark: SparkSession, folder: str, rejects_path: str | None =
 
 def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Format-drift report: payloads, valid payloads, subjects and night range per layout."""
-    n = normalized(spark, folder)
+    n = classified(spark, folder)
     layout = (
         F.when(F.col("parse_state") != "ok", F.col("parse_state"))
         .when(F.col("found_key").isNotNull(), F.col("found_key"))
@@ -121,7 +126,7 @@ def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def night_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Per subject and night: fetches, valid fetches, distinct values and the final value."""
-    n = normalized(spark, folder)
+    n = classified(spark, folder)
     valid = F.col("reject_reason").isNull()
     return n.groupBy("subject_id", "night").agg(
         F.count(F.lit(1)).alias("fetches"),
@@ -137,7 +142,7 @@ def night_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_payloads(spark: SparkSession, folder: str, max_lag_days: int = 2) -> DataFrame:
     """Per subject, valid payloads that landed more than ``max_lag_days`` after their night."""
-    n = normalized(spark, folder).where(F.col("reject_reason").isNull())
+    n = classified(spark, folder).where(F.col("reject_reason").isNull())
     lag = F.datediff(utc_date(F.col("fetched_at")), F.col("night"))
     late = n.withColumn("lag_days", lag).where(F.col("lag_days") > F.lit(int(max_lag_days)))
     return late.groupBy("subject_id").agg(
@@ -212,7 +217,7 @@ SELECT CAST(rank AS INTEGER) AS rank, subject_id, rows, share, distinct_nights F
 def reject_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per landing day (UTC) and reject reason: rejected payloads and the
     subjects they came from, to catch vendor format drift as it starts."""
-    rejects = rejects_of(normalized(spark, folder))
+    rejects = rejects_of(classified(spark, folder))
     return rejects.groupBy(utc_date(F.col("fetched_at")).alias("fetch_date"), "reason").agg(
         F.count(F.lit(1)).alias("rejects"), F.count_distinct("subject_id").alias("subjects")
     )

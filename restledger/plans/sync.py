@@ -13,36 +13,19 @@ from restledger.functions.units import DEFAULT_AS_OF, to_date, to_timestamp
 from restledger.operators import nights as N
 from restledger.operators import payloads as P
 from restledger.operators.settings import resolve_settings
-from restledger.plans.context import tables_of
-from restledger.plans.coverage import SYNC_DAYS, plan_backfill
+from restledger.operators.windows import has_today
+from restledger.plans.coverage import SYNC_DAYS, missing_today
 from restledger.plans.payloads import append_rejects, rejects_of
-from restledger.plans.writes import refresh_examples, upsert_batch
-from restledger.runtime import new_run_folder, path_exists
-from restledger.sources import landed
-from restledger.sources.store import NightStore, VersionedTable, materialize
-from restledger.sources.tables import table_path
-
-SYNC_REPORT = schemas.StructType(
-    [
-        schemas.StructField("subject_id", schemas.LongType()),
-        schemas.StructField("requested_days", schemas.IntegerType()),
-        schemas.StructField("records_synced", schemas.IntegerType()),
-        schemas.StructField("total_debt_ms", schemas.LongType()),
-        schemas.StructField("outcome", schemas.StringType()),
-        schemas.StructField("success", schemas.BooleanType()),
-        schemas.StructField("used_dummy_data", schemas.BooleanType()),
-        schemas.StructField("last_sync", schemas.TimestampType()),
-    ]
-)
-
-
-def _best_valid(norm: DataFrame) -> DataFrame:
+from restledger.plans.writes import open_store, refresh_examples, upsert_batch
+from restledger.runtime import path_exists
+
+
+def best_valid(norm: DataFrame) -> DataFrame:
     """Per (subject, night), the valid payload with the greatest (fetched_at, seq)."""
-    valid = P.valid_nights(norm)
-    return N.latest_per_key(valid)
+    return N.latest_per_key(P.valid_nights(norm))
 
 
-def _quarantine(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+def quarantine(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     """Append to a run's rejects those that an earlier start of the run did not write."""
     rejects = rejects.select(*schemas.PAYLOAD_REJECTS.names)
     if path_exists(spark, path):
@@ -61,111 +44,84 @@ def sync_payloads(
 ) -> DataFrame:
     """Batch sync for every roster subject, with a report row each.
 
-    Real-mode subjects: the backfill plan's dates are read from the landed
-    payloads, reduced, quarantined or upserted. Demo-mode subjects get fresh
-    example nights instead. Successful subjects' last_sync becomes run_at.
+    Each subject's planned dates are the ``days`` days ending on ``as_of``,
+    and one more when its selected dataset has no night on ``as_of``.
+    Real-mode subjects: the landed payloads of these dates are reduced, then
+    quarantined or upserted. Demo-mode subjects get fresh example nights on
+    them. Successful subjects' last_sync becomes run_at.
     """
-    t = tables_of(spark, folder)
-    stamp = to_timestamp(run_at) if run_at is not None else to_timestamp(as_of)
-    root = store_root or new_run_folder(spark, "sync-payloads")
+    store = open_store(spark, folder, "sync-payloads", store_root)
+    t = store.tables
+    stamp = to_timestamp(run_at if run_at is not None else as_of)
+    day, span = to_date(as_of), max(int(days), 0)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    plan = plan_backfill(settings, t.nights, as_of, days)
-    requested = plan.groupBy("subject_id").agg(F.count(F.lit(1)).cast("int").alias("requested_days"))
-
-    day = to_date(as_of)
-    landed_rows = landed.read_payloads(spark, table_path(folder, "payloads"), fmt="parquet", report=False)
-    planned = F.col("night").between(F.lit(day - dt.timedelta(days=max(int(days), 0))), F.lit(day))
-    wanted = landed_rows.where(planned).join(
-        plan.select("subject_id", F.col("fetch_date").alias("night")), ["subject_id", "night"], "left_semi"
+    extra = F.when(F.col("has_today"), 0).otherwise(1)
+    plan = has_today(settings, t.nights, as_of).select("subject_id", (F.lit(span) + extra).alias("requested_days"))
+    planned = store.keep(settings.join(plan, "subject_id"))
+
+    wanted = t.payloads.where(F.col("night").between(F.lit(day - dt.timedelta(days=span)), F.lit(day))).join(
+        planned.where(~F.col("use_example")).select("subject_id", "requested_days"), "subject_id"
     )
-    norm = materialize(P.normalize_payloads(wanted, settings))  # parsed once, used four times
-    _quarantine(spark, rejects_of(norm), f"{root}/payload_rejects/run_id=sync_payloads-{stamp:%Y%m%dT%H%M%S}")
-    best = _best_valid(norm)
-
-    store = NightStore(spark, root).open_or_create(t.nights)
-    report_table = VersionedTable(spark, root, "sync_report", SYNC_REPORT)
-    real_stats = best.groupBy("subject_id").agg(
-        F.count(F.lit(1)).cast("int").alias("records_synced"), F.sum("debt_ms").alias("total_debt_ms")
+    wanted = wanted.where(F.datediff(F.lit(day), F.col("night")) < F.col("requested_days")).drop("requested_days")
+    norm = store.keep(P.normalize_payloads(wanted, settings))
+    quarantine(spark, rejects_of(norm), f"{store.root}/payload_rejects/run_id=sync_payloads-{stamp:%Y%m%dT%H%M%S}")
+    best = best_valid(norm)
+    upsert_batch(store, best)
+    demo = planned.where(F.col("use_example"))
+    fresh = refresh_examples(store, demo, as_of, F.col("requested_days"), seed, stamp)
+
+    synced = best.unionByName(fresh.select(*schemas.NIGHT_COLUMNS)).groupBy("subject_id").agg(
+        F.count(F.lit(1)).alias("synced"), F.sum("debt_ms").alias("debt")
     )
-    n = max(int(days), 0)
-    demo = settings.where(F.col("use_example"))
-    fresh = N.example_nights(settings, as_of, n, seed, stamp)
-    demo_stats = fresh.groupBy("subject_id").agg(F.sum("debt_ms").alias("demo_debt_ms"))
-    j = (
-        settings.select("subject_id", "use_example")
-        .join(requested, "subject_id", "left")
-        .join(real_stats, "subject_id", "left")
-        .join(demo_stats, "subject_id", "left")
-        .join(t.sync_state.select("subject_id", "last_sync"), "subject_id", "left")
+    j = planned.join(synced, "subject_id", "left").join(
+        t.sync_state.select("subject_id", "last_sync"), "subject_id", "left"
     )
     is_demo = F.col("use_example")
-    req = F.when(is_demo, F.lit(n)).otherwise(F.coalesce(F.col("requested_days"), F.lit(0)))
-    got = F.when(is_demo, F.lit(n)).otherwise(F.coalesce(F.col("records_synced"), F.lit(0)))
-    outcome = F.when(is_demo, "complete").when(got == 0, "failed").when(got < req, "partial").otherwise("complete")
-    report = j.select(
-        "subject_id",
-        req.cast("int").alias("requested_days"),
-        got.cast("int").alias("records_synced"),
-        F.when(is_demo, F.coalesce(F.col("demo_debt_ms"), F.lit(0)))
-        .otherwise(F.coalesce(F.col("total_debt_ms"), F.lit(0)))
-        .cast("bigint")
-        .alias("total_debt_ms"),
-        outcome.alias("outcome"),
-        (outcome != "failed").alias("success"),
-        is_demo.alias("used_dummy_data"),
-        F.when(outcome != "failed", F.lit(stamp).cast("timestamp")).otherwise(F.col("last_sync")).alias("last_sync"),
+    got = F.coalesce(F.col("synced"), F.lit(0)).cast("int")
+    outcome = (
+        F.when(is_demo, "complete").when(got == 0, "failed").when(got < F.col("requested_days"), "partial").otherwise("complete")
     )
-    report_table.write(report)
-    report = report_table.read()
-
-    upsert_batch(store, best.join(demo.select("subject_id"), "subject_id", "left_anti"))
-    refresh_examples(store, demo, as_of, n, seed)
-    sync = VersionedTable(spark, root, "sync_state", schemas.SYNC_STATE)
-    sync.write(
-        t.sync_state.select("subject_id", "last_sync")
-        .join(report.where("success").select("subject_id"), "subject_id", "left_anti")
-        .unionByName(report.where("success").select("subject_id", "last_sync"))
+    report = store.keep(
+        j.select(
+            "subject_id",
+            "requested_days",
+            got.alias("records_synced"),
+            F.coalesce(F.col("debt"), F.lit(0)).cast("bigint").alias("total_debt_ms"),
+            outcome.alias("outcome"),
+            (outcome != "failed").alias("success"),
+            is_demo.alias("used_dummy_data"),
+            F.when(outcome != "failed", F.lit(stamp).cast("timestamp")).otherwise(F.col("last_sync")).alias("last_sync"),
+        )
     )
+    _mark_synced(store, report.where("success").select("subject_id", "last_sync"))
+    store.publish()
     return report
 
 
+def _mark_synced(store, synced: DataFrame) -> None:
+    """Save the sync times in ``synced``; other subjects keep theirs."""
+    others = store.tables.sync_state.select("subject_id", "last_sync").join(synced, "subject_id", "left_anti")
+    store.save("sync_state", others.unionByName(synced))
+
+
 def poll_today(
     spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, run_at=None, store_root: str | None = None
 ) -> DataFrame:
     """Morning poll of subjects missing today's real night: ingest today's
     landed payloads and mark who now has data."""
-    from restledger.plans.coverage import auto_sync_worklist
-
-    t = tables_of(spark, folder)
-    stamp = to_timestamp(run_at) if run_at is not None else to_timestamp(as_of)
-    root = store_root or new_run_folder(spark, "poll-today")
+    store = open_store(spark, folder, "poll-today", store_root)
+    t = store.tables
+    stamp = to_timestamp(run_at if run_at is not None else as_of)
     settings = resolve_settings(t.subjects, t.settings_kv)
-    work = auto_sync_worklist(spark, folder, as_of).select("subject_id")
-    day = to_date(as_of)
-    today = t.payloads.where(F.col("night") == F.lit(day)).join(work, "subject_id", "left_semi")
-    norm = P.normalize_payloads(today, settings)
-    _quarantine(spark, rejects_of(norm), f"{root}/payload_rejects/run_id=poll_today-{stamp:%Y%m%dT%H%M%S}")
-    best = _best_valid(norm)
-    found = work.join(best.select("subject_id", "sleep_ms", "debt_ms"), "subject_id", "left")
-    result = found.select(
+    work = missing_today(settings, t.nights, as_of)
+    today = t.payloads.where(F.col("night") == F.lit(to_date(as_of))).join(work, "subject_id", "left_semi")
+    norm = store.keep(P.normalize_payloads(today, settings))
+    quarantine(spark, rejects_of(norm), f"{store.root}/payload_rejects/run_id=poll_today-{stamp:%Y%m%dT%H%M%S}")
+    best = best_valid(norm)
+    result = work.join(best.select("subject_id", "sleep_ms", "debt_ms"), "subject_id", "left").select(
         "subject_id", F.col("sleep_ms").isNotNull().alias("found_today"), "sleep_ms", "debt_ms"
     )
-    report = VersionedTable(spark, root, "poll_report", _POLL)
-    report.write(result)
-    result = report.read()
-    store = NightStore(spark, root).open_or_create(t.nights)
     upsert_batch(store, best)
-    sync = VersionedTable(spark, root, "sync_state", schemas.SYNC_STATE)
-    hit = result.where("found_today").select("subject_id", F.lit(stamp).cast("timestamp").alias("last_sync"))
-    sync.write(t.sync_state.select("subject_id", "last_sync").join(hit, "subject_id", "left_anti").unionByName(hit))
+    _mark_synced(store, best.select("subject_id", F.lit(stamp).cast("timestamp").alias("last_sync")))
+    store.publish()
     return result
-
-
-_POLL = schemas.StructType(
-    [
-        schemas.StructField("subject_id", schemas.LongType()),
-        schemas.StructField("found_today", schemas.BooleanType()),
-        schemas.StructField("sleep_ms", schemas.LongType()),
-        schemas.StructField("debt_ms", schemas.LongType()),
-    ]
-)

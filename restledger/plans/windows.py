@@ -286,7 +286,7 @@ kv AS (
 parsed AS (
   SELECT s.subject_id,
     max(CASE WHEN key = 'target_sleep_hours'
-             AND regexp_full_match(v, '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
+             AND regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
              THEN CAST(v AS DOUBLE) END) AS t,
     max(CASE WHEN key = 'stats_window_days' AND regexp_full_match(v, '[+-]?[0-9]+')
              THEN TRY_CAST(v AS INTEGER) END) AS w,

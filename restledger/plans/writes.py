@@ -1,16 +1,15 @@
 """Jobs that change stored data: night upserts, restatement, purges, sync
 state, settings and demo rows.
 
-Each job works on a store under a run folder (by default a fresh one in the
-session's shared checkpoint folder), seeded from the table folder it is
-given, and returns the table or report as written. Rerunning a job on its
-own output changes nothing.
+Each job works on the tables under ``store_root`` as the job before left
+them, and on the given table folder where none has written yet. Without a
+``store_root`` it works in a fresh run folder. It publishes all its changes
+in one step at the end, so a job that is cut off can be run again; rerunning
+a finished one changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,33 +28,28 @@ from restledger.operators.settings import (
 )
 from restledger.plans.context import tables_of
 from restledger.plans.windows import RESOLVED_SETTINGS_CTE
-from restledger.runtime import new_run_folder
-from restledger.sources.store import NightStore, VersionedTable, materialize
-
-
-def _store(spark: SparkSession, folder: str, name: str, store_root: str | None) -> NightStore:
-    root = store_root or new_run_folder(spark, name)
-    return NightStore(spark, root).open_or_create(tables_of(spark, folder).nights)
+from restledger.sources.store import TableStore
 
 
-def _default_run_at(as_of=DEFAULT_AS_OF) -> dt.datetime:
-    return to_timestamp(as_of)
+def open_store(spark: SparkSession, folder: str, job: str, store_root: str | None) -> TableStore:
+    """The stored tables a job works on, with ``folder`` behind them."""
+    return TableStore(spark, tables_of(spark, folder), store_root, job)
 
 
-def upsert_batch(store: NightStore, batch: DataFrame) -> None:
-    """Merge candidate nights into the store, rewriting only touched partitions."""
-    current = store.read_partitions(store.touched(batch))
-    store.replace_partitions(N.merge_rows(current, batch))
+def upsert_batch(store: TableStore, batch: DataFrame) -> None:
+    """Merge candidate nights into the stored ones, rewriting only the partitions they fall in."""
+    partitions = store.partitions_of(batch)
+    store.save_nights(N.merge_rows(store.nights(partitions), batch), partitions)
 
 
 def upsert_nights(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Merge every valid landed payload into stored nights; the latest fetch wins."""
-    t = tables_of(spark, folder)
+    store = open_store(spark, folder, "upsert-nights", store_root)
+    t = store.tables
     settings = resolve_settings(t.subjects, t.settings_kv)
-    batch = materialize(P.valid_nights(P.normalize_payloads(t.payloads, settings)))  # parsed once, used twice
-    store = _store(spark, folder, "upsert-nights", store_root)
-    upsert_batch(store, batch)
-    return store.read()
+    upsert_batch(store, store.keep(N.latest_per_key(P.valid_nights(P.normalize_payloads(t.payloads, settings)))))
+    store.publish()
+    return store.nights()
 
 
 def requested_targets(requests: DataFrame) -> DataFrame:
@@ -63,24 +57,29 @@ def requested_targets(requests: DataFrame) -> DataFrame:
     return latest_request(requests, accepted_only=True)
 
 
-def restate_store(store: NightStore, changes: DataFrame) -> DataFrame:
-    """Rewrite target and debt of changed subjects' rows in the store and
-    return every row with restated flags. Idempotent."""
-    theirs = store.read().join(changes.select("subject_id"), "subject_id", "left_semi")
-    rows = N.restate(store.read_partitions(store.touched(theirs)), changes)
-    store.replace_partitions(rows.select(*schemas.NIGHT_COLUMNS))
-    return N.restate(store.read(), changes)
+def restate_store(store: TableStore, changes: DataFrame) -> None:
+    """Rewrite target and debt of changed subjects' stored nights. Idempotent."""
+    theirs = store.nights().join(changes.select("subject_id"), "subject_id", "left_semi")
+    partitions = store.partitions_of(theirs)
+    store.save_nights(N.restate(store.nights(partitions), changes), partitions)
 
 
 def restate_target(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Rewrite target and debt on all stored history of subjects whose
     target moved by more than 0.001 h, in both datasets."""
-    t = tables_of(spark, folder)
+    store = open_store(spark, folder, "restate-target", store_root)
+    t = store.tables
     old = resolve_settings(t.subjects, t.settings_kv)
-    changes = N.target_changes(old, requested_targets(t.settings_requests))
-    store = _store(spark, folder, "restate-target", store_root)
-    out = restate_store(store, changes)
-    return out.select(*[c for c in schemas.NIGHT_COLUMNS if c not in ("fetched_at", "seq")], "restated", "restated_count")
+    changes = store.keep(N.target_changes(old, requested_targets(t.settings_requests)))
+    restate_store(store, changes)
+    store.publish()
+    nights = store.nights()
+    count = F.col("restated_count")
+    return nights.join(N.restated_counts(nights, changes), "subject_id", "left").select(
+        *[c for c in schemas.NIGHT_COLUMNS if c not in ("fetched_at", "seq")],
+        count.isNotNull().alias("restated"),
+        F.coalesce(count, F.lit(0)).alias("restated_count"),
+    )
 
 
 def purge_nights(
@@ -92,39 +91,40 @@ def purge_nights(
 ) -> DataFrame:
     """Delete one dataset's nights of the given subjects (default: all
     roster subjects) and report the rows that went per subject."""
-    t = tables_of(spark, folder)
-    root = store_root or new_run_folder(spark, "purge-nights")
-    store = NightStore(spark, root).open_or_create(t.nights)
-    purged = (subjects if subjects is not None else t.subjects).select("subject_id").distinct()
-    report = VersionedTable(spark, root, "purge_report", _PURGE_REPORT)
-    report.write(N.purge_report(store.read(), purged, dataset))
-    survivors = materialize(N.purge_survivors(store.read(), purged, dataset).where(F.col("dataset") == dataset))
-    store.replace_dataset(dataset, survivors)
-    return report.read()
-
-
-_PURGE_REPORT = schemas.StructType(
-    [schemas.StructField("subject_id", schemas.LongType()), schemas.StructField("rows_deleted", schemas.LongType())]
-)
+    store = open_store(spark, folder, "purge-nights", store_root)
+    before = store.nights()
+    purged = (subjects if subjects is not None else store.tables.subjects).select("subject_id").distinct()
+    gone = before.where(F.col("dataset") == dataset).join(purged, "subject_id", "left_semi")
+    partitions = store.partitions_of(gone)
+    store.save_nights(store.nights(partitions).join(purged, "subject_id", "left_anti"), partitions)
+    store.publish()
+    return N.purge_report(before, purged, dataset)
 
 
-def advance_sync(sync_state: DataFrame, normalized: DataFrame) -> DataFrame:
-    """New sync state: the later of the stored time and the latest valid fetch."""
-    synced = normalized.where(F.col("reject_reason").isNull()).groupBy("subject_id").agg(
-        F.max("fetched_at").alias("_synced")
-    )
-    j = sync_state.select("subject_id", "last_sync").join(synced, "subject_id", "full_outer")
-    return j.select("subject_id", F.greatest(F.col("last_sync"), F.col("_synced")).alias("last_sync"))
+def latest_valid_fetch(classified: DataFrame) -> DataFrame:
+    """Per subject with valid payloads, the latest fetch among them, as last_sync.
+
+    The test sits inside the aggregate: as a filter it would be pushed into
+    the payload reading, which would then be computed twice.
+    """
+    valid = F.when(F.col("reject_reason").isNull(), F.col("fetched_at"))
+    return classified.groupBy("subject_id").agg(F.max(valid).alias("last_sync")).where(F.col("last_sync").isNotNull())
+
+
+def advance_sync(sync_state: DataFrame, synced: DataFrame) -> DataFrame:
+    """Sync state moved on to the times in ``synced``, never back."""
+    both = sync_state.select("subject_id", "last_sync").unionByName(synced.select("subject_id", "last_sync"))
+    return both.groupBy("subject_id").agg(F.max("last_sync").alias("last_sync"))
 
 
 def record_sync(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Advance each subject's last successful sync from valid landed payloads; writes sync_state."""
-    t = tables_of(spark, folder)
-    settings = resolve_settings(t.subjects, t.settings_kv)
-    norm = P.normalize_payloads(t.payloads, settings)
-    table = VersionedTable(spark, store_root or new_run_folder(spark, "record-sync"), "sync_state", schemas.SYNC_STATE)
-    table.write(advance_sync(table.read_or(t.sync_state), norm))
-    return table.read()
+    store = open_store(spark, folder, "record-sync", store_root)
+    t = store.tables
+    read = P.classify(P.read_payload_columns(t.payloads))  # copies of a landing don't move a maximum
+    saved = store.save("sync_state", advance_sync(t.sync_state, latest_valid_fetch(read)))
+    store.publish()
+    return saved
 
 
 def validate_settings(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,12 +134,11 @@ def validate_settings(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_settings(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Save each subject's latest accepted request as three text values; writes settings_kv."""
-    t = tables_of(spark, folder)
-    table = VersionedTable(
-        spark, store_root or new_run_folder(spark, "upsert-settings"), "settings_kv", schemas.SETTINGS_KV
-    )
-    table.write(merged_settings(table.read_or(t.settings_kv), t.settings_requests))
-    return table.read()
+    store = open_store(spark, folder, "upsert-settings", store_root)
+    t = store.tables
+    saved = store.save("settings_kv", merged_settings(t.settings_kv, t.settings_requests))
+    store.publish()
+    return saved
 
 
 def seed_settings(
@@ -147,20 +146,20 @@ def seed_settings(
 ) -> DataFrame:
     """Default settings rows for subjects whose stored settings are
     incomplete; upserts them into settings_kv and returns them."""
-    t = tables_of(spark, folder)
-    stamp = to_timestamp(run_at) if run_at is not None else _default_run_at()
-    rows = seed_rows(t.subjects, t.settings_kv, stamp, defaults)
-    table = VersionedTable(spark, store_root or new_run_folder(spark, "seed-settings"), "settings_kv", schemas.SETTINGS_KV)
-    table.write(merge_settings(t.settings_kv, rows))
-    written = table.read()
-    return written.join(rows.select("subject_id", "key"), ["subject_id", "key"], "left_semi")
-
-
-def refresh_examples(store: NightStore, settings: DataFrame, as_of, days: int | None, seed: int) -> DataFrame:
-    """Write fresh demo nights for demo-mode subjects; returns them."""
-    fresh = N.example_nights(settings, as_of, days, seed)
-    current = store.read_partitions(store.touched(fresh))
-    store.replace_partitions(N.replace_example_rows(current, fresh))
+    store = open_store(spark, folder, "seed-settings", store_root)
+    t = store.tables
+    rows = seed_rows(t.subjects, t.settings_kv, to_timestamp(run_at if run_at is not None else DEFAULT_AS_OF), defaults)
+    store.save("settings_kv", merge_settings(t.settings_kv, rows))
+    store.publish()
+    return rows
+
+
+def refresh_examples(store: TableStore, settings: DataFrame, as_of, days=None, seed: int = 0, generated_at=None) -> DataFrame:
+    """Store fresh demo nights of demo-mode subjects in place of their
+    example nights on those dates; returns them."""
+    fresh = N.example_nights(settings, as_of, days, seed, generated_at)
+    partitions = store.partitions_of(fresh)
+    store.save_nights(N.replace_example_rows(store.nights(partitions), fresh), partitions)
     return fresh
 
 
@@ -174,11 +173,10 @@ def fill_example_nights(
 ) -> DataFrame:
     """Generate demo nights for demo-mode subjects around their target and
     store them in place of their example nights on those dates."""
-    t = tables_of(spark, folder)
-    settings = resolve_settings(t.subjects, t.settings_kv)
-    store = _store(spark, folder, "example-nights", store_root)
-    refresh_examples(store, settings, as_of, days, seed)
-    fresh = N.example_nights(settings, as_of, days, seed)
+    store = open_store(spark, folder, "example-nights", store_root)
+    t = store.tables
+    fresh = refresh_examples(store, resolve_settings(t.subjects, t.settings_kv), as_of, days, seed)
+    store.publish()
     return fresh.select("subject_id", "night", "dataset", "sleep_hours", "target_hours", "debt_hours")
 
 

@@ -1,4 +1,4 @@
-"""Where jobs keep the tables they write.
+"""Where jobs keep the tables they write, and small files on any file system.
 
 Jobs that write (upserts, restatements, streams, exports) put their output
 under a run folder. By default it lies in the shared folder the cluster names
@@ -26,10 +26,44 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
+def _open(spark: SparkSession, path: str):
+    """(file system, path object) of a path on any file system Spark can reach."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    fs, target = _open(spark, path)
+    return bool(fs.exists(target))
+
+
+def newest_file(spark: SparkSession, pattern: str) -> str | None:
+    """The last path, by name, that matches a pattern."""
+    fs, target = _open(spark, pattern)
+    return max((f.getPath().toString() for f in fs.globStatus(target) or []), default=None)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, target = _open(spark, path)
+    stream = fs.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file in one step: readers see all of it or nothing.
+    Fails when the file exists already."""
+    fs, target = _open(spark, path)
+    _, draft = _open(spark, f"{path.rsplit('/', 1)[0]}/.draft-{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise RuntimeError(f"another job has written {path} in the meantime; run this one again")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:

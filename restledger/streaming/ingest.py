@@ -23,12 +23,11 @@ from restledger import schemas
 from restledger.functions.units import DEFAULT_AS_OF, utc_date
 from restledger.operators import payloads as P
 from restledger.operators.settings import resolve_settings
-from restledger.plans.context import tables_of
 from restledger.plans.dashboard import status_of
 from restledger.plans.payloads import rejects_of
-from restledger.plans.writes import upsert_batch
+from restledger.plans.writes import advance_sync, open_store, upsert_batch
 from restledger.runtime import new_run_folder, path_exists
-from restledger.sources.store import NightStore, VersionedTable
+from restledger.sources.store import TableStore
 
 # Buckets of the status table; a batch rewrites only the buckets of the
 # subjects it touched.
@@ -66,7 +65,7 @@ def payload_stream(
 class IngestBatch:
     """The foreachBatch function of the ingest stream."""
 
-    def __init__(self, store: NightStore, settings: DataFrame, root: str, after=None):
+    def __init__(self, store: TableStore, settings: DataFrame, root: str, after=None):
         self.store = store
         self.settings = settings
         self.root = root
@@ -78,6 +77,7 @@ class IngestBatch:
             rejects_of(norm).write.mode("overwrite").parquet(f"{self.root}/payload_rejects/batch_id={batch_id}")
             valid = P.valid_nights(norm)
             upsert_batch(self.store, valid)
+            self.store.publish()
             synced = valid.groupBy("subject_id").agg(F.max("fetched_at").alias("last_sync"))
             synced.write.mode("overwrite").parquet(f"{self.root}/sync_log/batch_id={batch_id}")
             if self.after is not None:
@@ -89,7 +89,7 @@ class IngestBatch:
 def run_ingest(
     spark: SparkSession,
     stream: DataFrame,
-    store: NightStore,
+    store: TableStore,
     settings: DataFrame,
     root: str,
     after=None,
@@ -104,13 +104,6 @@ def run_ingest(
     query.awaitTermination()
 
 
-def sync_state_after(spark: SparkSession, sync_state: DataFrame, root: str) -> DataFrame:
-    """Sync state advanced by the stream's sync log."""
-    log = spark.read.schema("subject_id bigint, last_sync timestamp, batch_id bigint").parquet(f"{root}/sync_log")
-    both = sync_state.select("subject_id", "last_sync").unionByName(log.select("subject_id", "last_sync"))
-    return both.groupBy("subject_id").agg(F.max("last_sync").alias("last_sync"))
-
-
 def landed_table(folder: str) -> str:
     """The payload table as a streamed path: a pattern, which covers both a single
     file and a folder of part files."""
@@ -130,16 +123,16 @@ def stream_ingest(
 
     ``landing`` defaults to the table folder's payload file.
     """
-    t = tables_of(spark, folder)
-    root = store_root or new_run_folder(spark, "stream-ingest")
-    store = NightStore(spark, root).open_or_create(t.nights)
+    store = open_store(spark, folder, "stream-ingest", store_root)
+    t, root = store.tables, store.root
     settings = resolve_settings(t.subjects, t.settings_kv)
     stream = payload_stream(spark, landing or landed_table(folder), fmt, None, max_files_per_trigger)
     run_ingest(spark, stream, store, settings, root)
     if path_exists(spark, f"{root}/sync_log"):
-        state = VersionedTable(spark, root, "sync_state", schemas.SYNC_STATE)
-        state.write(sync_state_after(spark, t.sync_state, root))
-    return store.read()
+        log = spark.read.schema("subject_id bigint, last_sync timestamp, batch_id bigint").parquet(f"{root}/sync_log")
+        store.save("sync_state", advance_sync(t.sync_state, log))
+        store.publish()
+    return store.nights()
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -241,12 +234,11 @@ def stream_status(
     the store (the window keeps no streaming state: today's arrival evicts
     the oldest night and a revision changes every later balance).
     """
-    t = tables_of(spark, folder)
-    root = store_root or new_run_folder(spark, "stream-status")
-    store = NightStore(spark, root).open_or_create(t.nights)
+    store = open_store(spark, folder, "stream-status", store_root)
+    t, root = store.tables, store.root
     settings = resolve_settings(t.subjects, t.settings_kv)
     table = StatusTable(spark, root)
-    current = status_of(t.replace(nights=store.read()), as_of)
+    current = status_of(t, as_of)
     if table.exists():
         table.refresh(current)  # as_of may have moved on since the last run
     else:
@@ -254,7 +246,7 @@ def stream_status(
 
     def refresh(touched: DataFrame, batch_id: int) -> None:
         narrowed = t.replace(
-            nights=store.read(),
+            nights=store.nights(),
             subjects=t.subjects.join(touched, "subject_id", "left_semi"),
         )
         table.refresh(status_of(narrowed, as_of))

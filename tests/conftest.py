@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from restledger import schemas
+from restledger.plans.writes import open_store
 
 
 @pytest.fixture(scope="session")
@@ -76,3 +77,8 @@ def settings_rows(subject, target="8.0", window="7", demo="false", at=dt.datetim
         if value is not None:
             out.append((subject, key, value, at))
     return out
+
+
+def stored_nights(spark, folder, root):
+    """The nights that jobs have left under a store's root."""
+    return open_store(spark, folder, "read", root).nights()

@@ -9,7 +9,8 @@ from restledger.operators import payloads as P
 from restledger.operators.settings import target_text
 from restledger.plans import sync, windows, writes
 from restledger.sources.landed import read_landed
-from restledger.sources.store import NightStore
+from restledger.sources.store import TableStore
+from restledger.sources.tables import load_tables
 from restledger.streaming import ingest
 from tests.conftest import day, night_row, settings_rows, write_tables
 
@@ -87,14 +88,15 @@ def test_targets_are_written_in_plain_decimals(spark):
 
 
 def test_a_store_keeps_the_bucket_layout_it_was_made_with(spark, folder, scratch):
-    nights = spark.read.schema(schemas.NIGHTS).parquet(f"{folder}/nights.parquet")
+    given = load_tables(spark, folder)
     for made, asked in ((1, 4), (4, 1), (4, 8)):
         root = f"{scratch}/{made}-{asked}"
-        NightStore(spark, root, made).create(nights)
-        store = NightStore(spark, root, asked)
-        store.replace_partitions(nights)
+        for buckets in (made, asked):
+            store = TableStore(spark, given, root, subject_buckets=buckets)
+            store.save_nights(given.nights, store.partitions_of(given.nights))
+            store.publish()
         assert store.buckets == made
-        assert _rows(store.read()) == _rows(nights)
+        assert _rows(store.nights()) == _rows(given.nights)
 
 
 def test_a_repeated_key_keeps_its_last_value(spark):

@@ -7,6 +7,7 @@ from restledger import schemas
 from restledger.operators import payloads as P
 from restledger.plans import writes
 from restledger.streaming import ingest
+from tests.conftest import stored_nights
 
 
 def _land(spark, rows, folder, part):
@@ -57,7 +58,6 @@ def test_first_arrival_once_per_pair(spark, data_root, scratch):
 
 def test_status_stream_equals_dashboard_on_ingested_nights(spark, data_root, scratch):
     from restledger.plans.dashboard import status_of
-    from restledger.sources.store import NightStore
     from restledger.sources.tables import load_tables
 
     src, rows = _sample(spark, data_root)
@@ -68,5 +68,5 @@ def test_status_stream_equals_dashboard_on_ingested_nights(spark, data_root, scr
     root = f"{scratch}/status"
     out = ingest.stream_status(spark, src, landing=f"{landing}/*", store_root=root, max_files_per_trigger=1)
     t = load_tables(spark, src)
-    want = status_of(t.replace(nights=NightStore(spark, root).read())).select(*ingest.STATUS_COLUMNS)
+    want = status_of(t.replace(nights=stored_nights(spark, src, root))).select(*ingest.STATUS_COLUMNS)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))

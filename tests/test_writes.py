@@ -1,13 +1,14 @@
 """Writes: latest fetch wins, idempotent reruns, restatement, purge, demo rows."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from restledger.operators import nights as N
 from restledger.plans import settings_change, sync, writes
-from restledger.sources.store import NightStore
-from tests.conftest import day, ms, night_row, settings_rows, write_tables
+from restledger.sources.store import TableStore
+from tests.conftest import day, ms, night_row, settings_rows, stored_nights, write_tables
 
 T0 = dt.datetime(2024, 1, 10, 9)
 
@@ -48,8 +49,8 @@ def test_upsert_latest_fetch_wins_and_is_idempotent(spark, scratch):
     assert out[(1, "real", 6)].sleep_ms == ms(7)
     assert out[(1, "real", 7)].sleep_ms == ms(5) and out[(1, "real", 7)].debt_ms == ms(3)
     assert len(out) == 5
-    store = NightStore(spark, f"{scratch}/store")
-    before = sorted(map(tuple, store.read().collect()))
+    store = writes.open_store(spark, folder, "again", f"{scratch}/store")
+    before = sorted(map(tuple, store.nights().collect()))
     from restledger.operators import payloads as P
     from restledger.operators.settings import resolve_settings
     from restledger.sources.tables import load_tables
@@ -57,14 +58,14 @@ def test_upsert_latest_fetch_wins_and_is_idempotent(spark, scratch):
     t = load_tables(spark, folder)
     batch = P.valid_nights(P.normalize_payloads(t.payloads, resolve_settings(t.subjects, t.settings_kv)))
     writes.upsert_batch(store, batch)
-    assert sorted(map(tuple, store.read().collect())) == before
+    assert sorted(map(tuple, store.nights().collect())) == before
 
 
 def test_merge_prefers_batch_on_full_tie(spark):
     row = (1, "real", day(5), 1, 2, 1, T0, 7)
     stored = spark.createDataFrame([row], N.schemas.NIGHTS)
     batch = spark.createDataFrame([(1, "real", day(5), 9, 2, -7, T0, 7)], N.schemas.NIGHTS)
-    assert N.merge_nights(stored, batch).first().sleep_ms == 9
+    assert N.merge_rows(stored, batch).first().sleep_ms == 9
 
 
 def test_restatement_both_datasets_and_rerun(spark, scratch):
@@ -79,20 +80,20 @@ def test_restatement_both_datasets_and_rerun(spark, scratch):
     assert (r.target_ms, r.debt_ms, r.restated, r.restated_count) == (ms(7.5), ms(0.5), True, 3)
     assert out[(1, "example", 5)].target_ms == ms(7.5)
     assert out[(2, "real", 5)].restated is False and out[(2, "real", 5)].target_ms == ms(8)
-    store = NightStore(spark, f"{scratch}/store")
-    before = sorted(map(tuple, store.read().collect()))
+    store = writes.open_store(spark, folder, "again", f"{scratch}/store")
+    before = sorted(map(tuple, store.nights().collect()))
     changes = spark.createDataFrame([(1, ms(7.5))], "subject_id bigint, new_target_ms bigint")
     writes.restate_store(store, changes)
-    assert sorted(map(tuple, store.read().collect())) == before
+    assert sorted(map(tuple, store.nights().collect())) == before
 
 
 def test_purge_clears_emptied_partitions_and_reports_zero_on_rerun(spark, scratch):
     folder = _folder(spark, f"{scratch}/in")
     report = {r.subject_id: r.rows_deleted for r in writes.purge_nights(spark, folder, "real", store_root=f"{scratch}/s").collect()}
     assert report == {1: 2, 2: 1}
-    left = NightStore(spark, f"{scratch}/s").read().collect()
+    left = stored_nights(spark, folder, f"{scratch}/s").collect()
     assert [(r.subject_id, r.dataset) for r in left] == [(1, "example")]
-    again = NightStore(spark, f"{scratch}/s").read()
+    again = stored_nights(spark, folder, f"{scratch}/s")
     assert N.purge_report(again, spark.createDataFrame([(1,), (2,)], "subject_id bigint"), "real").where(
         F.col("rows_deleted") > 0
     ).count() == 0
@@ -123,7 +124,7 @@ def test_fill_example_nights_leaves_real_rows(spark, scratch):
     kv = settings_rows(1, window="7", demo="true") + settings_rows(2, window="7")
     spark.createDataFrame(kv, N.schemas.SETTINGS_KV).write.mode("overwrite").parquet(f"{folder}/settings_kv.parquet")
     writes.fill_example_nights(spark, folder, as_of="2024-01-07", store_root=f"{scratch}/s")
-    stored = _by_key(NightStore(spark, f"{scratch}/s").read())
+    stored = _by_key(stored_nights(spark, folder, f"{scratch}/s"))
     assert stored[(1, "real", 5)].sleep_ms == ms(6.0)
     assert sum(1 for k in stored if k[:2] == (1, "example")) == 7
 
@@ -170,9 +171,9 @@ def test_subject_buckets_give_the_same_tables(spark, scratch):
     changes = spark.createDataFrame([(1, ms(7.5))], "subject_id bigint, new_target_ms bigint")
     results = []
     for buckets in (1, 4):
-        store = NightStore(spark, f"{scratch}/b{buckets}", subject_buckets=buckets).create(t.nights)
+        store = TableStore(spark, t, f"{scratch}/b{buckets}", subject_buckets=buckets)
         writes.upsert_batch(store, batch)
         writes.restate_store(store, changes)
-        results.append(sorted(map(tuple, store.read().collect())))
+        results.append(sorted(map(tuple, store.nights().collect())))
     assert results[0] == results[1]
-    assert "subject_bucket_of_4=" in str(__import__("os").listdir(f"{scratch}/b4/nights/dataset=real/night=2024-01-05"))
+    assert glob.glob(f"{scratch}/b4/nights/*/dataset=real/night=2024-01-05/subject_bucket_of_4=*")
