@@ -1,6 +1,6 @@
 """Queries paired with the reference SQL that states what they return."""
 
-from restledger.plans import coverage, dashboard, payloads, settings_change, sync, windows, writes
+from restledger.plans import as_reported, audit, coverage, dashboard, history, payloads, recordings, settings_change, sync, windows, writes
 from restledger.streaming import ingest
 
 CASES = {
@@ -68,4 +68,13 @@ CASES = {
     "upsert_settings": (writes.upsert_settings, writes.UPSERT_SETTINGS_SQL),
     "restate_target": (writes.restate_target, writes.RESTATE_TARGET_SQL),
     "purge_nights": (writes.purge_nights, writes.PURGE_NIGHTS_SQL),
+    "debt_models": (history.debt_models, history.DEBT_MODELS_SQL),
+    "target_streaks": (history.target_streaks, history.TARGET_STREAKS_SQL),
+    "weekly_report": (history.weekly_report, history.WEEKLY_REPORT_SQL),
+    "wear_retention": (history.wear_retention, history.WEAR_RETENTION_SQL),
+    "unusual_nights": (history.unusual_nights, history.UNUSUAL_NIGHTS_SQL),
+    "bedtime_regularity": (recordings.bedtime_regularity, recordings.BEDTIME_REGULARITY_SQL),
+    "sleep_stages": (recordings.sleep_stages, recordings.SLEEP_STAGES_SQL),
+    "reported_vs_final": (as_reported.reported_vs_final, as_reported.REPORTED_VS_FINAL_SQL),
+    "audit_tables": (audit.audit_tables, audit.AUDIT_TABLES_SQL),
 }

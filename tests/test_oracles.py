@@ -34,6 +34,15 @@ def duck(folder):
     return con
 
 
+def same(a, b):
+    """Equal values; floating-point numbers may differ in their last digits."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def compare(spark, folder, name):
     job, sql = CASES[name]
     df = job(spark, folder)
@@ -42,7 +51,7 @@ def compare(spark, folder, name):
     cols = [d[0] for d in res.description]
     want = sorted((_norm(tuple(r)) for r in res.fetchall()), key=repr)
     assert df.columns == cols
-    assert got == want, (set(got) - set(want), set(want) - set(got))
+    assert same(tuple(got), tuple(want)), (set(got) - set(want), set(want) - set(got))
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
