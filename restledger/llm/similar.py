@@ -39,6 +39,8 @@ SHINGLE = 5
 BANDS = np.array([0, *(32 * 3**i for i in range(20))], np.int64)
 # Smallest sketch; larger sets have two to four bits per shingle.
 SKETCH_BITS = 256
+# Signatures that a class carries along to tell where a pair was found before.
+EARLY, NEVER = 8, 2**63 - 1
 # A bitmap of document ids, of fixed size, that spares most texts a second shuffle.
 BITMAP = 1 << 24
 
@@ -202,7 +204,9 @@ def _across(batches, closest: bool):
     """Pairs of one signature's classes in different components that their sketches
     do not rule out; with ``closest``, only the closest of each class. Rows come sorted
     by lowest component, signature and size, so a task passes each pair of one family
-    on once."""
+    on once. Near copies share many signatures, spread over tasks: where the first few
+    of both classes show a smaller one in common, the pair is left to that one. The
+    smallest common signature always passes it on, so none is lost."""
     seen: set[tuple[int, int]] = set()
     family = None
 
@@ -212,6 +216,7 @@ def _across(batches, closest: bool):
         doc, size, group, sig, low = (rows.column(c).to_numpy() for c in names)
         last = np.append(np.flatnonzero((sig[1:] != sig[:-1]) | (low[1:] != low[:-1])) + 1, len(sig))
         sketches = rows.column("sketch").to_pylist()
+        early = rows.column("early").combine_chunks().flatten().to_numpy().reshape(-1, EARLY)
         bits = _by_width(sketches)
         stop = last[np.searchsorted(last, np.arange(len(sig)), "right")]
         for i in range(len(doc)):
@@ -227,6 +232,9 @@ def _across(batches, closest: bool):
                 near, apart = near[similar], apart[similar]
                 if closest and len(near):
                     near = near[[apart.argmin()]]
+                elif len(near):
+                    before = early[i][early[i] < sig[i]]
+                    near = near[~(early[near][:, :, None] == before).any((1, 2))]
                 new = {(min(d, doc[i]), max(d, doc[i])) for d in doc[near]} - seen
                 if new:
                     seen.update(new)
@@ -279,12 +287,18 @@ def _closest(pairs: DataFrame, first: DataFrame) -> DataFrame:
 
 def _open(met: DataFrame, first: DataFrame, found: DataFrame) -> DataFrame:
     """Classes of signatures that still join several components, with their own
-    component and the signature's lowest (low)."""
+    component, the signature's lowest (low) and the class's smallest such
+    signatures (early), padded to ``EARLY``."""
     placed = first.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     same = Window.partitionBy("signature")
     low, high = F.min("component").over(same), F.max("component").over(same)
     rows = met.select("signature", "class").join(placed.select("class", "component", "doc_id"), "class").withColumns({"low": low, "high": high})
-    return rows.where("low < high").select("signature", "class", "low").join(placed, "class")
+    rows = rows.where("low < high").select("signature", "class", "low")
+    mine = Window.partitionBy("class")
+    rows = rows.withColumn("place", F.row_number().over(mine.orderBy("signature")))
+    early = F.collect_list(F.when(F.col("place") <= EARLY, F.col("signature"))).over(mine)
+    padded = F.slice(F.concat(early, F.array_repeat(F.lit(NEVER), EARLY)), 1, EARLY)
+    return rows.select("signature", "class", "low", padded.alias("early")).join(placed, "class")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -312,7 +326,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     stars = met.where("class <> low").select(F.col("class").alias("key"), "low", "class")
     found = components(check_pairs(_closest(stars, first), docs))
     for closest in (True, False):
-        rows = _open(met, first, found).select("low", "signature", "doc_id", "n_shingles", "component", "sketch")
+        rows = _open(met, first, found).select("low", "signature", "doc_id", "n_shingles", "component", "sketch", "early")
         rows = rows.repartition("low", "signature").sortWithinPartitions("low", "signature", "n_shingles", "doc_id")
         pairs = rows.mapInArrow(partial(_across, closest=closest), "a long, b long")
         found = components(found.toDF("a", "b").union(check_pairs(pairs, docs)))
