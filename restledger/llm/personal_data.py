@@ -71,6 +71,7 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
             digits = m.group().replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and luhn(digits):
                 spans.append((m.start(), 2, m.end()))
+    if "+" in text:
         for m in _PHONE.finditer(text):
             if 10 <= sum(c.isdigit() for c in m.group()) <= 15:
                 spans.append((m.start(), 3, m.end()))
@@ -92,7 +93,8 @@ for _i, _chars in enumerate(["0123456789", ".", "@", "+", "()-", "abcdefghijklmn
     _CLASS[[ord(c) for c in _chars]] = 1 << 10 * _i
 _DIGIT_STEPS = np.array([1, 2, 4, 5, 9, 13, 20])
 N_SHAPES = 8 * 3 * 2 * 2 * 2 * 2
-LONG_WORD = 1000
+# Words of this many bytes or more are counted one by one, as 10 bits could overflow.
+LONG_WORD = 1 << 10
 
 
 def word_shapes(words: Words) -> np.ndarray:
@@ -100,11 +102,15 @@ def word_shapes(words: Words) -> np.ndarray:
     at signs, plus signs, brackets, hyphens or inner dots."""
     total = np.concatenate([[0], np.cumsum(_CLASS[words.data])])
     n = total[words.ends] - total[words.starts]
-    digits, dots, ats, pluses, marks, letters = ((n >> 10 * i) & 1023 for i in range(6))
+    counts = np.stack([(n >> 10 * i) & 1023 for i in range(6)])
+    for w in np.flatnonzero(words.ends - words.starts >= LONG_WORD):
+        classes = _CLASS[words.data[words.starts[w] : words.ends[w]]]
+        counts[:, w] = [(classes == 1 << 10 * i).sum() for i in range(6)]
+    digits, dots, ats, pluses, marks, letters = counts
     shape = np.searchsorted(_DIGIT_STEPS, digits, "right")
     for value, size in ((np.minimum(dots, 5) // 2, 3), (ats > 0, 2), (pluses > 0, 2), (marks > 0, 2), (letters > 0, 2)):
         shape = shape * size + value
-    return np.where(words.ends - words.starts > LONG_WORD, 1, shape)
+    return shape
 
 
 class Field:
@@ -228,9 +234,12 @@ def labelled_lines(docs: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
     """Training lines: stretches of words around what the rules find, in at most
     ``TRAINING_DOCS`` documents drawn by a hash of their id and text. Phone numbers
     come once more without their country code."""
-    drawn = docs.where(F.col("text").rlike("[0-9@]")).select(F.substring("text", 1, 100_000).alias("text"), F.xxhash64("doc_id", "text").alias("h"))
+    hashed = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("doc_id", "text").alias("h"))
+    # The hashes are drawn first, so that only the drawn texts leave their tasks.
+    drawn = [r.h for r in hashed.select("h").distinct().orderBy("h").limit(TRAINING_DOCS).collect()]
+    texts = hashed.where(F.col("h").isin(drawn)).dropDuplicates(["h"]).select("h", F.substring("text", 1, 100_000).alias("text"))
     lines: list[tuple[np.ndarray, np.ndarray]] = []
-    for row in drawn.orderBy("h").limit(TRAINING_DOCS).collect():
+    for row in sorted(texts.collect()) if drawn else []:
         found = rule_spans(row["text"])
         local = [x for a, k, b in found if k == 3 for x in local_numbers(row["text"], a, b)]
         for text, spans in [(row["text"], found), *local]:
