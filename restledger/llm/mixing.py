@@ -95,8 +95,12 @@ def shares(sized: DataFrame, budget: float | None = None, epochs: int = 4, flatt
     ends = slices.withColumn("before", F.sum("n").over(run) - F.col("n")).where("before < left AND left <= before + n")
     inside = ordered.drop("left").join(ends.select(*LEVELS, "slice", "left", "before"), [*LEVELS, "slice"])
     run = Window.partitionBy(*LEVELS).orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
-    taken = inside.withColumn("before", F.col("before") + F.coalesce(F.sum("n_tokens").over(run), F.lit(0))).where("before < left")
-    last = taken.groupBy(*LEVELS).agg(F.max("h").alias("last_hash"))
+    inside = inside.withColumn("before", F.col("before") + F.coalesce(F.sum("n_tokens").over(run), F.lit(0)))
+    # The last document is taken if the share is met more closely with it than without.
+    taken = F.when(F.expr("before < left AND 2 * before + n_tokens <= 2 * left"), F.col("h"))
+    lowest = -(1 << (SLICES_BITS - 1))
+    earlier = F.when(F.col("slice") > lowest, F.shiftleft(F.col("slice"), 64 - SLICES_BITS) - 1)
+    last = inside.groupBy(*LEVELS, "slice").agg(F.max(taken).alias("h")).select(*LEVELS, F.coalesce("h", earlier).alias("last_hash"))
     return saved(plan.join(last, LEVELS, "left").select(*LEVELS, "tokens", "budget", "full_epochs", "last_hash"), "mixing")
 
 
@@ -118,8 +122,8 @@ def mix_sources(docs: DataFrame, tokenizer: str | None = None, **options) -> Dat
 
     Returns doc_id, domain, lang, source, n_tokens and copies (0: left out), one
     row per row of ``docs``. Options are those of ``shares``. A null text has no
-    tokens; rows that share a doc_id are taken or left together; the last
-    document taken may exceed its leaf's share by part of its length.
+    tokens; rows that share a doc_id are taken or left together; a leaf misses
+    its share by at most half of one document.
     """
     sized = saved(with_tokens(placed(docs).select("doc_id", "text", *LEVELS), tokenizer), "mixing")
     seed = options.get("seed", 7)
