@@ -18,29 +18,37 @@ from restledger.runtime import new_run_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules. Null and empty texts fail them;
+    repeated rows are judged alike, and all columns stay as they are."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return judge_quality(docs, labels).where("kept").select(docs.columns)
+    rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), "doc_id", "text")
+    return judge_quality(rows, labels).where("kept").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Texts without words, and rows without a doc_id, are no duplicates and stay.
+    Rows that share a doc_id count as one document, and stay or go together.
+    """
     copies = similar_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with personal data replaced by its kind."""
+    """Documents with personal data replaced by its kind. Null texts stay null."""
     return hide_personal_data(docs, train(labelled_lines(docs))).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents repeated or left out, so that large sources weigh less."""
+    """Documents repeated or left out, so that large sources weigh less. Rows that
+    share a doc_id are repeated alike; a null language or source is one of its own."""
     return repeat_to_weights(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of documents, placed in sequences of 2,048 tokens, with their ids."""
+    """Pieces of documents, placed in sequences of 2,048 tokens, with their ids.
+    A null or empty text is a document of its end mark alone."""
     return pack_documents(docs, keep_ids=True)
 
 
