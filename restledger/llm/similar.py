@@ -216,7 +216,7 @@ def _across(batches, closest: bool):
         doc, size, group, sig, low = (rows.column(c).to_numpy() for c in names)
         last = np.append(np.flatnonzero((sig[1:] != sig[:-1]) | (low[1:] != low[:-1])) + 1, len(sig))
         sketches = rows.column("sketch").to_pylist()
-        early = rows.column("early").combine_chunks().flatten().to_numpy().reshape(-1, EARLY)
+        early = None if closest else rows.column("early").combine_chunks().flatten().to_numpy().reshape(-1, EARLY)
         bits = _by_width(sketches)
         stop = last[np.searchsorted(last, np.arange(len(sig)), "right")]
         for i in range(len(doc)):
@@ -287,18 +287,20 @@ def _closest(pairs: DataFrame, first: DataFrame) -> DataFrame:
 
 def _open(met: DataFrame, first: DataFrame, found: DataFrame) -> DataFrame:
     """Classes of signatures that still join several components, with their own
-    component, the signature's lowest (low) and the class's smallest such
-    signatures (early), padded to ``EARLY``."""
+    component and the signature's lowest (low)."""
     placed = first.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     same = Window.partitionBy("signature")
     low, high = F.min("component").over(same), F.max("component").over(same)
     rows = met.select("signature", "class").join(placed.select("class", "component", "doc_id"), "class").withColumns({"low": low, "high": high})
-    rows = rows.where("low < high").select("signature", "class", "low")
+    return rows.where("low < high").select("signature", "class", "low").join(placed, "class")
+
+
+def _with_early(rows: DataFrame) -> DataFrame:
+    """Adds each class's smallest signatures in ``rows`` (early), padded to ``EARLY``."""
     mine = Window.partitionBy("class")
     rows = rows.withColumn("place", F.row_number().over(mine.orderBy("signature")))
     early = F.collect_list(F.when(F.col("place") <= EARLY, F.col("signature"))).over(mine)
-    padded = F.slice(F.concat(early, F.array_repeat(F.lit(NEVER), EARLY)), 1, EARLY)
-    return rows.select("signature", "class", "low", padded.alias("early")).join(placed, "class")
+    return rows.withColumn("early", F.slice(F.concat(early, F.array_repeat(F.lit(NEVER), EARLY)), 1, EARLY)).drop("place", "class")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -326,7 +328,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     stars = met.where("class <> low").select(F.col("class").alias("key"), "low", "class")
     found = components(check_pairs(_closest(stars, first), docs))
     for closest in (True, False):
-        rows = _open(met, first, found).select("low", "signature", "doc_id", "n_shingles", "component", "sketch", "early")
+        rows = _open(met, first, found).select("low", "signature", "class", "doc_id", "n_shingles", "component", "sketch")
+        rows = rows.drop("class") if closest else _with_early(rows)
         rows = rows.repartition("low", "signature").sortWithinPartitions("low", "signature", "n_shingles", "doc_id")
         pairs = rows.mapInArrow(partial(_across, closest=closest), "a long, b long")
         found = components(found.toDF("a", "b").union(check_pairs(pairs, docs)))
