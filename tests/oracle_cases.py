@@ -1,6 +1,20 @@
 """Queries paired with the reference SQL that states what they return."""
 
-from restledger.plans import as_reported, audit, coverage, dashboard, history, payloads, recordings, settings_change, sync, windows, writes
+from restledger.plans import (
+    as_reported,
+    audit,
+    coverage,
+    dashboard,
+    history,
+    payloads,
+    planning,
+    recordings,
+    retention,
+    settings_change,
+    sync,
+    windows,
+    writes,
+)
 from restledger.streaming import ingest
 
 CASES = {
@@ -77,4 +91,8 @@ CASES = {
     "sleep_stages": (recordings.sleep_stages, recordings.SLEEP_STAGES_SQL),
     "reported_vs_final": (as_reported.reported_vs_final, as_reported.REPORTED_VS_FINAL_SQL),
     "audit_tables": (audit.audit_tables, audit.AUDIT_TABLES_SQL),
+    "expire_payloads": (retention.expire_payloads, retention.EXPIRE_PAYLOADS_SQL),
+    "retract_fetches": (retention.retract_fetches, retention.RETRACT_FETCHES_SQL),
+    "fetch_schedule": (planning.fetch_schedule, planning.FETCH_SCHEDULE_SQL),
+    "recovery_plan": (planning.recovery_plan, planning.RECOVERY_PLAN_SQL),
 }
