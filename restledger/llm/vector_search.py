@@ -1,29 +1,32 @@
 """Exact nearest vectors by inner product, with vector-approximation files.
 
-Vectors are packed into blocks. Next to its exact integers a block holds an
-approximation: each component's cell, one byte. A query is first compared with
-the cells alone, which bound every score from below and above. Then exact
-vectors are read in the order of those bounds, and reading stops as soon as no
-unread vector can enter the best k. Results are exact whatever the data.
-
-Every query block meets every vector block once, spread over the cluster;
-what leaves a task is k rows per query.
+The approximation of a vector names each component's cell, in one byte. Cells
+are packed into blocks, apart from the exact vectors. A search has two phases:
+
+1. Every block of queries meets every block of cells once, spread over the
+   cluster. The cells bound each score from below and above, and a block passes
+   on only the rows that may still be among its best k.
+2. Exact vectors are fetched for those rows alone: first for the k with the
+   highest lower bounds. Their worst exact score is a limit that the k-th result
+   cannot miss, so only rows whose upper bound reaches it are fetched after them.
+
+Results are exact whatever the data; bounds decide only how much is read.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from restledger.llm.tables import saved
+from restledger.llm.vectors import by_length, scaled, usable
+
 BLOCK, QUERY_BLOCK = 4096, 256
-CELLS = 64
-# Groups of vector blocks; each query block is sent to every group once.
-GROUPS = 48
+CELLS = 256
 
-PACKED = "dims int, block long, ids binary, exact binary, low binary, width binary, cells binary"
+BLOCKS = "dims int, ids binary, places binary, low binary, width binary, cells binary"
 
 
 def approximation(exact: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,84 +37,58 @@ def approximation(exact: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return low, width, ((exact - low) // width).astype(np.uint8)
 
 
-def _pack(size: int):
-    def pack(batches):
-        held: dict[int, list] = {}
-        number = TaskContext.get().partitionId() << 33
+def score_bounds(queries: np.ndarray, low: np.ndarray, width: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper bounds of every query's score with every vector behind ``cells``."""
+    queries = queries.astype(np.float64)
+    corner = queries @ (low + cells * width).T.astype(np.float64)
+    # Covers what rounding can add up to in sums of large products.
+    rounding = np.abs(queries).sum(axis=1) * (np.abs(low) + CELLS * width).max() * 2.0**-40
+    lower = np.minimum(queries, 0) @ (width - 1) - rounding
+    upper = np.maximum(queries, 0) @ (width - 1) + rounding
+    return corner + lower[:, None], corner + upper[:, None]
 
-        def block(dims):
-            nonlocal number
-            rows = held.pop(dims)
-            exact = np.concatenate([r[1] for r in rows])
-            low, width, cells = approximation(exact)
-            number += 1
-            values = [dims, number, np.concatenate([r[0] for r in rows]).tobytes(), exact.tobytes(), low.tobytes(), width.tobytes(), cells.tobytes()]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([v], t) for v, t in zip(values, [pa.int32(), pa.int64()] + [pa.binary()] * 5)],
-                ["dims", "block", "ids", "exact", "low", "width", "cells"],
-            )
 
-        for batch in batches:
-            vectors = batch.column("vector")
-            ids = batch.column("vec_id").to_numpy(zero_copy_only=False)
-            lengths = np.diff(vectors.offsets.to_numpy())
-            flat = vectors.flatten().to_numpy(zero_copy_only=False)
-            first = np.concatenate([[0], np.cumsum(lengths)])
-            for dims in np.unique(lengths).tolist():
-                rows = np.flatnonzero(lengths == dims)
-                exact = flat[first[rows][:, None] + np.arange(dims)]
-                for a in range(0, len(rows), size):
-                    held.setdefault(dims, []).append((ids[rows[a : a + size]], exact[a : a + size]))
-                    if sum(len(r[0]) for r in held[dims]) >= size:
-                        yield block(dims)
-        for dims in list(held):
-            yield block(dims)
-
-    return pack
-
-
-def best_in_block(query: np.ndarray, own: int, ids: np.ndarray, exact: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], k: int) -> np.ndarray:
-    """Rows of the block's best ``k`` scores for one query, ties to the smaller id."""
-    lower, upper = bounds
-    other = ids != own
-    rows = np.flatnonzero(other)
-    if len(rows) > k:
-        sure = np.partition(lower[rows], len(rows) - k)[len(rows) - k]
-        rows = rows[upper[rows] >= sure]
-    rows = rows[np.argsort(-upper[rows], kind="stable")]
-    best, scores, step = rows[:0], np.zeros(0), 64
-    for a in range(0, len(rows), step):
-        if len(best) == k and upper[rows[a]] < scores[-1]:
-            break  # nothing unread can reach the k-th score
-        more = rows[a : a + step]
-        best = np.concatenate([best, more])
-        scores = np.concatenate([scores, exact[more] @ query])
-        order = np.lexsort((ids[best], -scores))[:k]
-        best, scores = best[order], scores[order]
-    return best
-
-
-def _search(k: int):
-    def search(batches):
+def _pack(batches):
+    """Rows (place, vec_id, vector) to blocks of cells of one vector length."""
+    held: dict[int, list] = {}
+
+    def block(dims):
+        ids, places, vectors = (np.concatenate(c) for c in zip(*held.pop(dims)))
+        values = [ids, places, *approximation(vectors)]
+        columns = [pa.array([dims], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)]
+        return pa.RecordBatch.from_arrays(columns, ["dims", "ids", "places", "low", "width", "cells"])
+
+    for batch in batches:
+        ids, places = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("vec_id", "place"))
+        for dims, (rows, vectors) in by_length(batch.column("vector")).items():
+            for a in range(0, len(rows), BLOCK):
+                part = slice(a, a + BLOCK)
+                held.setdefault(dims, []).append((ids[rows[part]], places[rows[part]], vectors[part]))
+                if sum(len(h[0]) for h in held[dims]) >= BLOCK:
+                    yield block(dims)
+    for dims in list(held):
+        yield block(dims)
+
+
+def _scan(k: int):
+    """Per query and block, the rows that may be among the block's best ``k``."""
+
+    def scan(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                dims = row["dims"]
-                ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["q_ids"], np.int64)
-                exact = np.frombuffer(row["exact"], np.int64).reshape(-1, dims).astype(np.float64)
-                queries = np.frombuffer(row["q_exact"], np.int64).reshape(-1, dims).astype(np.float64)
-                low, width = np.frombuffer(row["low"], np.int64), np.frombuffer(row["width"], np.int64)
-                cells = np.frombuffer(row["cells"], np.uint8).reshape(-1, dims)
-                edge = queries @ (low + cells * width).T.astype(np.float64)
-                lower = edge + (np.minimum(queries, 0) @ (width - 1))[:, None]
-                upper = edge + (np.maximum(queries, 0) @ (width - 1))[:, None]
+                ids, places, low, width = (np.frombuffer(row[c], np.int64) for c in ("ids", "places", "low", "width"))
+                cells = np.frombuffer(row["cells"], np.uint8).reshape(len(ids), -1)
+                lower, upper = score_bounds(np.array([q["vector"] for q in row["queries"]]), low, width, cells)
                 out = []
-                for q, own in enumerate(query_ids):
-                    found = best_in_block(queries[q], own, ids, exact, (lower[q], upper[q]), k)
-                    out.append((np.full(len(found), own), ids[found], exact[found] @ queries[q]))
-                columns = [np.concatenate(c).astype(np.int64) for c in zip(*out)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+                for q, query in enumerate(row["queries"]):
+                    rows = np.flatnonzero(ids != query["vec_id"])
+                    if len(rows) > k:
+                        sure = np.partition(lower[q, rows], len(rows) - k)[len(rows) - k]
+                        rows = rows[upper[q, rows] >= sure]
+                    out.append((np.full(len(rows), query["place"]), places[rows], lower[q, rows], upper[q, rows]))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query", "place", "lower", "upper"])
 
-    return search
+    return scan
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256) -> DataFrame:
@@ -126,18 +103,39 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: i
     """
 
     def whole(df: DataFrame) -> DataFrame:
-        fine = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        return df.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & fine).select(
-            F.col("vec_id").cast("long"),
-            F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"),
-        ).distinct()
-
-    blocks = whole(vectors).mapInArrow(_pack(BLOCK), PACKED).withColumn("g", F.pmod(F.xxhash64("block"), F.lit(GROUPS)).cast("int"))
-    asked = (
-        whole(queries).mapInArrow(_pack(QUERY_BLOCK), PACKED)
-        .select("dims", F.col("ids").alias("q_ids"), F.col("exact").alias("q_exact"), F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))).alias("g"))
+        kept = df.where(F.col("vec_id").isNotNull() & usable())
+        return kept.select(F.col("vec_id").cast("long"), scaled(scale).alias("vector")).distinct()
+
+    def placed(df: DataFrame, name: str) -> DataFrame:
+        return saved(df.select(F.monotonically_increasing_id().alias("place"), "vec_id", "vector"), name)
+
+    # Of equal vectors only the k + 1 smallest ids can matter, one of them being
+    # the query's own. A very common vector is cut to those before the shuffle.
+    equal = Window.partitionBy("vector").orderBy("vec_id")
+    exact = placed(whole(vectors).withColumn("n", F.row_number().over(equal)).where(F.col("n") <= k + 1), "exact-vectors")
+    asked = placed(whole(queries), "query-vectors")
+
+    # Groups of blocks, each of which gets a copy of all queries: one for each
+    # task that the session runs after a shuffle.
+    groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = exact.mapInArrow(_pack, BLOCKS).withColumn("g", F.pmod(F.xxhash64("places"), F.lit(groups)).cast("int"))
+    part = F.pmod(F.xxhash64("place"), F.lit(asked.count() // QUERY_BLOCK + 1))
+    packed = asked.groupBy(F.size("vector").alias("dims"), part.alias("part")).agg(F.collect_list(F.struct("place", "vec_id", "vector")).alias("queries"))
+    everywhere = packed.select("dims", "queries", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("g"))
+    bounds = saved(
+        blocks.join(everywhere, ["dims", "g"]).drop("g").mapInArrow(_scan(k), "query long, place long, lower double, upper double"), "score-bounds"
     )
-    found = blocks.join(asked, ["dims", "g"]).drop("g", "block").mapInArrow(_search(k), "query_id long, vec_id long, score long")
+
+    def scored(rows: DataFrame) -> DataFrame:
+        """Exact scores of the given rows of ``bounds``."""
+        asking = asked.select(F.col("place").alias("query"), F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"))
+        product = F.aggregate(F.zip_with("asked", "vector", lambda a, b: a * b), F.lit(0).cast("long"), lambda total, x: total + x)
+        return rows.select("query", "place").join(exact, "place").join(asking, "query").select("query", "query_id", "vec_id", product.alias("score"))
+
+    surest = Window.partitionBy("query").orderBy(F.desc("lower"), "place")
+    first = bounds.withColumn("n", F.row_number().over(surest)).where(F.col("n") <= k)
+    limit = scored(first).groupBy("query").agg(F.min("score").alias("limit"))
+    found = scored(bounds.join(limit, "query").where("upper >= limit"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -240,6 +240,8 @@ def test_nearest_vectors(spark):
     for q in range(0, 300, 50):
         want = sorted((-int(exact[q] @ exact[i]), i) for i in range(300) if i != q)[:5]
         assert got[q] == [(i, -s) for s, i in want]
+    assert vector_search.nearest_vectors(vectors.where("vec_id < 3"), vectors.where("vec_id = 1")).count() == 2
+    assert vector_search.nearest_vectors(vectors.where("vec_id < 0"), vectors).count() == 0
 
 
 def test_chat_round_trip(spark):

@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from restledger.llm import hard_negatives, vector_codes
+from restledger.llm import hard_negatives, vector_codes, vector_search
 from restledger.llm.vectors import LARGEST
 
 SCHEMA = "vec_id long, embedding array<float>, label int, code string, rank string"
@@ -107,3 +107,13 @@ def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert vector_codes.compress_vectors(empty).collect() == []
     assert hard_negatives.hard_negatives(empty, empty).collect() == []
+
+
+def test_cells_bound_every_score():
+    rng = np.random.default_rng(8)
+    for spread in (3, 300, 2**23):
+        vectors, queries = (rng.integers(-spread, spread, (n, 16)) for n in (200, 20))
+        lower, upper = vector_search.score_bounds(queries, *vector_search.approximation(vectors))
+        exact = queries @ vectors.T
+        assert (lower <= exact).all() and (exact <= upper).all()
+        assert ((upper - lower).max() < np.abs(exact).max() / 8)
