@@ -75,6 +75,11 @@ def month_it(night: Column) -> Column:
     return F.element_at(names, F.month(night))
 
 
+def date_time(at: Column) -> Column:
+    """'31/03/2024, 08:05' in UTC, whatever the session's time zone."""
+    return F.date_format(F.to_utc_timestamp(at, F.current_timezone()), "dd/MM/yyyy, HH:mm")
+
+
 # Italian zone names shown on the dashboard, by zone.
 ZONE_NAMES_IT = {
     "optimal": "Ottimale",

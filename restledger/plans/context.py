@@ -64,10 +64,12 @@ class WindowRead:
         nights = self.tables.nights.where(F.col("night") <= F.lit(self.day))
         if span < MAX_WINDOW_DAYS:
             nights = nights.where(F.col("night") >= F.lit(self.day - dt.timedelta(days=max(span, 0))))
-        nights = nights.withColumnRenamed("target_ms", "stored_target_ms")
+        return nights.withColumnRenamed("target_ms", "stored_target_ms").join(self.roster(), "subject_id", "inner")
+
+    def roster(self) -> DataFrame:
+        """Settings of every roster subject with its window length ``n``."""
         n = F.lit(int(self.days)) if self.days is not None else F.col("window_days")
-        s = self.settings.withColumn("n", n.cast("int"))
-        return nights.join(s, "subject_id", "inner")
+        return self.settings.withColumn("n", n.cast("int"))
 
     def _selected(self) -> Column:
         return F.col("dataset") == windows.selected_dataset(F.col("use_example"))
@@ -91,16 +93,22 @@ class WindowRead:
 
     # -- rows ---------------------------------------------------------------
 
+    def scanned(self) -> DataFrame:
+        """All scanned nights of both datasets with the subject's settings and bounds."""
+        has_today = F.max(self._anchor_row()).over(Window.partitionBy("subject_id"))
+        j = self._joined().withColumn("has_today", has_today)
+        start, end = self._bounds(F.col("has_today"))
+        return j.withColumn("window_start", start).withColumn("window_end", end)
+
+    def inside(self) -> Column:
+        """Whether a row of ``scanned()`` lies in its subject's window, in the selected dataset."""
+        return self._selected() & F.col("night").between(F.col("window_start"), F.col("window_end"))
+
     @property
     def rows(self) -> DataFrame:
         """Stored nights of the selected dataset inside each window."""
         if self._rows is None:
-            j = self._joined()
-            has_today = F.max(self._anchor_row()).over(Window.partitionBy("subject_id"))
-            j = j.withColumn("has_today", has_today)
-            start, end = self._bounds(F.col("has_today"))
-            j = j.withColumn("window_start", start).withColumn("window_end", end)
-            self._rows = j.where(self._selected() & F.col("night").between(F.col("window_start"), F.col("window_end")))
+            self._rows = self.scanned().where(self.inside())
         return self._rows
 
     def night_values(self) -> DataFrame:
@@ -128,10 +136,7 @@ class WindowRead:
         for name, col in (plain or {}).items():
             exprs.append(col.alias(name))
         per = self._joined().groupBy("subject_id").agg(*exprs)
-        s = self.settings.withColumn(
-            "n", (F.lit(int(self.days)) if self.days is not None else F.col("window_days")).cast("int")
-        )
-        j = s.join(per, "subject_id", "left")
+        j = self.roster().join(per, "subject_id", "left")
         has_today = F.coalesce(F.col("_has_today"), F.lit(False))
         start, end = self._bounds(has_today)
         out = j.withColumn("has_today", has_today).withColumn("window_start", start).withColumn("window_end", end)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from restledger.functions import labels
 from restledger.functions.units import DEFAULT_AS_OF, MS_PER_HOUR, hours, to_date, utc_date
 from restledger.operators import debt
 from restledger.operators.settings import resolve_settings
@@ -90,6 +91,14 @@ def stale_subjects(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, max_ag
     )
 
 
+def sync_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per roster subject, its last successful sync and the text the app shows for
+    it; both null where there was none."""
+    t = tables_of(spark, folder)
+    j = t.subjects.select("subject_id").join(t.sync_state.select("subject_id", "last_sync"), "subject_id", "left")
+    return j.withColumn("last_sync_label", labels.date_time(F.col("last_sync")))
+
+
 def daily_coverage(spark: SparkSession, folder: str, from_date=SEASON_START, to_date_=DEFAULT_AS_OF) -> DataFrame:
     """Per calendar night in the range: subjects with a real or example night, and null-sleep rows."""
     t = tables_of(spark, folder)
@@ -271,3 +280,7 @@ runs AS (
 )
 SELECT subject_id, min(d) AS gap_start, max(d) AS gap_end, CAST(count(*) AS INTEGER) AS missing_nights
 FROM runs GROUP BY subject_id, grp"""
+
+SYNC_LABELS_SQL = """
+SELECT subject_id, s.last_sync, strftime(s.last_sync, '%d/%m/%Y, %H:%M') AS last_sync_label
+FROM subjects LEFT JOIN sync_state s USING (subject_id)"""

@@ -57,6 +57,7 @@ CASES = {
     "date_labels": (windows.date_labels, windows.DATE_LABELS_SQL),
     "auto_sync_worklist": (coverage.auto_sync_worklist, coverage.AUTO_SYNC_WORKLIST_SQL),
     "backfill_plan": (coverage.backfill_plan, coverage.BACKFILL_PLAN_SQL),
+    "sync_labels": (coverage.sync_labels, coverage.SYNC_LABELS_SQL),
     "stale_subjects": (coverage.stale_subjects, coverage.STALE_SUBJECTS_SQL),
     "daily_coverage": (coverage.daily_coverage, coverage.DAILY_COVERAGE_SQL),
     "dataset_overlap": (coverage.dataset_overlap, coverage.DATASET_OVERLAP_SQL),

@@ -14,8 +14,9 @@ def _nights_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan parquet" in line and "night#" in line and "dataset#" in line]
 
 
-def test_dashboard_scans_nights_once_with_pushed_dates(spark, sf001):
-    plan = _plan(dashboard.status_dashboard(spark, sf001))
+@pytest.mark.parametrize("job", [dashboard.status_dashboard, dashboard.chart_data], ids=lambda j: j.__name__)
+def test_nights_are_scanned_once_with_pushed_dates(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
     scans = _nights_scans(plan)
     assert len(scans) == 1
     assert "GreaterThanOrEqual(night" in scans[0] and "LessThanOrEqual(night" in scans[0]

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from restledger import schemas
 from restledger.functions import labels, zones
 from restledger.operators import negotiation, settings
 from restledger.plans import windows
@@ -107,6 +108,26 @@ def test_negotiation_ladder(spark, n, cov_n, cov_10, cov_7, decision, window):
     assert (r.d, r.w) == (decision, window)
 
 
+def test_a_window_that_was_fetched_is_kept(spark):
+    asked = [(1, 14, False, True), (2, 14, False, False), (3, 14, False, None), (4, 14, True, None)]
+    requests = spark.createDataFrame(asked, "subject_id long, window_days int, use_example boolean, forced_fetch_ok boolean")
+    none = spark.createDataFrame([], schemas.NIGHTS)
+    got = {r.subject_id: (r.decision, r.window_days) for r in negotiation.negotiate(requests, none, "2024-03-31").collect()}
+    assert got == {1: ("keep", 14), 2: ("reject", None), 3: ("reject", None), 4: ("keep", 14)}
+
+
+def test_date_time_label_is_in_utc(spark):
+    instant = dt.datetime(2024, 3, 31, 8, 5, tzinfo=dt.timezone.utc)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            at = F.timestamp_seconds(F.lit(int(instant.timestamp())))
+            assert spark.range(1).select(labels.date_time(at)).first()[0] == "31/03/2024, 08:05"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_target_text_is_shortest_decimal(spark):
     assert _one(spark, [8.0, 7.25, 8.0004, 10.75], settings.target_text, "double") == ["8.0", "7.25", "8.0004", "10.75"]
 
