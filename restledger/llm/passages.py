@@ -10,6 +10,7 @@ one machine, so it is indexed in blocks spread over the cluster:
    four to five words. Anchors seen in one document only are dropped.
 2. Around the others every run of ``size`` words is indexed with the earliest
    document that has it. Runs a document shares with an earlier one go back to it.
+   Most copies of a very common passage are settled inside the task that reads them.
 3. There, runs that follow each other join into factors. A factor ends where the
    next run is not in the reference, and a run that straddles two factors was
    looked up like any other, so no word at a boundary is missed.
@@ -21,6 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +50,31 @@ def _signed(h: np.ndarray) -> pa.Array:
     return pa.array(h.view(np.int64))
 
 
+def settled(keys: np.ndarray, docs: pa.Array, ends: bool = False) -> np.ndarray:
+    """Which rows need not be compared with other tasks: a smaller document among
+    these rows has the same key. With ``ends`` a larger one must have it as well.
+    The smallest document of each key stays open (with ``ends`` the largest, too),
+    so a passage that very many documents share leaves a task only once or twice."""
+    rows = np.flatnonzero(docs.is_valid().to_numpy(zero_copy_only=False))
+    doc = docs.fill_null(0).to_numpy()
+    rows = rows[np.lexsort((doc[rows], keys[rows]))]
+    key, doc = keys[rows], doc[rows]
+    edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1], [True]])) if len(rows) else np.zeros(1, np.int64)
+    size = np.diff(edges)
+    inner = doc > np.repeat(doc[edges[:-1]], size)
+    if ends:
+        inner &= doc < np.repeat(doc[edges[1:] - 1], size)
+    out = np.zeros(len(keys), bool)
+    out[rows] = inner
+    return out
+
+
+def _compared(name: str, keys: np.ndarray, docs: pa.Array, ends: bool) -> pa.RecordBatch:
+    """Rows (key, doc_id, alone); ``alone`` is the doc_id of settled rows."""
+    alone = pc.if_else(pa.array(settled(keys, docs, ends)), docs, pa.scalar(None, docs.type))
+    return pa.RecordBatch.from_arrays([_signed(keys), docs, alone], [name, "doc_id", "alone"])
+
+
 def _anchors(size: int):
     def anchors(batches):
         for batch in batches:
@@ -57,7 +84,7 @@ def _anchors(size: int):
                 doc = np.searchsorted(words.first, first, "right") - 1
                 new = np.ones(len(first), bool)
                 new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
-                yield pa.RecordBatch.from_arrays([_signed(anchor[new]), part.column("doc_id").take(pa.array(doc[new]))], ["anchor", "doc_id"])
+                yield _compared("anchor", anchor[new], part.column("doc_id").take(pa.array(doc[new])), ends=True)
 
     return anchors
 
@@ -80,7 +107,7 @@ def _runs(size: int):
                     keep.append(a + np.flatnonzero(np.isin(anchor[a:b], _found(part, row, "anchors"))))
                 keep = np.concatenate(keep)
                 doc = np.searchsorted(words.first, first[keep], "right") - 1
-                yield pa.RecordBatch.from_arrays([_signed(run[keep]), part.column("doc_id").take(pa.array(doc))], ["run", "doc_id"])
+                yield _compared("run", run[keep], part.column("doc_id").take(pa.array(doc)), ends=False)
 
     return runs
 
@@ -139,13 +166,13 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, keep_text: bool =
     row without doc_id is kept whole and removes nothing. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    anchors = docs.mapInArrow(_anchors(size), "anchor long, doc_id long").where("doc_id IS NOT NULL")
-    same = Window.partitionBy("anchor")
-    shared = anchors.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)}).where("low < high")
+    anchors = docs.mapInArrow(_anchors(size), "anchor long, doc_id long, alone long").where("doc_id IS NOT NULL")
+    same = Window.partitionBy("anchor", "alone")
+    shared = anchors.withColumns({"low": F.min("doc_id").over(same), "high": F.max("doc_id").over(same)}).where("alone IS NOT NULL OR low < high")
     wanted = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    runs = docs.join(wanted, "doc_id", "left").mapInArrow(_runs(size), "run long, doc_id long")
-    same = Window.partitionBy("run")
-    earlier = runs.withColumn("low", F.min("doc_id").over(same)).where("low < doc_id")
+    runs = docs.join(wanted, "doc_id", "left").mapInArrow(_runs(size), "run long, doc_id long, alone long")
+    same = Window.partitionBy("run", "alone")
+    earlier = runs.withColumn("low", F.min("doc_id").over(same)).where("alone IS NOT NULL OR low < doc_id")
     found = earlier.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * keep_text
     return docs.join(found, "doc_id", "left").mapInArrow(_remove(size, keep_text), schema)

@@ -115,6 +115,23 @@ def test_repeated_passages(docs, texts):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == want
 
 
+def test_settled_rows_leave_the_ends_of_each_key():
+    keys = np.array([5, 5, 5, 5, 5, 7, 7, 9], np.uint64)
+    owners = pa.array([3, 1, 2, 1, None, 4, 4, 2], pa.int64())
+    assert passages.settled(keys, owners).tolist() == [True, False, True] + [False] * 5
+    assert passages.settled(keys, owners, ends=True).tolist() == [False, False, True] + [False] * 5
+    assert passages.settled(keys[:0], owners[:0]).tolist() == []
+
+
+def test_passage_that_most_documents_share(spark):
+    # Made-up texts: one passage is in all of them, repeated and missing ids included.
+    common = " ".join(f"w{i}" for i in range(20))
+    rows = [(i, f"a{i} b{i} {common} c{i}") for i in [*range(40, 0, -1), 1, 7]] + [(None, common)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = sorted((r.doc_id or 0, r.n_removed) for r in passages.remove_repeated_passages(table).collect())
+    assert got == sorted([(0, 0), (1, 0), (1, 0), (7, 20)] + [(i, 20) for i in range(2, 41)])
+
+
 def test_similar_groups(docs, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = {}
