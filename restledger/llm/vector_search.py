@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restledger.llm.tables import saved
-from restledger.llm.vectors import by_length, scaled, usable
+from restledger.llm.vectors import by_length, met, rows_of, scaled, usable
 
 BLOCK, QUERY_BLOCK = 4096, 256
 CELLS = 256
@@ -74,19 +74,18 @@ def _scan(k: int):
     """Per query and block, the rows that may be among the block's best ``k``."""
 
     def scan(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, places, low, width = (np.frombuffer(row[c], np.int64) for c in ("ids", "places", "low", "width"))
-                cells = np.frombuffer(row["cells"], np.uint8).reshape(len(ids), -1)
-                lower, upper = score_bounds(np.array([q["vector"] for q in row["queries"]]), low, width, cells)
-                out = []
-                for q, query in enumerate(row["queries"]):
-                    rows = np.flatnonzero(ids != query["vec_id"])
-                    if len(rows) > k:
-                        sure = np.partition(lower[q, rows], len(rows) - k)[len(rows) - k]
-                        rows = rows[upper[q, rows] >= sure]
-                    out.append((np.full(len(rows), query["place"]), places[rows], lower[q, rows], upper[q, rows]))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query", "place", "lower", "upper"])
+        for row in rows_of(batches):
+            ids, places, low, width = (np.frombuffer(row[c], np.int64) for c in ("ids", "places", "low", "width"))
+            cells = np.frombuffer(row["cells"], np.uint8).reshape(len(ids), -1)
+            lower, upper = score_bounds(np.array([q["vector"] for q in row["queries"]]), low, width, cells)
+            out = []
+            for q, query in enumerate(row["queries"]):
+                rows = np.flatnonzero(ids != query["vec_id"])
+                if len(rows) > k:
+                    sure = np.partition(lower[q, rows], len(rows) - k)[len(rows) - k]
+                    rows = rows[upper[q, rows] >= sure]
+                out.append((np.full(len(rows), query["place"]), places[rows], lower[q, rows], upper[q, rows]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query", "place", "lower", "upper"])
 
     return scan
 
@@ -115,15 +114,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: i
     exact = placed(whole(vectors).withColumn("n", F.row_number().over(equal)).where(F.col("n") <= k + 1), "exact-vectors")
     asked = placed(whole(queries), "query-vectors")
 
-    # Groups of blocks, each of which gets a copy of all queries: one for each
-    # task that the session runs after a shuffle.
-    groups = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = exact.mapInArrow(_pack, BLOCKS).withColumn("g", F.pmod(F.xxhash64("places"), F.lit(groups)).cast("int"))
-    part = F.pmod(F.xxhash64("place"), F.lit(asked.count() // QUERY_BLOCK + 1))
+    blocks = exact.mapInArrow(_pack, BLOCKS)
+    parts = asked.count() // QUERY_BLOCK + 1
+    part = F.pmod(F.xxhash64("place"), F.lit(parts))
     packed = asked.groupBy(F.size("vector").alias("dims"), part.alias("part")).agg(F.collect_list(F.struct("place", "vec_id", "vector")).alias("queries"))
-    everywhere = packed.select("dims", "queries", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("g"))
     bounds = saved(
-        blocks.join(everywhere, ["dims", "g"]).drop("g").mapInArrow(_scan(k), "query long, place long, lower double, upper double"), "score-bounds"
+        met(blocks, packed.drop("part"), parts).mapInArrow(_scan(k), "query long, place long, lower double, upper double"), "score-bounds"
     )
 
     def scored(rows: DataFrame) -> DataFrame:
