@@ -1,7 +1,7 @@
 """Hard negatives: rows of another label that score almost as high as a true match.
 
 Scores are exact integer inner products, found by table look-up (the method of
-the Four Russians). The anchor's components are taken in groups of eight, and
+the Four Russians). An anchor's components are taken in groups of eight, and
 the sums of all 256 subsets of a group are put in a table. A candidate stores,
 for each bit of its components, which components of the group have that bit
 set: one byte, which is the index of the subset to add. A score is the sum of
@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restledger.llm.tables import saved
-from restledger.llm.vectors import by_length, scaled, usable
+from restledger.llm.vectors import by_length, met, rows_of, scaled, usable
 
 GROUP = 8
 BLOCK, ANCHOR_BLOCK = 4096, 256
+# Candidates scored at a time, so that the sums stay in the processor's cache.
+STEP = 128
 POSITIVES, NEGATIVES, LEAST_PERCENT, SCALE = 5, 5, 80, 256
 
 BLOCKS = "dims int, ids binary, labels binary, low long, planes binary"
@@ -42,21 +44,34 @@ def bit_planes(vectors: np.ndarray) -> tuple[int, np.ndarray]:
     return low, np.stack([((groups >> b & 1) @ _WEIGHTS).T.astype(np.uint8) for b in range(bits)])
 
 
-def subset_sums(anchor: np.ndarray) -> np.ndarray:
-    """Sums of all subsets of each group of eight components: (group, subset)."""
-    padded = np.zeros(-(-len(anchor) // GROUP) * GROUP, np.int64)
-    padded[: len(anchor)] = anchor
-    sums = np.zeros((len(padded) // GROUP, 1), np.int64)
-    for component in padded.reshape(-1, GROUP).T:
+def subset_sums(anchors: np.ndarray) -> np.ndarray:
+    """Sums of all subsets of each group of eight components: (group, subset, anchor)."""
+    n, dims = anchors.shape
+    padded = np.zeros((n, -(-dims // GROUP) * GROUP), anchors.dtype)
+    padded[:, :dims] = anchors
+    sums = np.zeros((padded.shape[1] // GROUP, 1, n), anchors.dtype)
+    for component in padded.reshape(n, -1, GROUP).transpose(2, 1, 0):
         sums = np.concatenate([sums, sums + component[:, None]], axis=1)
     return sums
 
 
-def scores(anchor: np.ndarray, low: int, planes: np.ndarray) -> np.ndarray:
-    """Inner products of one anchor with all vectors behind ``planes``."""
-    tables = subset_sums(anchor)
-    by_bit = sum(table[planes[:, g]] for g, table in enumerate(tables))
-    return (by_bit << np.arange(len(planes))[:, None]).sum(axis=0) + low * int(anchor.sum())
+def scores(anchors: np.ndarray, low: int, planes: np.ndarray) -> np.ndarray:
+    """Inner products of every anchor with all vectors behind ``planes``: (anchor, vector)."""
+    n = planes.shape[2]
+    # Half the width is twice as fast, where no sum can outgrow it.
+    narrow = int(np.abs(anchors).sum(axis=1).max()) << len(planes) < 2**31
+    tables = subset_sums(anchors.astype(np.int32 if narrow else np.int64))
+    found = np.empty((len(anchors), n), np.int64)
+    for a in range(0, n, STEP):
+        part = planes[:, :, a : a + STEP]
+        total = np.zeros((part.shape[2], len(anchors)), tables.dtype)
+        looked_up = np.empty_like(total)
+        for plane in part[::-1]:
+            total <<= 1
+            for table, subset in zip(tables, plane):
+                total += np.take(table, subset, axis=0, out=looked_up, mode="clip")
+        found[:, a : a + STEP] = total.T
+    return found + low * anchors.sum(axis=1)[:, None]
 
 
 def _pack(batches):
@@ -93,21 +108,20 @@ def _best(ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
 
 def _meet(batches):
     """Each anchor with each block it meets: the anchor, the block's ids, whether
-    their labels equal the anchor's, and a function scoring some of them."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            ids, labels = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["labels"], np.int64)
-            planes = np.frombuffer(row["planes"], np.uint8).reshape(-1, -(-row["dims"] // GROUP), len(ids))
-            for anchor in row["anchors"]:
-                vector = np.array(anchor["vector"], np.int64)
-                yield anchor, ids, labels == anchor["label"], lambda rows: scores(vector, row["low"], planes[:, :, rows])
+    their labels equal the anchor's, and their scores."""
+    for row in rows_of(batches):
+        ids, labels = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["labels"], np.int64)
+        planes = np.frombuffer(row["planes"], np.uint8).reshape(-1, -(-row["dims"] // GROUP), len(ids))
+        found = scores(np.array([anchor["vector"] for anchor in row["anchors"]], np.int64), row["low"], planes)
+        for anchor, score in zip(row["anchors"], found):
+            yield anchor, ids, labels == anchor["label"], score
 
 
 def _positives(k: int):
     def search(batches):
         for anchor, ids, same, score in _meet(batches):
             rows = np.flatnonzero(same & (ids != anchor["vec_id"]))
-            found = score(rows)
+            found = score[rows]
             best = _best(ids[rows], found, k)
             values = [np.full(len(best), anchor["vec_id"]), ids[rows[best]], found[best]]
             yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in values], ["anchor_id", "positive_id", "positive_score"])
@@ -119,7 +133,7 @@ def _negatives(k: int, least_percent: int):
     def search(batches):
         for anchor, ids, same, score in _meet(batches):
             rows = np.flatnonzero(~same)
-            found = score(rows)
+            found = score[rows]
             out = []
             for positive in anchor["positives"]:
                 limit = positive["positive_score"]
@@ -168,11 +182,7 @@ def hard_negatives(
         kept = df.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable())
         return kept.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), scaled(scale).alias("vector")).distinct()
 
-    spark = vectors.sparkSession
-    # Groups of blocks, each of which gets a copy of all anchors: one for each
-    # task that the session runs after a shuffle.
-    groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = saved(whole(vectors).mapInArrow(_pack, BLOCKS).withColumn("g", F.pmod(F.xxhash64("ids"), F.lit(groups)).cast("int")), "candidate-blocks")
+    blocks = saved(whole(vectors).mapInArrow(_pack, BLOCKS), "candidate-blocks")
     asked = saved(whole(anchors).withColumn("dims", F.size("vector")), "anchors")
     parts = asked.count() // ANCHOR_BLOCK + 1
 
@@ -180,8 +190,7 @@ def hard_negatives(
         packed = rows.groupBy("dims", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")).agg(
             F.collect_list(F.struct(*[c for c in rows.columns if c != "dims"])).alias("anchors")
         )
-        everywhere = packed.select("dims", "anchors", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("g"))
-        return blocks.join(everywhere, ["dims", "g"]).drop("g")
+        return met(blocks, packed.drop("part"), parts)
 
     same = meet(asked).mapInArrow(_positives(positives), "anchor_id long, positive_id long, positive_score long")
     same = saved(_first(same, ["anchor_id"], "positive_score", "positive_id", positives).drop("rank"), "positives")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from restledger.llm import hard_negatives, vector_codes, vector_search
-from restledger.llm.vectors import LARGEST
+from restledger.llm.vectors import LARGEST, PACKS, met
 
 SCHEMA = "vec_id long, embedding array<float>, label int, code string, rank string"
 
@@ -117,3 +117,19 @@ def test_cells_bound_every_score():
         exact = queries @ vectors.T
         assert (lower <= exact).all() and (exact <= upper).all()
         assert ((upper - lower).max() < np.abs(exact).max() / 8)
+
+
+def test_blocks_meet_queries_without_copies_on_every_executor(spark):
+    blocks = spark.range(30).selectExpr("id AS block", "CAST(id % 2 AS int) AS dims")
+    packs = spark.range(2 * PACKS).selectExpr("id AS pack", "CAST(id % 2 AS int) AS dims")
+    pairs = met(blocks, packs, 2 * PACKS)
+    assert sorted((r.block, r.pack) for r in pairs.collect()) == [(b, p) for b in range(30) for p in range(2 * PACKS) if b % 2 == p % 2]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("spread", [5, 300, 2**23])
+def test_looked_up_scores_are_inner_products(spread):
+    rng = np.random.default_rng(4)
+    vectors, anchors = (rng.integers(-spread, spread, (n, 21)) for n in (hard_negatives.STEP + 7, 9))
+    assert (hard_negatives.scores(anchors, *hard_negatives.bit_planes(vectors)) == anchors @ vectors.T).all()
