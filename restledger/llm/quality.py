@@ -10,17 +10,17 @@ against the same two thresholds, set by trusted texts that were not counted.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restledger.llm.tables import saved
+
 BUCKETS = 1 << 18
 # Words of a passage.
 PASSAGE = 20
 # Occurrences in proportion to both totals added to every bucket, which draw the
 # ratios of rare words to 0.
 SMOOTHING = 5
-# Trusted examples used at most; the raw corpus is counted whole.
-EXAMPLES = 4_000
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATIOS = ["ratio", "worst_ratio"]
@@ -79,28 +79,31 @@ def measures(docs: DataFrame) -> DataFrame:
     ).drop("windows", "repeated", "place_bits")
 
 
-def examples(labels: DataFrame) -> DataFrame:
-    """doc_id and held_out of at most ``EXAMPLES`` trusted documents (quality 1, not
-    toxic), chosen by a hash of their id. Every third is held out of the counts."""
+def examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Words of every trusted document (quality 1, not toxic) as bucket numbers, and
+    held_out: about every third, by a hash of its id, is held out of the counts."""
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    place = F.row_number().over(Window.orderBy(*order))
-    return good.orderBy(*order).limit(EXAMPLES).select("doc_id", (place % 3 == 0).alias("held_out"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    return docs.join(good, "doc_id").select(held_out.alias("held_out"), F.transform(F.expr(_WORDS), _bucket).alias("words"))
+
+
+def _counted(buckets: DataFrame) -> np.ndarray:
+    """How often each bucket occurs in the column ``bucket``."""
+    counts = buckets.groupBy("bucket").count().toArrow()
+    total = np.zeros(BUCKETS)
+    total[counts["bucket"].to_numpy()] = counts["count"].to_numpy()
+    return total
 
 
 def weights(docs: DataFrame, trusted: DataFrame) -> Column:
     """Log-likelihood ratio of every bucket, target against raw corpus, as one
     constant array of ``BUCKETS`` numbers.
 
-    The target is every document of ``trusted`` not held out; the raw corpus is
+    The target is every row of ``trusted`` not held out; the raw corpus is
     every document.
     """
-    target = trusted.where("NOT held_out").select("doc_id", F.lit(True).alias("trusted"))
-    words = docs.join(F.broadcast(target), "doc_id", "left").select("trusted", F.explode(F.expr(_WORDS)).alias("w"))
-    counts = words.groupBy(_bucket(F.col("w")).alias("bucket")).agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).toArrow()
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for total, name in ((raw, "raw"), (target, "target")):
-        total[counts["bucket"].to_numpy()] = counts[name].to_numpy()
+    raw = _counted(docs.select(F.explode(F.expr(_WORDS)).alias("w")).select(_bucket(F.col("w")).alias("bucket")))
+    target = _counted(trusted.where("NOT held_out").select(F.explode("words").alias("bucket")))
     ratios = np.zeros(BUCKETS)
     if target.any():  # else no target to compare with: every text is alike
         share = target.sum() / raw.sum()
@@ -109,21 +112,28 @@ def weights(docs: DataFrame, trusted: DataFrame) -> Column:
     return F.split(F.lit(",".join(f"{x:.3f}" for x in ratios)), ",").cast("array<double>")
 
 
-def scored(docs: DataFrame, ratios: Column) -> DataFrame:
+def scored(docs: DataFrame, ratios: Column, bucket=_bucket) -> DataFrame:
     """``docs``, which has words, with ratio, the mean over the text's words, and
-    worst_ratio, the mean over its worst passage, 0 at most."""
-    df = docs.withColumn("word_ratios", F.transform("words", lambda w: F.get(ratios, _bucket(w))))
+    worst_ratio, the mean over its worst passage, 0 at most. ``bucket`` gives the
+    bucket of a word."""
+    df = docs.withColumn("word_ratios", F.transform("words", lambda w: F.get(ratios, bucket(w))))
     total = F.aggregate("word_ratios", F.lit(0.0), lambda total, x: total + x)
     df = df.withColumn("ratio", F.when(F.size("words") > 0, total / F.size("words")).otherwise(0.0))
     return df.withColumn("worst_ratio", F.expr(_WORST) / PASSAGE).drop("word_ratios")
 
 
-def least(scores: list[float]) -> float:
-    """The lowest score to keep, from the scores of held-out trusted texts: their
-    1% quantile, less a quarter of its distance from the median, less 1 / their
-    number, as few texts say little about the lowest scores."""
-    low, middle = np.quantile(scores, [0.01, 0.5]) if scores else (0.0, 0.0)
-    return float(low - (middle - low) / 4 - 1 / max(len(scores), 1))
+def least(trusted: DataFrame, ratios: Column) -> list[float]:
+    """The lowest ``RATIOS`` to keep, from all held-out trusted texts of 50 words or
+    more: their 1% quantile, less a quarter of its distance from the median, less
+    1 / their number, as few texts say little about the lowest scores.
+
+    Scores are rounded to four decimals, so that quantiles come from a bounded
+    number of different values, however many texts there are.
+    """
+    known = scored(trusted.where("held_out AND size(words) >= 50"), ratios, lambda bucket: bucket)
+    quantiles = [F.percentile(F.round(name, 4), F.array(F.lit(0.01), F.lit(0.5))) for name in RATIOS]
+    n, *found = known.agg(F.count("*"), *quantiles).first()
+    return [low - (middle - low) / 4 - 1 / max(n, 1) for low, middle in (q or (0.0, 0.0) for q in found)]
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -138,13 +148,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Windows are compared by 64-bit hashes less the bits that number the text's
     words.
     """
-    trusted = examples(labels)
+    trusted = saved(examples(docs, labels), "trusted-words")
     ratios = weights(docs, trusted)
-    held_out = docs.join(F.broadcast(trusted.where("held_out")), "doc_id", "left_semi").withColumn("words", F.expr(_WORDS))
-    known = scored(held_out.where(F.size("words") >= 50), ratios).select(*RATIOS).collect()
+    limits = least(trusted, ratios)
     df = computed_once(scored(measures(docs), ratios).drop("words"), [*MEASURES, *RATIOS])
     df = df.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    passed = [F.col(name) >= least([row[name] for row in known]) for name in RATIOS]
+    passed = [F.col(name) >= limit for name, limit in zip(RATIOS, limits)]
     return df.withColumn("kept", ~F.col("base_failed") & passed[0] & passed[1])
 
 

@@ -231,6 +231,13 @@ def test_quality_judges_with_few_trusted_texts(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == set(range(20))
 
 
+def test_quality_learns_from_every_trusted_text(spark):
+    table = spark.range(5000).selectExpr("id AS doc_id", "concat('w', id, ' w') AS text")
+    labels = spark.range(4500).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    trusted = quality.examples(table, labels)
+    assert trusted.count() == 4500 and 1300 < trusted.where("held_out").count() < 1700
+
+
 def test_mixing_shares_shortages_among_siblings_first(spark):
     rows = [("a", "x", "1", 100, 3.0), ("a", "x", "2", 1000, 1.0), ("b", "y", "3", 10_000, 4.0)]
     leaves = spark.createDataFrame(rows, "domain string, lang string, source string, tokens long, weight double")
