@@ -84,7 +84,10 @@ def examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     held_out: about every third, by a hash of its id, is held out of the counts."""
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
-    return docs.join(good, "doc_id").select(held_out.alias("held_out"), F.transform(F.expr(_WORDS), _bucket).alias("words"))
+    # Numbers are smaller to shuffle than texts. The ids grow with the corpus, so
+    # they are not sent whole to every executor.
+    words = docs.select("doc_id", F.transform(F.expr(_WORDS), _bucket).alias("words"))
+    return words.join(good.hint("merge"), "doc_id").select(held_out.alias("held_out"), "words")
 
 
 def _counted(buckets: DataFrame) -> np.ndarray:
