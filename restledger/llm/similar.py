@@ -17,9 +17,9 @@ through partition-and-enumerate signatures:
 Equal sets are one class and are compared once. Of the classes that share a
 signature with it, each class is first checked against the closest that leads
 one, judged by bit sketches that also rule out most pairs for certain, then against the
-closest one outside its component; only classes that still lie in different
-components are all compared. Every link is checked on the whole sets, and no group
-is cut short.
+closest one outside its component. Where sketches left a class more than one to check,
+those that still lie in different components are all compared. Every link is checked
+on the whole sets, and no group is cut short.
 """
 
 from __future__ import annotations
@@ -202,7 +202,8 @@ def _by_width(sketches: list[bytes]) -> dict[int, tuple[np.ndarray, np.ndarray]]
 
 def _across(batches, closest: bool):
     """Pairs of one signature's classes in different components that their sketches
-    do not rule out; with ``closest``, only the closest of each class. Rows come sorted
+    do not rule out; with ``closest``, only the closest of each class, and the signature
+    (held) where that leaves pairs out. Rows come sorted
     by lowest component, signature and size, so a task passes each pair of one family
     on once. Near copies share many signatures, spread over tasks: where the first few
     of both classes show a smaller one in common, the pair is left to that one. The
@@ -210,8 +211,12 @@ def _across(batches, closest: bool):
     seen: set[tuple[int, int]] = set()
     family = None
 
+    def found(pairs: list[tuple], held: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*zip(*pairs), held)], ["a", "b", "held"])
+
     def pairs(rows: pa.Table):
         nonlocal family
+        held: set[int] = set()
         names = ("doc_id", "n_shingles", "component", "signature", "low")
         doc, size, group, sig, low = (rows.column(c).to_numpy() for c in names)
         last = np.append(np.flatnonzero((sig[1:] != sig[:-1]) | (low[1:] != low[:-1])) + 1, len(sig))
@@ -231,6 +236,8 @@ def _across(batches, closest: bool):
                 similar = 7 * apart <= size[near] + size[i]
                 near, apart = near[similar], apart[similar]
                 if closest and len(near):
+                    if len(near) > 1:
+                        held.add(int(sig[i]))
                     near = near[[apart.argmin()]]
                 elif len(near):
                     before = early[i][early[i] < sig[i]]
@@ -238,21 +245,23 @@ def _across(batches, closest: bool):
                 new = {(min(d, doc[i]), max(d, doc[i])) for d in doc[near]} - seen
                 if new:
                     seen.update(new)
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*new)], ["a", "b"])
+                    yield found([*new], [None] * len(new))
+        if held:
+            yield found([(None, None)] * len(held), [*held])
 
-    held = None
+    rest = None
     for batch in batches:
-        rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
+        rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch]).combine_chunks()
         if not rows.num_rows:
             continue
         sig = rows.column("signature").to_numpy()
         others = np.flatnonzero(sig != sig[-1])
         begin = int(others[-1]) + 1 if len(others) else 0  # the last signature may go on
-        held = rows.slice(begin)
+        rest = rows.slice(begin)
         if begin:
             yield from pairs(rows.slice(0, begin))
-    if held is not None:
-        yield from pairs(held)
+    if rest is not None:
+        yield from pairs(rest)
 
 
 def _apart(batches):
@@ -331,8 +340,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         rows = _open(met, first, found).select("low", "signature", "class", "doc_id", "n_shingles", "component", "sketch")
         rows = rows.drop("class") if closest else _with_early(rows)
         rows = rows.repartition("low", "signature").sortWithinPartitions("low", "signature", "n_shingles", "doc_id")
-        pairs = rows.mapInArrow(partial(_across, closest=closest), "a long, b long")
-        found = components(found.toDF("a", "b").union(check_pairs(pairs, docs)))
+        across = rows.mapInArrow(partial(_across, closest=closest), "a long, b long, held long")
+        if closest:  # all other signatures have passed on every pair already
+            across = saved(across, "across")
+            met = met.join(across.select(F.col("held").alias("signature")).distinct(), "signature", "left_semi")
+        found = components(found.toDF("a", "b").union(check_pairs(across.where("a IS NOT NULL").select("a", "b"), docs)))
 
     heads = first.select("class", F.col("doc_id").alias("head")).join(found.withColumnRenamed("id", "head"), "head", "left").select("class", F.coalesce("component", "head").alias("component_id"))
     out = members.drop("sketch").withColumn("class", F.when(F.col("n_shingles") > 0, F.col("class"))).join(heads, "class", "left")

@@ -148,6 +148,17 @@ def test_similar_groups(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_only_signatures_that_leave_pairs_out_are_compared_again():
+    # Three classes with like sketches under signature 7, two under 8, and two unlike ones under 9.
+    sketch = [bytes(32)] * 5 + [bytes(32), b"\xff" * 32]
+    names = ["low", "signature", "doc_id", "n_shingles", "component"]
+    rows = [(1, s, d, 50, d) for s, d in zip([7, 7, 7, 8, 8, 9, 9], [1, 2, 3, 1, 4, 5, 6])]
+    batch = pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in zip(*rows)), pa.array(sketch, pa.binary())], [*names, "sketch"])
+    got = [tuple(r.values()) for out in similar._across([batch], closest=True) for r in out.to_pylist()]
+    assert sorted(r[:2] for r in got if r[2] is None) == [(1, 2), (1, 4), (2, 3)]
+    assert [r for r in got if r[2] is not None] == [(None, None, 7)]
+
+
 def test_sketches_of_different_widths_keep_similar_pairs():
     words = [f"w{i}" for i in range(140)]
     texts = [" ".join(words), " ".join(words[:125]), " ".join(f"v{i}" for i in range(130))]
