@@ -21,6 +21,8 @@ PASSAGE = 20
 # Occurrences in proportion to both totals added to every bucket, which draw the
 # ratios of rare words to 0.
 SMOOTHING = 5
+# The ratios are handed over as text of this width each, 2**PACK_BITS to a pack.
+WIDTH, PACK_BITS = 8, 8
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RATIOS = ["ratio", "worst_ratio"]
@@ -100,7 +102,7 @@ def _counted(buckets: DataFrame) -> np.ndarray:
 
 def weights(docs: DataFrame, trusted: DataFrame) -> Column:
     """Log-likelihood ratio of every bucket, target against raw corpus, as one
-    constant array of ``BUCKETS`` numbers.
+    constant array of packs, which ``scored`` reads.
 
     The target is every row of ``trusted`` not held out; the raw corpus is
     every document.
@@ -111,15 +113,22 @@ def weights(docs: DataFrame, trusted: DataFrame) -> Column:
     if target.any():  # else no target to compare with: every text is alike
         share = target.sum() / raw.sum()
         ratios = np.log((target / share + SMOOTHING) / (raw + SMOOTHING))
-    # As text, since an array is handed over number by number.
-    return F.split(F.lit(",".join(f"{x:.3f}" for x in ratios)), ",").cast("array<double>")
+    # Spark writes an array of numbers out in every description of a plan and keeps
+    # these for long: megabytes a query. Of binary packs it writes only a short name.
+    text, size = "".join(f"{x:{WIDTH}.3f}" for x in ratios).encode(), WIDTH << PACK_BITS
+    return F.array(*[F.lit(text[i : i + size]) for i in range(0, len(text), size)])
+
+
+def _ratio(packs: Column, bucket: Column) -> Column:
+    place = bucket.bitwiseAND((1 << PACK_BITS) - 1) * WIDTH + 1
+    return F.substring(F.get(packs, F.shiftright(bucket, PACK_BITS)), place, F.lit(WIDTH)).cast("string").cast("double")
 
 
 def scored(docs: DataFrame, ratios: Column, bucket=_bucket) -> DataFrame:
     """``docs``, which has words, with ratio, the mean over the text's words, and
     worst_ratio, the mean over its worst passage, 0 at most. ``bucket`` gives the
     bucket of a word."""
-    df = docs.withColumn("word_ratios", F.transform("words", lambda w: F.get(ratios, bucket(w))))
+    df = docs.withColumn("word_ratios", F.transform(F.transform("words", bucket), lambda b: _ratio(ratios, b)))
     total = F.aggregate("word_ratios", F.lit(0.0), lambda total, x: total + x)
     df = df.withColumn("ratio", F.when(F.size("words") > 0, total / F.size("words")).otherwise(0.0))
     return df.withColumn("worst_ratio", F.expr(_WORST) / PASSAGE).drop("word_ratios")

@@ -242,6 +242,13 @@ def test_quality_judges_with_few_trusted_texts(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == set(range(20))
 
 
+def test_quality_keeps_word_ratios_out_of_plan_descriptions(spark, docs, capsys):
+    # Spark keeps a description of every query it ran in the memory of its driver.
+    labels = spark.createDataFrame([(3, 1, 0)], "doc_id long, quality int, toxic int")
+    quality.judge_quality(docs, labels).explain("formatted")
+    assert 0 < len(capsys.readouterr().out) < 200_000
+
+
 def test_quality_learns_from_every_trusted_text(spark):
     table = spark.range(5000).selectExpr("id AS doc_id", "concat('w', id, ' w') AS text")
     labels = spark.range(4500).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
