@@ -72,18 +72,17 @@ class IngestBatch:
         self.after = after
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        norm = P.normalize_payloads(batch, self.settings).persist()
-        try:
-            rejects_of(norm).write.mode("overwrite").parquet(f"{self.root}/payload_rejects/batch_id={batch_id}")
-            valid = P.valid_nights(norm)
-            upsert_batch(self.store, valid)
-            self.store.publish()
-            synced = valid.groupBy("subject_id").agg(F.max("fetched_at").alias("last_sync"))
-            synced.write.mode("overwrite").parquet(f"{self.root}/sync_log/batch_id={batch_id}")
-            if self.after is not None:
-                self.after(valid.select("subject_id").distinct(), batch_id)
-        finally:
-            norm.unpersist()
+        # Saved, as each further use of the batch itself would read all its texts again.
+        norm = self.store.keep(P.normalize_payloads(batch, self.settings).select(*P.NORMALIZED_COLUMNS))
+        rejects_of(norm).write.mode("overwrite").parquet(f"{self.root}/payload_rejects/batch_id={batch_id}")
+        valid = P.valid_nights(norm)
+        upsert_batch(self.store, valid)
+        self.store.publish()
+        log = f"{self.root}/sync_log/batch_id={batch_id}"
+        synced = valid.groupBy("subject_id").agg(F.max("fetched_at").alias("last_sync"))
+        synced.write.mode("overwrite").parquet(log)
+        if self.after is not None:
+            self.after(self.store.spark.read.schema(synced.schema).parquet(log).select("subject_id"), batch_id)
 
 
 def run_ingest(

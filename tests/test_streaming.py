@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from restledger import schemas
 from restledger.operators import payloads as P
+from restledger.operators.settings import resolve_settings
 from restledger.plans import writes
 from restledger.streaming import ingest
 from tests.conftest import stored_nights
@@ -70,3 +71,24 @@ def test_status_stream_equals_dashboard_on_ingested_nights(spark, data_root, scr
     t = load_tables(spark, src)
     want = status_of(t.replace(nights=stored_nights(spark, src, root))).select(*ingest.STATUS_COLUMNS)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_each_landed_text_is_read_once(spark, data_root, scratch):
+    src = f"{data_root}/sf0.001"
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    store = writes.open_store(spark, src, "ingest", f"{scratch}/stream")
+    t = store.tables
+    stream = ingest.payload_stream(spark, ingest.landed_table(src)).withColumn("payload", counted.asNondeterministic()("payload"))
+    touched = []
+    ingest.run_ingest(
+        spark, stream, store, resolve_settings(t.subjects, t.settings_kv), store.root,
+        after=lambda subjects, _: touched.extend(r.subject_id for r in t.subjects.join(subjects, "subject_id").collect()),
+    )
+    assert touched and len(touched) == len(set(touched))
+    assert read.value == t.payloads.count()
