@@ -116,3 +116,14 @@ def test_a_run_without_a_root_writes_only_the_partitions_it_changes(spark, folde
     assert written.select("night").distinct().count() == 1
     assert store.nights().count() == 8
     assert store.nights().where("subject_id = 2").first().sleep_ms == ms(9)
+
+
+def test_input_nights_are_not_read_once_all_are_replaced(spark, folder):
+    store = writes.open_store(spark, folder, "x", None)
+    batch = [night_row(2, d, 9.0, seq=99) for d in range(1, 8)]
+    writes.upsert_batch(store, spark.createDataFrame(batch[:6], N.schemas.NIGHTS))
+    assert any(folder in f for f in store.nights().inputFiles())
+    writes.upsert_batch(store, spark.createDataFrame(batch[6:], N.schemas.NIGHTS))
+    assert not any(folder in f for f in store.nights().inputFiles())
+    assert store.nights().count() == 14
+    assert store.nights([("real", day(2))]).count() == 2
